@@ -6,8 +6,6 @@ whole-stage code generation; nothing here runs Python per row.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,9 +19,12 @@ def clean_trim(c: Column) -> Column:
 
 
 def clean_code(c: Column, junk: str = "") -> Column:
-    """Delete all whitespace (and any ``junk`` characters), then turn '' into NULL."""
-    cls = "[" + re.escape(CODE_WHITESPACE + junk) + "]"
-    return F.nullif(F.regexp_replace(c, cls, ""), F.lit(""))
+    """Delete all whitespace (and any ``junk`` characters), then turn '' into NULL.
+
+    ``translate`` with an empty replacement deletes every listed character; it is a
+    plain character-set scan, much cheaper than a regular expression per column.
+    """
+    return F.nullif(F.translate(c, CODE_WHITESPACE + junk, ""), F.lit(""))
 
 
 def clean_date(c: Column, min_year: int = 1991, max_year: int = 2039) -> Column:

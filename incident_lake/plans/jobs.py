@@ -26,7 +26,7 @@ from ..operators.standard import STANDARD_VIEWS, misaligned_split, standardize_l
 from ..operators.tables import TableExistsError, write_table, year_slice
 from ..session import load_table, new_run_dir
 from ..sources.agencies import DIRECTORY_COLUMNS, agency_flatten
-from ..sources.archives import archive_manifest, file_fingerprint, read_archive_lines
+from ..sources.archives import archive_manifest, data_member_keys, file_fingerprint, read_archive_lines
 from ..sources.dimensions import code_dimension, offense_dimension
 from . import console
 from .agencies import first_round_split, forced_directory, refresh_agencies
@@ -53,7 +53,12 @@ class Inputs:
     @cached_property
     def lines(self) -> DataFrame:
         """Decoded data-member lines ``(nibrs_year, source_file, line_no, line)``."""
-        return read_archive_lines(self.table("archive_lines"))
+        return read_archive_lines(self.table("archive_lines"), self.member_keys)
+
+    @cached_property
+    def member_keys(self) -> list[tuple[str, str]]:
+        """The data member of each yearly archive, chosen once for all views of a job."""
+        return data_member_keys(self.table("archive_lines"))
 
     def raw(self, table: str) -> DataFrame:
         return decode_segment(self.lines, BY_TABLE[table])

@@ -28,7 +28,7 @@ from ..operators import audit
 from ..operators.decode import REJECT_UNKNOWN_SEGMENT, decode_segment, is_known_segment, segment_code
 from ..operators.layouts import SEGMENTS
 from ..operators.tables import read_table, write_table, write_year_partitions
-from ..sources.archives import archive_manifest, file_fingerprint, read_archive_lines
+from ..sources.archives import archive_manifest, data_member_keys, file_fingerprint, read_archive_lines
 
 REJECTED_PARTITION = "rejected"
 
@@ -100,18 +100,28 @@ def stored_counts_of(spark: SparkSession, warehouse: Warehouse) -> DataFrame | N
     return audit.stored_counts(tables) if tables else None
 
 
+def listed_members(listing: DataFrame, archive_lines: DataFrame, years=None) -> tuple[DataFrame, list]:
+    """The archive manifest and the data-member keys of the listed archives.
+
+    Both are small: one row or key per archive year (at most 50), so the keys are
+    collected and later scans filter on them instead of joining.
+    """
+    manifest = archive_manifest(listing, years).withColumn(
+        "source_file", F.regexp_extract(F.col("path"), r"([^/]*)\z", 1))
+    names = [r.source_file for r in manifest.select("source_file").collect()]
+    keys = data_member_keys(archive_lines.where(F.col("source_file").isin(names))) if names else []
+    return manifest, keys
+
+
 def audit_years(spark: SparkSession, warehouse: Warehouse, listing: DataFrame, archive_lines: DataFrame,
-                years=None) -> tuple[DataFrame, DataFrame, DataFrame]:
+                years=None, members: tuple[DataFrame, list] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Manifest, fingerprints and per-year statuses of the archives against the warehouse.
 
     Fingerprints and statuses have one row per archive year; they are materialised
     as small local tables so later steps do not hash the archives again.
     """
-    manifest = archive_manifest(listing, years).withColumn(
-        "source_file", F.regexp_extract(F.col("path"), r"([^/]*)\z", 1))
-    names = manifest.select("source_file", "nibrs_year")
-    prints_rows = (file_fingerprint(archive_lines.join(F.broadcast(names.select("source_file")), "source_file"))
-                   .collect())
+    manifest, keys = members if members is not None else listed_members(listing, archive_lines, years)
+    prints_rows = file_fingerprint(archive_lines, keys).collect()
     prints = spark.createDataFrame(
         prints_rows, "source_file string, nibrs_year int, byte_count bigint, file_hash string")
     ledger = read_table(spark, warehouse.ledger)
@@ -131,7 +141,8 @@ def ingest_archives(spark: SparkSession, warehouse: Warehouse, listing: DataFram
     an error).  With ``record_ledger=False`` the raw tables are written but no ledger
     row is, as when a run stops after its writes.
     """
-    manifest, prints, statuses = audit_years(spark, warehouse, listing, archive_lines, years)
+    members = listed_members(listing, archive_lines, years)
+    manifest, prints, statuses = audit_years(spark, warehouse, listing, archive_lines, years, members)
     by_status = {r.year: r.status for r in statuses.collect()}
     refused = {y: s for y, s in by_status.items() if s in (audit.STATUS_SOURCE_CHANGED, audit.STATUS_COUNT_MISMATCH)}
     if refused:
@@ -140,8 +151,8 @@ def ingest_archives(spark: SparkSession, warehouse: Warehouse, listing: DataFram
     if not to_load:
         return spark.createDataFrame([], ledger_schema())
 
-    names = manifest.where(F.col("nibrs_year").isin(to_load)).select("source_file")
-    lines = read_archive_lines(archive_lines.join(F.broadcast(names), "source_file"))
+    load_keys = [(f, m) for f, m in members[1] if int(f[6:10]) in to_load]
+    lines = read_archive_lines(archive_lines, load_keys)
     line = F.col("line")
     staged = lines.select("source_file", "line_no", "line", F.col("nibrs_year").cast("int").alias("nibrs_year"),
                           F.when(is_known_segment(line), segment_code(line))

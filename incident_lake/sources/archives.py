@@ -67,34 +67,74 @@ def data_members(archive_lines: DataFrame) -> DataFrame:
                     "byte_count"))
 
 
-def data_member_lines(archive_lines: DataFrame) -> DataFrame:
+def data_member_keys(archive_lines: DataFrame) -> list[tuple[str, str]]:
+    """``(source_file, member)`` of every yearly archive's data member, collected to the driver.
+
+    The result has one entry per yearly archive, so at most 50 (years 1990-2039,
+    enforced by the name pattern): a proven bound, whatever the size of the store.
+    """
+    return [(r.source_file, r.member) for r in data_members(archive_lines).select("source_file", "member").collect()]
+
+
+def is_data_member(keys: list[tuple[str, str]]) -> Column:
+    """Exact match on one of the given ``(source_file, member)`` pairs; Parquet can push it down."""
+    cond = F.lit(False)
+    for source_file, member in keys:
+        cond = cond | ((F.col("source_file") == F.lit(source_file)) & (F.col("member") == F.lit(member)))
+    return cond
+
+
+def data_member_lines(archive_lines: DataFrame, keys: list[tuple[str, str]] | None = None) -> DataFrame:
     """Raw rows of each archive's data member, tagged with ``nibrs_year``.
 
-    The data-member table has one row per yearly archive, so at most 50 rows
-    (years 1990-2039); it is broadcast, and the line store is never shuffled here.
+    The data members are chosen once (``data_member_keys``, a small aggregate) unless
+    ``keys`` are given; the rows are then a filtered scan of the line store, with no
+    join and no shuffle.
     """
-    members = data_members(archive_lines).select("source_file", "member", "nibrs_year")
-    return archive_lines.join(F.broadcast(members), ["source_file", "member"], "inner")
+    keys = data_member_keys(archive_lines) if keys is None else keys
+    year = F.substring(F.col("source_file"), 7, 4).cast("int")
+    return archive_lines.where(is_data_member(keys)).withColumn("nibrs_year", year)
+
+
+def terminator_length(raw: Column) -> Column:
+    """Bytes of the final line terminator: 2 for CR LF, 1 for a lone LF, else 0."""
+    return (F.when(F.hex(F.substring(raw, -2, 2)) == F.lit("0D0A"), F.lit(2))
+            .when(F.hex(F.substring(raw, -1, 1)) == F.lit("0A"), F.lit(1))
+            .otherwise(F.lit(0)))
 
 
 def decode_line(raw: Column) -> Column:
     """Latin-1 bytes to text: drop one final LF or CR LF, turn each NUL into a space.
 
-    Every byte is one character in Latin-1, so decoding never fails; inner CRs and
-    trailing spaces are kept.
+    Every byte is one character in Latin-1, so decoding never fails and the text is
+    as long as the bytes; the terminator is found on the bytes, so each line is
+    decoded once.  Inner CRs and trailing spaces are kept.
     """
     text = F.decode(raw, "ISO-8859-1")
-    n = F.length(text)
-    body = (F.when(text.endswith("\r\n"), F.substring(text, F.lit(1), n - 2))
-            .when(text.endswith("\n"), F.substring(text, F.lit(1), n - 1))
-            .otherwise(text))
-    return F.translate(body, "\u0000", " ")
+    body = F.substr(text, F.lit(1), F.octet_length(raw) - terminator_length(raw))
+    return F.replace(body, F.lit("\u0000"), F.lit(" "))
+
+
+def spread_lines(rows: DataFrame, scan: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when their source scan is narrower than it.
+
+    A Parquet file splits only at row-group boundaries, so a store of a few large row
+    groups yields fewer scan tasks than there are cores, and the per-line decoding runs
+    on a handful of them.  Then the rows are hash-partitioned on the line key
+    ``(source_file, line_no)`` (nearly unique, so even, and deterministic on retry).
+    A wide scan, the normal case for a large store, is left as it is: no shuffle.
+    Filters on the lines are pushed below this exchange by the optimizer.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores, "source_file", "line_no")
 
 
-def read_archive_lines(archive_lines: DataFrame) -> DataFrame:
+def read_archive_lines(archive_lines: DataFrame, keys: list[tuple[str, str]] | None = None) -> DataFrame:
     """Decoded data-member lines: ``(nibrs_year, source_file, line_no, line)``, repeats kept."""
-    return (data_member_lines(archive_lines)
-            .select("nibrs_year", "source_file", "line_no", decode_line(F.col("line")).alias("line")))
+    rows = spread_lines(data_member_lines(archive_lines, keys), archive_lines)
+    return rows.select("nibrs_year", "source_file", "line_no", decode_line(F.col("line")).alias("line"))
 
 
 def _binary_bytes(values: pa.Array) -> memoryview:
@@ -149,7 +189,7 @@ def _sha256_stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         names=["source_file", "file_hash", "byte_count"])
 
 
-def file_fingerprint(archive_lines: DataFrame) -> DataFrame:
+def file_fingerprint(archive_lines: DataFrame, keys: list[tuple[str, str]] | None = None) -> DataFrame:
     """SHA-256 of each archive's data member: ``(source_file, nibrs_year, byte_count, file_hash)``.
 
     The digest is of the line values exactly as stored (terminators and NULs included),
@@ -159,7 +199,7 @@ def file_fingerprint(archive_lines: DataFrame) -> DataFrame:
     batches, so memory stays bounded whatever the archive size.  All archives hash in
     parallel.
     """
-    lines = data_member_lines(archive_lines).select("source_file", "line_no", "line")
+    lines = data_member_lines(archive_lines, keys).select("source_file", "line_no", "line")
     n_parts = lines.sparkSession.conf.get("spark.sql.shuffle.partitions")
     hashed = (lines.repartition(int(n_parts), "source_file")
               .sortWithinPartitions("source_file", "line_no")
