@@ -43,17 +43,23 @@ ROUTED_SCHEMA = T.StructType([
 class Inputs:
     """The input tables of one folder and the views derived from them, built lazily."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, spread_views: bool = True):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.spread_views = spread_views
 
     def table(self, name: str) -> DataFrame:
         return load_table(self.spark, self.tables_dir, name)
 
     @cached_property
     def lines(self) -> DataFrame:
-        """Decoded data-member lines ``(nibrs_year, source_file, line_no, line)``."""
-        return read_archive_lines(self.table("archive_lines"), self.member_keys)
+        """Decoded data-member lines ``(nibrs_year, source_file, line_no, line)``, as scanned."""
+        return read_archive_lines(self.table("archive_lines"), self.member_keys, spread=False)
+
+    @cached_property
+    def view_lines(self) -> DataFrame:
+        """The lines the typed views clean: spread over the cores first when the scan is narrow."""
+        return read_archive_lines(self.table("archive_lines"), self.member_keys, spread=self.spread_views)
 
     @cached_property
     def member_keys(self) -> list[tuple[str, str]]:
@@ -65,8 +71,8 @@ class Inputs:
 
     def std(self, view: str) -> DataFrame:
         if view == "std_batch_header":
-            return std_batch_header(self.lines)
-        return standardize_lines(self.lines, view)
+            return std_batch_header(self.view_lines)
+        return standardize_lines(self.view_lines, view)
 
     @cached_property
     def offenses(self) -> DataFrame:
@@ -190,8 +196,11 @@ ALL_VIEWS = list(STANDARD_VIEWS) + ["std_batch_header"]
 
 
 def standardize_all_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the eleven standard views as temporary views and count each one's rows in one job."""
-    inputs = Inputs(spark, tables_dir)
+    """Publish the eleven standard views as temporary views and count each one's rows in one job.
+
+    Counting needs none of the cleaned columns, so the lines are not spread first.
+    """
+    inputs = Inputs(spark, tables_dir, spread_views=False)
     counts = None
     for view in ALL_VIEWS:
         df = inputs.std(view)

@@ -152,7 +152,7 @@ def ingest_archives(spark: SparkSession, warehouse: Warehouse, listing: DataFram
         return spark.createDataFrame([], ledger_schema())
 
     load_keys = [(f, m) for f, m in members[1] if int(f[6:10]) in to_load]
-    lines = read_archive_lines(archive_lines, load_keys)
+    lines = read_archive_lines(archive_lines, load_keys, spread=False)
     line = F.col("line")
     staged = lines.select("source_file", "line_no", "line", F.col("nibrs_year").cast("int").alias("nibrs_year"),
                           F.when(is_known_segment(line), segment_code(line))

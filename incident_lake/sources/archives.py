@@ -131,9 +131,16 @@ def spread_lines(rows: DataFrame, scan: DataFrame) -> DataFrame:
     return rows.repartition(cores, "source_file", "line_no")
 
 
-def read_archive_lines(archive_lines: DataFrame, keys: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Decoded data-member lines: ``(nibrs_year, source_file, line_no, line)``, repeats kept."""
-    rows = spread_lines(data_member_lines(archive_lines, keys), archive_lines)
+def read_archive_lines(archive_lines: DataFrame, keys: list[tuple[str, str]] | None = None,
+                       spread: bool = True) -> DataFrame:
+    """Decoded data-member lines: ``(nibrs_year, source_file, line_no, line)``, repeats kept.
+
+    ``spread`` lets a narrow scan be spread over the cores (see ``spread_lines``); it
+    pays off before per-line projections, not before plain writes or counts.
+    """
+    rows = data_member_lines(archive_lines, keys)
+    if spread:
+        rows = spread_lines(rows, archive_lines)
     return rows.select("nibrs_year", "source_file", "line_no", decode_line(F.col("line")).alias("line"))
 
 
