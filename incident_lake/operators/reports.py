@@ -190,21 +190,24 @@ def late_reports(std_administrative: DataFrame) -> DataFrame:
                     "oldest_date"))
 
 
-def orphan_children(children: dict[str, DataFrame], std_administrative: DataFrame) -> DataFrame:
+def orphan_children(keyed: DataFrame, child_codes: list[str]) -> DataFrame:
     """Child rows whose (nibrs_year, ori, incident_no) has no administrative row, per segment and year.
 
-    ``children`` maps a segment code to its standard view.  The incident keys are
-    deduplicated before the anti join; NULL keys never match.
+    ``keyed`` holds ``(segment, nibrs_year, ori, incident_no)`` of administrative
+    ('01') and child rows, repeats kept.  One aggregation by incident counts its
+    administrative rows and its rows per child segment (map-side combined, so a hot
+    agency or incident is no bigger than its partial rows); incidents without an
+    administrative row contribute their child counts.  No join, one shuffle.
     """
-    known = std_administrative.select(*INCIDENT_KEY).distinct()
-    stacked = None
-    for code, view in children.items():
-        part = view.select(F.lit(code).alias("segment"), *INCIDENT_KEY)
-        stacked = part if stacked is None else stacked.unionByName(part)
-    orphans = stacked.join(known, INCIDENT_KEY, "left_anti")
-    return (orphans.groupBy("segment", "nibrs_year")
-            .agg(F.count(F.lit(1)).alias("orphans"),
-                 F.count_distinct(F.struct("ori", "incident_no")).alias("incidents")))
+    seg = F.col("segment")
+    per_incident = keyed.groupBy(*INCIDENT_KEY).agg(
+        F.count_if(seg == F.lit("01")).alias("_admin"),
+        *[F.count_if(seg == F.lit(code)).alias(code) for code in child_codes])
+    orphaned = (per_incident.where(F.col("_admin") == 0)
+                .unpivot(INCIDENT_KEY, child_codes, "segment", "_rows")
+                .where(F.col("_rows") > 0))
+    return (orphaned.groupBy("segment", "nibrs_year")
+            .agg(F.sum("_rows").cast("bigint").alias("orphans"), F.count(F.lit(1)).alias("incidents")))
 
 
 def incident_completeness(std_administrative: DataFrame, std_offense: DataFrame, std_victim: DataFrame,

@@ -160,6 +160,22 @@ def standardize_lines(lines: DataFrame, view: str) -> DataFrame:
     return lines.where(segment_code(F.col("line")) == F.lit(spec["code"])).select(*out)
 
 
+def incident_keys(lines: DataFrame, codes: list[str]) -> DataFrame:
+    """``(segment, nibrs_year, ori, incident_no)`` of the lines of the given segments, in one projection.
+
+    Every segment starts with the same prefix (segment, state code, ORI, incident
+    number) and every standard view trims those fields the same way, so these keys
+    equal the key columns of the views; a repaired arrestee line changes only
+    fields after the prefix.  Lets a report over several views read the lines once.
+    """
+    prefix = {f.name: f for f in BY_CODE[codes[0]].layout}
+    line = F.col("line")
+    return (lines.where(segment_code(line).isin(*codes))
+            .select(segment_code(line).alias("segment"), F.col("nibrs_year").cast("smallint").alias("nibrs_year"),
+                    *[apply_rule(F.substring(line, prefix[name].start, prefix[name].width), _SHARED[name]).alias(name)
+                      for name in ("ori", "incident_no")]))
+
+
 def standardize_raw(raw: DataFrame, view: str) -> DataFrame:
     """A standard view from a stored raw table (its fields rejoin into the line)."""
     seg = BY_CODE[STANDARD_VIEWS[view]["code"]]

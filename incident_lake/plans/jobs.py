@@ -22,7 +22,7 @@ from ..operators.directory import loaded_states, pending_states
 from ..operators.enrich import decode_labels, offense_enrich
 from ..operators.headers import std_batch_header
 from ..operators.layouts import BY_TABLE, SEGMENTS
-from ..operators.standard import STANDARD_VIEWS, misaligned_split, standardize_lines
+from ..operators.standard import STANDARD_VIEWS, incident_keys, misaligned_split, standardize_lines
 from ..operators.tables import TableExistsError, write_table, year_slice
 from ..session import load_table, new_run_dir
 from ..sources.agencies import DIRECTORY_COLUMNS, agency_flatten
@@ -429,10 +429,10 @@ def late_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_children_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inputs = Inputs(spark, tables_dir)
-    children = {"02": inputs.std("std_offense"), "03": inputs.std("std_property"), "04": inputs.std("std_victim"),
-                "05": inputs.std("std_offender"), "06": inputs.std("std_arrestee")}
-    return reports.orphan_children(children, inputs.std("std_administrative"))
+    """Orphaned offense, property, victim, offender and arrestee rows, from one pass over the lines."""
+    children = ["02", "03", "04", "05", "06"]
+    keyed = incident_keys(Inputs(spark, tables_dir).lines, ["01", *children])
+    return reports.orphan_children(keyed, children)
 
 
 def incident_completeness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
