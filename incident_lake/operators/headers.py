@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions import clean
-from .decode import decode_segment, raw_to_line
-from .layouts import BY_CODE, HEADER, HEADER_P1_BODY, HEADER_P2_BODY, HEADER_P3_BODY, MONTH_FLAGS
+from .decode import cut_field, decode_segment, raw_to_line, segment_code
+from .layouts import BY_CODE, HEADER, HEADER_P1_BODY, HEADER_P2_BODY, HEADER_P3_BODY, MONTH_FLAGS, PREFIX
 
 KEYS = ["nibrs_year", "ori"]
 
@@ -92,7 +92,11 @@ def _typed(name: str):
 
 
 def std_batch_header_from_raw(bh: DataFrame, b1: DataFrame, b2: DataFrame, b3: DataFrame) -> DataFrame:
-    """The 83-column typed header view from the four raw header tables, ordered by year then agency."""
+    """The 83-column typed header view from the four raw header tables, ordered by year then agency.
+
+    For stored raw tables: deduplicates each form, full outer joins the parts and
+    stacks both forms.
+    """
     stacked = header_union(
         header_assemble(header_dedup(b1, "B1"), header_dedup(b2, "B2"), header_dedup(b3, "B3")),
         header_dedup(bh, "BH"))
@@ -101,9 +105,52 @@ def std_batch_header_from_raw(bh: DataFrame, b1: DataFrame, b2: DataFrame, b3: D
     return typed.orderBy(F.col("nibrs_year").asc_nulls_last(), F.col("ori").asc_nulls_last())
 
 
+HEADER_CODES = ("BH", "B1", "B2", "B3")
+
+
+def _fields(line, code: str, names=None) -> dict:
+    """Raw fields of one header form cut from ``line`` (NULL when the line is NULL)."""
+    return {f.name: cut_field(line, f) for f in BY_CODE[code].layout if names is None or f.name in names}
+
+
 def std_batch_header(lines: DataFrame) -> DataFrame:
-    """The typed header view from decoded lines ``(nibrs_year, line)``."""
-    return std_batch_header_from_raw(*(decode_segment(lines, code) for code in ("BH", "B1", "B2", "B3")))
+    """The typed header view from decoded lines ``(nibrs_year, line)``, in one pass.
+
+    One aggregation by (file year, untrimmed ORI) keeps the smallest line of each
+    form, which is the deduplicated row of that form (a row is its line's fields).
+    Each group then yields the reassembled B1+B2+B3 row when any part is present
+    and the single-line row when a BH line is: the same rows as deduplicating each
+    form, full outer joining the parts and stacking both forms, without a scan,
+    window or join per form.  Header lines are one or two per agency-year, so the
+    aggregate and the final sort are small.
+    """
+    line = F.col("line")
+    ori = next(f for f in PREFIX if f.name == "ori")
+    headers = (lines.where(segment_code(line).isin(*HEADER_CODES))
+               .select(F.col("nibrs_year").cast("int").alias("nibrs_year"), cut_field(line, ori).alias("_ori"),
+                       segment_code(line).alias("_form"), line))
+    forms = headers.groupBy("nibrs_year", "_ori").agg(
+        *[F.min(F.when(F.col("_form") == F.lit(code), line)).alias(f"_{code}") for code in HEADER_CODES])
+
+    b1, b2, b3, bh = (F.col(f"_{code}") for code in ("B1", "B2", "B3", "BH"))
+    parts = [_fields(b, code) for b, code in ((b1, "B1"), (b2, "B2"), (b3, "B3"))]
+    assembled = {"nibrs_year": F.col("nibrs_year"), "segment": F.lit("BH"),
+                 "state_code": F.coalesce(*[p["state_code"] for p in parts]), "ori": F.col("_ori"),
+                 "incident_no": F.coalesce(*[p["incident_no"] for p in parts])}
+    for body, p in zip((HEADER_P1_BODY, HEADER_P2_BODY, HEADER_P3_BODY), parts):
+        assembled.update({f.name: p[f.name] for f in body})
+    single = {"nibrs_year": F.col("nibrs_year"), **_fields(bh, "BH")}
+    cols = ["nibrs_year"] + [f.name for f in HEADER]
+
+    def row(values: dict):
+        return F.struct(*[values[c].alias(c) for c in cols])
+
+    has_parts = b1.isNotNull() | b2.isNotNull() | b3.isNotNull()
+    rows = forms.select(F.explode(F.array(F.when(has_parts, row(assembled)), F.when(bh.isNotNull(), row(single))))
+                        .alias("_row")).where(F.col("_row").isNotNull()).select("_row.*")
+    typed = rows.select(F.col("nibrs_year").cast("smallint").alias("nibrs_year"),
+                        *[_typed(f.name).alias(_renamed(f.name)) for f in HEADER])
+    return typed.orderBy(F.col("nibrs_year").asc_nulls_last(), F.col("ori").asc_nulls_last())
 
 
 def std_batch_header_columns() -> list[str]:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from incident_lake.operators.headers import std_batch_header, std_batch_header_columns
 from incident_lake.operators.layouts import BY_CODE
 from incident_lake.operators.standard import misaligned_split, standard_columns, standardize_lines
@@ -114,3 +116,20 @@ def test_header_forms(spark):
     assert orphan.nibrs_year == 2019 and orphan.state_code == "13" and orphan.county1_curr_pop == 100
     assert orphan.city is None and orphan.months_reported == 3
     assert BY_CODE["BH"].nominal_length == 284
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_header_view_in_one_pass_equals_form_by_form(spark, data_root, folder):
+    from frames import diff, spark_rows
+    from incident_lake.operators.decode import decode_segment
+    from incident_lake.operators.headers import std_batch_header_from_raw
+    from incident_lake.plans.jobs import Inputs
+
+    lines = Inputs(spark, f"{data_root}/{folder}").lines
+    one_pass = std_batch_header(lines)
+    by_form = std_batch_header_from_raw(*(decode_segment(lines, code) for code in ("BH", "B1", "B2", "B3")))
+    assert one_pass.schema == by_form.schema
+    got, expected = spark_rows(one_pass), spark_rows(by_form)
+    assert got == expected, diff(got, expected)
+    keys = [(r.nibrs_year, r.ori) for r in one_pass.collect()]
+    assert keys == sorted(keys)
