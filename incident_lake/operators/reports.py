@@ -326,16 +326,13 @@ def window_offense_mix(windows: dict[str, DataFrame]) -> DataFrame:
             .groupBy("segment", "offense_code").agg(F.count(F.lit(1)).alias("codes")))
 
 
-def header_forms_audit(raw_headers: dict[str, DataFrame]) -> DataFrame:
+def header_forms_audit(headers: DataFrame) -> DataFrame:
     """Per file year, how agencies sent batch headers: one line, parts, both, parts without B1, repeated BH.
 
-    ``raw_headers`` maps BH, B1, B2 and B3 to their raw tables.
+    ``headers`` holds ``(segment, nibrs_year, ori)`` of every BH, B1, B2 and B3 line,
+    the ORI trimmed; all four forms come from one pass over the lines.
     """
-    stacked = None
-    for code, raw in raw_headers.items():
-        part = raw.select("nibrs_year", F.trim("ori").alias("ori"), F.lit(code).alias("segment"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    per_agency = stacked.groupBy("nibrs_year", "ori").agg(
+    per_agency = headers.groupBy("nibrs_year", "ori").agg(
         F.count_if(F.col("segment") == "BH").alias("bh"),
         F.count_if(F.col("segment") == "B1").alias("b1"),
         F.count_if(F.col("segment").isin("B2", "B3")).alias("b23"))

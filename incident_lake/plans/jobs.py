@@ -480,9 +480,8 @@ def window_offense_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def header_forms_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inputs = Inputs(spark, tables_dir)
-    return reports.header_forms_audit({"BH": inputs.raw("batch_header"), "B1": inputs.raw("batch_header_p1"),
-                                       "B2": inputs.raw("batch_header_p2"), "B3": inputs.raw("batch_header_p3")})
+    """How agencies submitted batch headers per file year, from one pass over the header lines."""
+    return reports.header_forms_audit(incident_keys(Inputs(spark, tables_dir).lines, ["BH", "B1", "B2", "B3"]))
 
 
 def approx_distinct_incidents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
