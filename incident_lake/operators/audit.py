@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from .decode import segment_code
-from .layouts import SEGMENTS
+from .decode import cut_field, segment_code
+from .layouts import BY_TABLE, SEGMENTS
 
 ALL_SEGMENTS = "ALL"
 
@@ -176,3 +176,37 @@ def not_null_audit(raw_tables: dict[str, DataFrame]) -> DataFrame:
         out = out.unionByName(p)
     return out.select("table_name", "column_name", F.col("null_count").cast("bigint"),
                       F.col("blank_count").cast("bigint"))
+
+
+def _stack_checks(wide: DataFrame) -> DataFrame:
+    """One row per check from a one-row frame of ``<table>__<column>__null`` and ``__blank`` counts."""
+    items = ", ".join(f"'{t}', '{c}', `{t}__{c}__null`, `{t}__{c}__blank`" for t, cols in NOT_NULL_CHECKS for c in cols)
+    n = sum(len(cols) for _, cols in NOT_NULL_CHECKS)
+    return (wide.selectExpr(f"stack({n}, {items}) AS (table_name, column_name, null_count, blank_count)")
+            .select("table_name", "column_name", F.col("null_count").cast("bigint"),
+                    F.col("blank_count").cast("bigint")))
+
+
+def not_null_audit_lines(lines: DataFrame) -> DataFrame:
+    """The 28 checks straight from decoded lines, in one scan and one global aggregate.
+
+    Each checked raw field is cut from the lines of its segment exactly as the raw
+    table cuts it; ``nibrs_year`` is the raw tables' integer year.  A segment
+    without lines gives zeros.
+    """
+    line = F.col("line")
+    aggs = []
+    for table, columns in NOT_NULL_CHECKS:
+        seg = BY_TABLE[table]
+        fields = {f.name: f for f in seg.layout}
+        is_seg = segment_code(line) == F.lit(seg.code)
+        for c in columns:
+            if c == "nibrs_year":
+                value, blank = F.col("nibrs_year").cast("int"), F.lit(False)
+            else:
+                value = cut_field(line, fields[c])
+                blank = F.trim(value) == F.lit("")
+            aggs += [F.count_if(is_seg & value.isNull()).alias(f"{table}__{c}__null"),
+                     F.count_if(is_seg & value.isNotNull() & blank).alias(f"{table}__{c}__blank")]
+    codes = sorted({BY_TABLE[t].code for t, _ in NOT_NULL_CHECKS})
+    return _stack_checks(lines.where(segment_code(line).isin(*codes)).agg(*aggs))

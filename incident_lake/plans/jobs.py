@@ -270,9 +270,9 @@ def latest_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def not_null_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 28 not-null source checks over the raw tables the archives decode into, in one scan."""
     inputs = Inputs(spark, tables_dir)
-    tables = {table: inputs.raw(table) for table, _ in audit.NOT_NULL_CHECKS}
-    return audit.not_null_audit(tables)
+    return audit.not_null_audit_lines(inputs.lines)
 
 
 # ---- agency directory ----------------------------------------------------------------------
