@@ -315,14 +315,14 @@ def location_offense_matrix(std_offense: DataFrame, offenses: DataFrame) -> Data
     return counts.select("location_type", "category", "offenses", (F.col("offenses") / per_location).alias("share"))
 
 
-def window_offense_mix(windows: dict[str, DataFrame]) -> DataFrame:
-    """Offense codes carried by the window segments, per segment and code."""
-    stacked = None
-    for code, view in windows.items():
-        part = view.select(F.lit(code).alias("segment"),
-                           F.explode(F.array(*[F.col(f"ucr_offense{k}") for k in range(1, 11)])).alias("offense_code"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    return (stacked.where(F.col("offense_code").isNotNull())
+def window_offense_mix(codes: DataFrame) -> DataFrame:
+    """Offense codes carried by the window segments, per segment and code.
+
+    ``codes`` holds ``(segment, offense_codes)``: one row per window line with its
+    ten cleaned offense-code columns as an array.  Every non-NULL code counts.
+    """
+    return (codes.select("segment", F.explode("offense_codes").alias("offense_code"))
+            .where(F.col("offense_code").isNotNull())
             .groupBy("segment", "offense_code").agg(F.count(F.lit(1)).alias("codes")))
 
 

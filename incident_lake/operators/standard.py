@@ -148,16 +148,26 @@ def standardize_lines(lines: DataFrame, view: str) -> DataFrame:
     and cleans each column by its rule.
     """
     spec = STANDARD_VIEWS[view]
+    layout, _ = _columns(view)
+    out = [F.col("nibrs_year").cast("smallint").alias("nibrs_year")]
+    out += [c.alias(f.name) for f, c in zip(layout, view_columns(view, [f.name for f in layout]))]
+    return lines.where(segment_code(F.col("line")) == F.lit(spec["code"])).select(*out)
+
+
+def view_columns(view: str, names: list[str]) -> list[Column]:
+    """The cleaned ``names`` columns of a standard view as expressions over ``(nibrs_year, line)``.
+
+    The line is repaired first where the view needs it; each field is cut at its
+    nominal width and cleaned by its rule.  Lets one projection compute columns of
+    several views from the same lines.
+    """
+    spec = STANDARD_VIEWS[view]
     layout, rules = _columns(view)
-    year = F.col("nibrs_year")
+    by_name = {f.name: f for f in layout}
     line = F.col("line")
     if spec.get("repair"):
-        line = repaired_line(year, line)
-    out = [year.cast("smallint").alias("nibrs_year")]
-    for f in layout:
-        raw = F.substring(line, f.start, f.width)
-        out.append(apply_rule(raw, rules.get(f.name, CODE)).alias(f.name))
-    return lines.where(segment_code(F.col("line")) == F.lit(spec["code"])).select(*out)
+        line = repaired_line(F.col("nibrs_year"), line)
+    return [apply_rule(F.substring(line, by_name[n].start, by_name[n].width), rules.get(n, CODE)) for n in names]
 
 
 def incident_keys(lines: DataFrame, codes: list[str]) -> DataFrame:

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import approx, audit, reports
-from ..operators.decode import decode_segment, rejected_lines, route_segments
+from ..operators.decode import decode_segment, rejected_lines, route_segments, segment_code
 from ..operators.directory import loaded_states, pending_states
 from ..operators.enrich import decode_labels, offense_enrich
 from ..operators.headers import std_batch_header
 from ..operators.layouts import BY_TABLE, SEGMENTS
-from ..operators.standard import STANDARD_VIEWS, incident_keys, misaligned_split, standardize_lines
+from ..operators.standard import (STANDARD_VIEWS, incident_keys, misaligned_split, standardize_lines,
+                                  view_columns)
 from ..operators.tables import TableExistsError, write_table, year_slice
 from ..session import load_table, new_run_dir
 from ..sources.agencies import DIRECTORY_COLUMNS, agency_flatten
@@ -472,11 +473,24 @@ def location_offense_matrix_job(spark: SparkSession, tables_dir: str) -> DataFra
     return reports.location_offense_matrix(inputs.std("std_offense"), inputs.offenses)
 
 
+WINDOW_VIEWS = {"W1": "std_window_ex_clear", "W3": "std_window_property", "W6": "std_window_arrestee"}
+
+
 def window_offense_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inputs = Inputs(spark, tables_dir)
-    return reports.window_offense_mix({"W1": inputs.std("std_window_ex_clear"),
-                                       "W3": inputs.std("std_window_property"),
-                                       "W6": inputs.std("std_window_arrestee")})
+    """Offense codes of late clearances, recovered property and late arrests, from one pass over the lines.
+
+    Each window line's ten offense codes are cleaned as its own view cleans them
+    (window arrestee lines repaired first), chosen by segment in one projection.
+    """
+    lines = Inputs(spark, tables_dir).view_lines
+    names = [f"ucr_offense{k}" for k in range(1, 11)]
+    seg = segment_code(F.col("line"))
+    chosen = None
+    for code, view in WINDOW_VIEWS.items():
+        arr = F.array(*view_columns(view, names))
+        chosen = F.when(seg == F.lit(code), arr) if chosen is None else chosen.when(seg == F.lit(code), arr)
+    codes = lines.where(seg.isin(*WINDOW_VIEWS)).select(seg.alias("segment"), chosen.alias("offense_codes"))
+    return reports.window_offense_mix(codes)
 
 
 def header_forms_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
