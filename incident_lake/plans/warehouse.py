@@ -17,6 +17,7 @@ years that the next run sees as new and rewrites whole.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,9 @@ from ..sources.archives import archive_manifest, data_member_keys, file_fingerpr
 
 REJECTED_PARTITION = "rejected"
 
+# How many table writes of one load run as concurrent Spark jobs.
+PARALLEL_WRITES = 4
+
 STAGED_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
     T.StructField("line_no", T.LongType()),
@@ -169,15 +173,23 @@ def ingest_archives(spark: SparkSession, warehouse: Warehouse, listing: DataFram
                                                      + [s.code for s in SEGMENTS]))
     present = {(r.nibrs_year, s.code) for r in counts_rows for s in SEGMENTS if r[s.code] > 0}
 
+    writes = []
     for seg in SEGMENTS:
         raw = decode_segment(stage.where(F.col("segment") == F.lit(seg.code)), seg)
         with_rows = [y for y in to_load if (y, seg.code) in present]
-        write_year_partitions(raw, warehouse.raw_path(seg.table), to_load, with_rows)
+        writes.append((raw, warehouse.raw_path(seg.table), with_rows))
     rejects = (stage.where(F.col("segment") == F.lit(REJECTED_PARTITION))
                .select("nibrs_year", "source_file", "line_no", "line", F.lit(REJECT_UNKNOWN_SEGMENT).alias("reason")))
     reject_years = [r.nibrs_year for r in counts_rows
                     if r[audit.ALL_SEGMENTS] > sum(r[s.code] for s in SEGMENTS)]
-    write_year_partitions(rejects, warehouse.rejected_lines, to_load, reject_years)
+    writes.append((rejects, warehouse.rejected_lines, reject_years))
+    # The fifteen table writes read disjoint partitions of the staged lines and write to
+    # separate folders, so they run as concurrent Spark jobs; small tables then do not
+    # leave the cluster idle between jobs.  Any failed write fails the load before the
+    # ledger rows are recorded.
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        for done in [pool.submit(write_year_partitions, df, path, to_load, years) for df, path, years in writes]:
+            done.result()
 
     if not record_ledger:
         return spark.createDataFrame([], ledger_schema())

@@ -24,7 +24,7 @@ def when(day):
 
 
 def replay(responses, incremental):
-    """Apply responses one by one in time order as upserts keyed on ori (the reference semantics)."""
+    """Apply responses one by one in time order as upserts keyed on ori, one write per response."""
     directory = []
     for rid, state, at, body in sorted(responses, key=lambda r: (r[2], r[0])):
         if state in TERRITORIES:
