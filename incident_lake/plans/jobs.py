@@ -48,9 +48,13 @@ class Inputs:
         self.spark = spark
         self.tables_dir = tables_dir
         self.spread_views = spread_views
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return load_table(self.spark, self.tables_dir, name)
+        """One input table; each is opened once per job, so its files are listed once."""
+        if name not in self._tables:
+            self._tables[name] = load_table(self.spark, self.tables_dir, name)
+        return self._tables[name]
 
     @cached_property
     def lines(self) -> DataFrame:
