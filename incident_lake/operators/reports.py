@@ -106,12 +106,12 @@ def juvenile(age: Column) -> Column:
     return F.when(age.rlike(r"\A[0-9]{2}\z"), age.cast("int") < 18)
 
 
-def arrests_by_offense_age(std_arrestee: DataFrame, std_arrest: DataFrame) -> DataFrame:
-    """Arrests per file year and offense, split into juvenile and adult arrestees (window arrestees excluded)."""
-    arrests = (std_arrestee.select("nibrs_year", F.col("ucr_arrest_offense_code").alias("offense_code"),
-                                   "arrestee_age")
-               .unionByName(std_arrest.select("nibrs_year", F.col("ucr_offense").alias("offense_code"),
-                                              "arrestee_age")))
+def arrests_by_offense_age(arrests: DataFrame) -> DataFrame:
+    """Arrests per file year and offense, split into juvenile and adult arrestees (window arrestees excluded).
+
+    ``arrests`` holds ``(nibrs_year, offense_code, arrestee_age)`` of every arrestee
+    and stand-alone arrest row.
+    """
     return (arrests.groupBy("nibrs_year", "offense_code", juvenile(F.col("arrestee_age")).alias("juvenile"))
             .agg(F.count(F.lit(1)).alias("arrests")))
 

@@ -403,8 +403,21 @@ def offender_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def arrests_by_offense_age_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inputs = Inputs(spark, tables_dir)
-    return reports.arrests_by_offense_age(inputs.std("std_arrestee"), inputs.std("std_arrest"))
+    """Arrests by offense and age group from arrestee (06) and stand-alone arrest (07) lines, in one pass.
+
+    Each line's offense and age are cleaned as its own view cleans them (arrestee lines
+    repaired, arrest lines realigned), chosen by segment in one projection.
+    """
+    lines = Inputs(spark, tables_dir).view_lines
+    seg = segment_code(F.col("line"))
+    offense_06, age_06 = view_columns("std_arrestee", ["ucr_arrest_offense_code", "arrestee_age"])
+    offense_07, age_07 = view_columns("std_arrest", ["ucr_offense", "arrestee_age"])
+    is_06 = seg == F.lit("06")
+    arrests = lines.where(seg.isin("06", "07")).select(
+        F.col("nibrs_year").cast("smallint").alias("nibrs_year"),
+        F.when(is_06, offense_06).otherwise(offense_07).alias("offense_code"),
+        F.when(is_06, age_06).otherwise(age_07).alias("arrestee_age"))
+    return reports.arrests_by_offense_age(arrests)
 
 
 def clearance_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
