@@ -116,21 +116,28 @@ def arrests_by_offense_age(arrests: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("arrests")))
 
 
-def clearance_summary(std_administrative: DataFrame, std_window_ex_clear: DataFrame) -> DataFrame:
-    """Exceptionally cleared incidents (smallest code among repeats) and window clearances per year and code."""
-    per_incident = incidents(std_administrative, ex_cleared=F.min("ex_cleared"))
-    from_incidents = (per_incident.groupBy("nibrs_year", "ex_cleared")
-                      .agg(F.count(F.lit(1)).alias("incidents")))
-    from_window = (std_window_ex_clear.groupBy("nibrs_year", "ex_cleared")
-                   .agg(F.count(F.lit(1)).alias("window_clearances")))
-    keys = [from_incidents["nibrs_year"].eqNullSafe(from_window["nibrs_year"]),
-            from_incidents["ex_cleared"].eqNullSafe(from_window["ex_cleared"])]
-    joined = from_incidents.join(from_window, keys, "full")
-    return joined.select(
-        F.coalesce(from_incidents["nibrs_year"], from_window["nibrs_year"]).alias("nibrs_year"),
-        F.coalesce(from_incidents["ex_cleared"], from_window["ex_cleared"]).alias("ex_cleared"),
-        F.coalesce(F.col("incidents"), F.lit(0)).cast("bigint").alias("incidents"),
-        F.coalesce(F.col("window_clearances"), F.lit(0)).cast("bigint").alias("window_clearances"))
+def clearance_summary(clearances: DataFrame) -> DataFrame:
+    """Exceptionally cleared incidents (smallest code among repeats) and window clearances per year and code.
+
+    ``clearances`` holds ``(segment, nibrs_year, ori, incident_no, ex_cleared)`` of
+    administrative ('01') and window clearance ('W1') rows.  A first aggregation keeps
+    one row per incident for '01' (its smallest code) and one row per code for 'W1'
+    (its row count); a second counts both per year and code, NULL codes included.
+    Both are map-side combined, so neither a hot agency nor a hot code is skewed,
+    and the two sources need no join.
+    """
+    is_admin = F.col("segment") == F.lit("01")
+    first = clearances.groupBy(
+        "nibrs_year", "segment", F.when(is_admin, F.col("ori")).alias("_ori"),
+        F.when(is_admin, F.col("incident_no")).alias("_incident_no"),
+        F.when(~is_admin, F.col("ex_cleared")).alias("_window_code")).agg(
+        F.min(F.when(is_admin, F.col("ex_cleared"))).alias("_incident_code"), F.count(F.lit(1)).alias("_rows"))
+    code = F.when(is_admin, F.col("_incident_code")).otherwise(F.col("_window_code"))
+    return (first.groupBy("nibrs_year", code.alias("ex_cleared"))
+            .agg(F.count_if(is_admin).alias("incidents"),
+                 F.sum(F.when(~is_admin, F.col("_rows")).otherwise(F.lit(0))).alias("window_clearances"))
+            .select("nibrs_year", "ex_cleared", F.col("incidents").cast("bigint"),
+                    F.col("window_clearances").cast("bigint")))
 
 
 def property_loss_summary(std_property: DataFrame) -> DataFrame:

@@ -421,8 +421,20 @@ def arrests_by_offense_age_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def clearance_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inputs = Inputs(spark, tables_dir)
-    return reports.clearance_summary(inputs.std("std_administrative"), inputs.std("std_window_ex_clear"))
+    """Exceptional clearances from administrative (01) and window clearance (W1) lines, in one pass.
+
+    Both segments share the trimmed ORI and incident-number prefix; the clearance code
+    is cleaned as each line's own view cleans it.
+    """
+    lines = Inputs(spark, tables_dir).view_lines
+    seg = segment_code(F.col("line"))
+    ori, incident_no, code_01 = view_columns("std_administrative", ["ori", "incident_no", "ex_cleared"])
+    (code_w1,) = view_columns("std_window_ex_clear", ["ex_cleared"])
+    clearances = (lines.where(seg.isin("01", "W1"))
+                  .select(seg.alias("segment"), F.col("nibrs_year").cast("smallint").alias("nibrs_year"),
+                          ori.alias("ori"), incident_no.alias("incident_no"),
+                          F.when(seg == F.lit("01"), code_01).otherwise(code_w1).alias("ex_cleared")))
+    return reports.clearance_summary(clearances)
 
 
 def property_loss_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
