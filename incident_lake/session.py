@@ -1,12 +1,14 @@
 """Session helpers: reading input tables and choosing where jobs write.
 
-Jobs that write tables (the warehouse, staged lines, checkpoints) write under a
-shared folder taken from the session: ``spark.checkpoint.dir`` when the cluster
-names one, else the SQL warehouse folder.  Each run takes a fresh sub-folder.
+Jobs that write tables (the warehouse, staged lines, checkpoints) write under the
+shared folder that the session names in ``spark.checkpoint.dir``.  Each run takes a
+fresh sub-folder.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +20,27 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for this session's written tables and checkpoints."""
+    """The folder that the driver and all executors share, for this session's written tables.
+
+    It is the session's ``spark.checkpoint.dir``.  A local session without one gets a fresh
+    temporary folder, as its only machine is this one; on a cluster a missing setting is an error.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="incident_lake-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared folder, so a lost executor does not lose it."""
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/incident_lake/{label}-{uuid.uuid4().hex[:12]}"
