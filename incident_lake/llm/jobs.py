@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpointed, load_table
-from . import decontaminate, language, mixing, quality_rules, simhash
+from ..session import checkpointed, load_table, new_run_dir
+from . import decontaminate, language, lm_score, mixing, quality_grade, quality_rules, simhash, warc
+from .url_filter import Rule, filter_urls
 
 #: Where the mix draws its tokens from: long documents twice as much as short ones, English before the rest.
 MIX_WEIGHTS = {("long",): 2.0, ("short",): 1.0, ("long", "en"): 3.0, ("short", "en"): 3.0}
@@ -66,3 +67,44 @@ def mixing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = load_table(spark, tables_dir, "documents")
     return mixing.mix(docs, mix_levels(), share=0.5, weights=MIX_WEIGHTS).select(
         "doc_id", "domain", "lang", "source", "tokens", "copies")
+
+
+def warc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives every page and lists the records read back."""
+    folder = f"{new_run_dir(spark, 'warc')}/archives"
+    written = checkpointed(warc.write_archives(load_table(spark, tables_dir, "pages"), folder, date="2024-01-01T00:00:00Z"))
+    return warc.read_archives(written.repartition("path"), payloads=False).select(
+        F.col("key").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
+
+
+#: Which parts of the web are taken; the longest fitting rule decides.
+URL_RULES = [
+    Rule("com", "/", "allow"),
+    Rule("example.com", "/en/", "block"),
+    Rule("www.example.com", "/en/", "allow"),
+    Rule("net", "/es/", "block"),
+    Rule("net", "/fr/", "block"),
+]
+
+
+def url_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict on every page's URL, by rule or by the character model."""
+    pages = load_table(spark, tables_dir, "pages").select("page_id", "url")
+    return filter_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def lm_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a network trained on all of them."""
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
+    vocabulary = lm_score.learn_vocabulary(docs)
+    return lm_score.score_documents(docs, vocabulary, lm_score.train(docs, vocabulary)).drop("text")
+
+
+def quality_grade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected grade of every document: 0 for poor text, 1 for good but toxic text, 2 for good text."""
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
+    rating = F.col("quality") * (2 - F.col("toxic"))
+    model = quality_grade.learn_grades(docs, load_table(spark, tables_dir, "labels").select("doc_id", rating.alias("rating")))
+    return quality_grade.grade_documents(docs, model).select(
+        "doc_id", "expected_grade", "top_probability", (F.col("top_probability") >= 0.5).alias("kept"))
