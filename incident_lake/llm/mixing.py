@@ -96,11 +96,10 @@ def mix(docs: DataFrame, levels: dict[str, Column], share: float = 0.5, weights:
     inside = Window.partitionBy(*path).orderBy("place")
     cut = (ranked.join(edge, [*path, "range"]).withColumn("upto", F.col("before") + F.sum("tokens").over(inside))
            .groupBy(*path).agg(F.max(F.when(F.col("upto") <= F.col("rest"), F.col("place"))).alias("cut")))
-    first = F.shiftleft(F.col("range").cast("long"), 64 - _RANGE_BITS)
     # Without a row of the last range inside the budget, the cut lies just before that range.
-    chosen = (plan.join(edge.select(*path, (first - 1).alias("start"), "range"), path, "left").join(cut, path, "left")
-              .select(*path, "epochs", F.coalesce("cut", F.when(F.col("range") > -(1 << (_RANGE_BITS - 1)), F.col("start")))
-                      .alias("cut")))
+    start = F.when(F.col("range") > -(1 << (_RANGE_BITS - 1)), F.shiftleft(F.col("range"), 64 - _RANGE_BITS) - 1)
+    chosen = (plan.join(edge.select(*path, start.alias("start")), path, "left").join(cut, path, "left")
+              .select(*path, "epochs", F.coalesce("cut", "start").alias("cut")))
     rename = {p: free_name(marked, p) for p in [*path, "epochs", "cut"]}
     chosen = chosen.toDF(*rename.values())
     epochs, cut_at = F.col(rename["epochs"]), F.col(rename["cut"])

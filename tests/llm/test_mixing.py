@@ -82,3 +82,11 @@ def test_selection_follows_the_seed(spark):
 
 def test_empty_table(spark):
     assert mixing.mix(documents(spark, 5).limit(0), {"source": F.col("source")}).count() == 0
+
+
+def test_budgets_that_end_in_the_first_range(spark):
+    """A budget below the first document of the order selects nothing, wherever that document lies."""
+    docs = spark.range(300).selectExpr("id doc_id", "repeat('w ', 50) text", "cast(id as string) source")
+    assert mixing.mix(docs, {"source": F.col("source")}, share=0.5).count() == 0
+    one = spark.range(20_000).selectExpr("id doc_id", "'w' text")
+    assert mixing.mix(one, {"all": F.lit("x")}, share=0.0001).count() == 2
