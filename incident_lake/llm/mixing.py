@@ -17,7 +17,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpointed
+from ..session import checkpointed, new_run_dir
 from .columns import WORD, free_name
 
 _RANGE_BITS = 12
@@ -101,7 +101,10 @@ def mix(docs: DataFrame, levels: dict[str, Column], share: float = 0.5, weights:
     chosen = (plan.join(edge.select(*path, start.alias("start")), path, "left").join(cut, path, "left")
               .select(*path, "epochs", F.coalesce("cut", "start").alias("cut")))
     rename = {p: free_name(marked, p) for p in [*path, "epochs", "cut"]}
-    chosen = chosen.toDF(*rename.values())
+    # Read back from files the few rows have a known size, so Spark need not shuffle the texts to join them.
+    cuts = f"{new_run_dir(docs.sparkSession, 'mixing')}/cuts"
+    chosen.toDF(*rename.values()).write.parquet(cuts)
+    chosen = docs.sparkSession.read.parquet(cuts)
     epochs, cut_at = F.col(rename["epochs"]), F.col(rename["cut"])
     on = [marked[n] == chosen[rename[p]] for n, p in zip(names, path)]
     taken = F.coalesce(F.xxhash64(F.lit(seed), epochs, key) <= cut_at, F.lit(False)).cast("int")
