@@ -81,7 +81,14 @@ def mix(docs: DataFrame, levels: dict[str, Column], share: float = 0.5, weights:
     plan = (allocate(leaves, path, share, weights or {}, max_epochs)
             .withColumn("epochs", F.floor(F.col("target") / F.col("tokens")).cast("int"))
             .withColumn("rest", F.col("target") - F.col("epochs") * F.col("tokens")).drop("tokens", "target"))
-    plan = checkpointed(plan)
+    store = new_run_dir(docs.sparkSession, "mixing")
+
+    def stored(few: DataFrame, name: str) -> DataFrame:
+        """Read back from files, one row per leaf has a known size, and Spark joins it without shuffling documents."""
+        few.write.parquet(f"{store}/{name}")
+        return docs.sparkSession.read.parquet(f"{store}/{name}")
+
+    plan = stored(plan, "plan")
 
     def place(of: str) -> Column:
         return F.xxhash64(F.lit(seed), "epochs", of)
@@ -101,10 +108,7 @@ def mix(docs: DataFrame, levels: dict[str, Column], share: float = 0.5, weights:
     chosen = (plan.join(edge.select(*path, start.alias("start")), path, "left").join(cut, path, "left")
               .select(*path, "epochs", F.coalesce("cut", "start").alias("cut")))
     rename = {p: free_name(marked, p) for p in [*path, "epochs", "cut"]}
-    # Read back from files the few rows have a known size, so Spark need not shuffle the texts to join them.
-    cuts = f"{new_run_dir(docs.sparkSession, 'mixing')}/cuts"
-    chosen.toDF(*rename.values()).write.parquet(cuts)
-    chosen = docs.sparkSession.read.parquet(cuts)
+    chosen = stored(chosen.toDF(*rename.values()), "cuts")
     epochs, cut_at = F.col(rename["epochs"]), F.col(rename["cut"])
     on = [marked[n] == chosen[rename[p]] for n, p in zip(names, path)]
     taken = F.coalesce(F.xxhash64(F.lit(seed), epochs, key) <= cut_at, F.lit(False)).cast("int")
