@@ -1,6 +1,6 @@
 """Approximate summaries for dashboards over very large archives.
 
-Each uses a mergeable sketch that Spark combines map-side: HyperLogLog++ for
+Each uses a mergeable sketch that Spark combines map-side: HyperLogLog for
 distinct counts and the Greenwald-Khanna-style quantile summary of
 ``percentile_approx``.  Heavy hitters are counted exactly with a partial
 aggregate, which is as cheap as a sketch here because ORIs are few.
@@ -12,17 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Relative standard deviation of the distinct-count sketch (about 1%).
-DISTINCT_RSD = 0.01
+# The distinct-count sketch has 2 ** DISTINCT_BITS registers: a relative error of about 0.8%, less for small counts.
+DISTINCT_BITS = 14
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct_incidents(std_administrative: DataFrame) -> DataFrame:
     """Approximate distinct (ori, incident_no) per file year and state code; NULL parts count as values."""
-    key = F.struct("ori", "incident_no")
+    key = F.xxhash64(F.struct("ori", "incident_no"))
     return (std_administrative.groupBy("nibrs_year", "state_code")
-            .agg(F.approx_count_distinct(key, DISTINCT_RSD).cast("double").alias("approx_incidents")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, DISTINCT_BITS)).cast("double").alias("approx_incidents")))
 
 
 def approx_victim_age_quantiles(std_victim: DataFrame) -> DataFrame:

@@ -120,6 +120,12 @@ def partition_years(spark: SparkSession, path: str) -> set[int]:
     return {int(st.getPath().getName().split("=", 1)[1]) for st in found if st.isDirectory()}
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has made itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def write_year_partitions(df: DataFrame, path: str, years: Iterable[int], years_with_rows: Iterable[int]) -> None:
     """Replace exactly the given file years of a table partitioned by ``nibrs_year``.
 
@@ -127,11 +133,12 @@ def write_year_partitions(df: DataFrame, path: str, years: Iterable[int], years_
     counts, so no extra scan).  Those are replaced by one dynamic partition overwrite;
     a listed year with no new rows is cleared by overwriting its partition folder with
     an empty result, so stale rows never survive a reload.  Other years are untouched.
+    Without any rows the table is still created, empty.
     """
     spark = df.sparkSession
     years = sorted(set(int(y) for y in years))
     with_rows = sorted(set(int(y) for y in years_with_rows) & set(years))
-    if with_rows:
+    if with_rows or not table_exists(spark, path):
         (df.where(F.col("nibrs_year").isin(with_rows))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("nibrs_year").parquet(path))

@@ -44,10 +44,9 @@ ROUTED_SCHEMA = T.StructType([
 class Inputs:
     """The input tables of one folder and the views derived from them, built lazily."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, spread_views: bool = True):
+    def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
-        self.spread_views = spread_views
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -59,12 +58,11 @@ class Inputs:
     @cached_property
     def lines(self) -> DataFrame:
         """Decoded data-member lines ``(nibrs_year, source_file, line_no, line)``, as scanned."""
-        return read_archive_lines(self.table("archive_lines"), self.member_keys, spread=False)
+        return read_archive_lines(self.table("archive_lines"), self.member_keys)
 
-    @cached_property
-    def view_lines(self) -> DataFrame:
-        """The lines the typed views clean: spread over the cores first when the scan is narrow."""
-        return read_archive_lines(self.table("archive_lines"), self.member_keys, spread=self.spread_views)
+    def lines_of(self, *codes: str) -> DataFrame:
+        """The decoded lines of some record types only."""
+        return read_archive_lines(self.table("archive_lines"), self.member_keys, codes)
 
     @cached_property
     def member_keys(self) -> list[tuple[str, str]]:
@@ -72,12 +70,12 @@ class Inputs:
         return data_member_keys(self.table("archive_lines"))
 
     def raw(self, table: str) -> DataFrame:
-        return decode_segment(self.lines, BY_TABLE[table])
+        return decode_segment(self.lines_of(BY_TABLE[table].code), BY_TABLE[table])
 
     def std(self, view: str) -> DataFrame:
         if view == "std_batch_header":
-            return std_batch_header(self.view_lines)
-        return standardize_lines(self.view_lines, view)
+            return std_batch_header(self.lines_of("BH", "B1", "B2", "B3"))
+        return standardize_lines(self.lines_of(STANDARD_VIEWS[view]["code"]), view)
 
     @cached_property
     def offenses(self) -> DataFrame:
@@ -136,8 +134,9 @@ def route_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected lines, written as a reject table partitioned by file year, read back."""
     path = f"{new_run_dir(spark, 'rejected')}/rejected_lines"
-    rejected_lines(Inputs(spark, tables_dir).lines).write.partitionBy("nibrs_year").parquet(path)
-    return spark.read.parquet(path).select("nibrs_year", "source_file", "line_no", "line", "reason")
+    rejects = rejected_lines(Inputs(spark, tables_dir).lines)
+    rejects.write.partitionBy("nibrs_year").parquet(path)
+    return spark.read.schema(rejects.schema).parquet(path).select("nibrs_year", "source_file", "line_no", "line", "reason")
 
 
 def segment_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,8 +151,9 @@ def raw_table_job(table: str):
     """A job decoding one raw table from the archive lines, written partitioned by file year."""
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         path = f"{new_run_dir(spark, 'raw')}/{table}"
-        Inputs(spark, tables_dir).raw(table).write.partitionBy("nibrs_year").parquet(path)
-        return spark.read.parquet(path).select("nibrs_year", *BY_TABLE[table].field_names)
+        raw = Inputs(spark, tables_dir).raw(table)
+        raw.write.partitionBy("nibrs_year").parquet(path)
+        return spark.read.schema(raw.schema).parquet(path).select(*raw.columns)
     job.__name__ = f"raw_{table}_job"
     job.__doc__ = f"The raw {table} table decoded from the archives' data members."
     return job
@@ -203,9 +203,9 @@ ALL_VIEWS = list(STANDARD_VIEWS) + ["std_batch_header"]
 def standardize_all_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the eleven standard views as temporary views and count each one's rows in one job.
 
-    Counting needs none of the cleaned columns, so the lines are not spread first.
+    Counting needs none of the cleaned columns.
     """
-    inputs = Inputs(spark, tables_dir, spread_views=False)
+    inputs = Inputs(spark, tables_dir)
     counts = None
     for view in ALL_VIEWS:
         df = inputs.std(view)
@@ -219,8 +219,9 @@ def year_slice_job(spark: SparkSession, tables_dir: str, year: int = 2015) -> Da
     """One file year of the stored raw offense table, read from that year's partition only."""
     inputs = Inputs(spark, tables_dir)
     path = f"{new_run_dir(spark, 'year-slice')}/offense"
-    inputs.raw("offense").write.partitionBy("nibrs_year").parquet(path)
-    stored = spark.read.parquet(path)
+    raw = year_slice(inputs.raw("offense"), year)
+    raw.write.partitionBy("nibrs_year").parquet(path)
+    stored = spark.read.schema(raw.schema).parquet(path)
     return year_slice(stored, year).select("nibrs_year", *BY_TABLE["offense"].field_names)
 
 
@@ -408,7 +409,7 @@ def arrests_by_offense_age_job(spark: SparkSession, tables_dir: str) -> DataFram
     Each line's offense and age are cleaned as its own view cleans them (arrestee lines
     repaired, arrest lines realigned), chosen by segment in one projection.
     """
-    lines = Inputs(spark, tables_dir).view_lines
+    lines = Inputs(spark, tables_dir).lines_of("06", "07")
     seg = segment_code(F.col("line"))
     offense_06, age_06 = view_columns("std_arrestee", ["ucr_arrest_offense_code", "arrestee_age"])
     offense_07, age_07 = view_columns("std_arrest", ["ucr_offense", "arrestee_age"])
@@ -426,7 +427,7 @@ def clearance_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both segments share the trimmed ORI and incident-number prefix; the clearance code
     is cleaned as each line's own view cleans it.
     """
-    lines = Inputs(spark, tables_dir).view_lines
+    lines = Inputs(spark, tables_dir).lines_of("01", "W1")
     seg = segment_code(F.col("line"))
     ori, incident_no, code_01 = view_columns("std_administrative", ["ori", "incident_no", "ex_cleared"])
     (code_w1,) = view_columns("std_window_ex_clear", ["ex_cleared"])
@@ -511,7 +512,7 @@ def window_offense_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each window line's ten offense codes are cleaned as its own view cleans them
     (window arrestee lines repaired first), chosen by segment in one projection.
     """
-    lines = Inputs(spark, tables_dir).view_lines
+    lines = Inputs(spark, tables_dir).lines_of(*WINDOW_VIEWS)
     names = [f"ucr_offense{k}" for k in range(1, 11)]
     seg = segment_code(F.col("line"))
     chosen = None

@@ -2,7 +2,7 @@
 
 A warehouse is one folder on shared storage::
 
-    <root>/staged_lines      decoded lines, partitioned by nibrs_year and segment
+    <root>/staged_lines-*    decoded lines of a running load, by nibrs_year and segment
     <root>/raw/<table>       the 14 raw tables, partitioned by nibrs_year
     <root>/rejected_lines    lines with no known segment code, partitioned by nibrs_year
     <root>/load_ledger       one row per loaded archive year
@@ -17,6 +17,7 @@ years that the next run sees as new and rewrites whole.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -28,7 +29,7 @@ from ..functions.clean import load_timestamp
 from ..operators import audit
 from ..operators.decode import REJECT_UNKNOWN_SEGMENT, decode_segment, is_known_segment, segment_code
 from ..operators.layouts import SEGMENTS
-from ..operators.tables import read_table, write_table, write_year_partitions
+from ..operators.tables import read_table, remove_folder, write_table, write_year_partitions
 from ..sources.archives import archive_manifest, data_member_keys, file_fingerprint, read_archive_lines
 
 REJECTED_PARTITION = "rejected"
@@ -53,9 +54,9 @@ class LoadRefusedError(RuntimeError):
 class Warehouse:
     root: str
 
-    @property
-    def staged_lines(self) -> str:
-        return f"{self.root}/staged_lines"
+    def new_stage(self) -> str:
+        """A folder for one load's decoded lines; no other load writes there, so none of its lines can be stale."""
+        return f"{self.root}/staged_lines-{uuid.uuid4().hex[:12]}"
 
     @property
     def rejected_lines(self) -> str:
@@ -82,14 +83,11 @@ class Warehouse:
         return found
 
     def raw_table(self, spark: SparkSession, table: str) -> DataFrame:
-        df = read_table(spark, self.raw_path(table))
-        if df is None:
-            raise FileNotFoundError(f"raw table {table} has not been loaded")
+        """A stored raw table; without rows if no archive had lines for it."""
         seg = next(s for s in SEGMENTS if s.table == table)
-        return df.select("nibrs_year", *seg.field_names)
-
-    def staged(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(STAGED_SCHEMA).parquet(self.staged_lines)
+        schema = ", ".join(f"`{name}` string" for name in seg.field_names)
+        return (spark.read.schema(f"{schema}, nibrs_year int").parquet(self.raw_path(table))
+                .select("nibrs_year", *seg.field_names))
 
 
 def ledger_schema() -> T.StructType:
@@ -156,20 +154,31 @@ def ingest_archives(spark: SparkSession, warehouse: Warehouse, listing: DataFram
         return spark.createDataFrame([], ledger_schema())
 
     load_keys = [(f, m) for f, m in members[1] if int(f[6:10]) in to_load]
-    lines = read_archive_lines(archive_lines, load_keys, spread=False)
+    lines = read_archive_lines(archive_lines, load_keys)
     line = F.col("line")
     staged = lines.select("source_file", "line_no", "line", F.col("nibrs_year").cast("int").alias("nibrs_year"),
                           F.when(is_known_segment(line), segment_code(line))
                           .otherwise(F.lit(REJECTED_PARTITION)).alias("segment"))
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("nibrs_year", "segment").parquet(warehouse.staged_lines))
-
-    stage = warehouse.staged(spark).where(F.col("nibrs_year").isin(to_load))
+    stage_path = warehouse.new_stage()
+    try:
+        # One file or few per year and segment, however many tasks read the archives.
+        staged.hint("rebalance", "nibrs_year", "segment").write.partitionBy("nibrs_year", "segment").parquet(stage_path)
+        stage = spark.read.schema(STAGED_SCHEMA).parquet(stage_path)
+        return _load_stage(spark, warehouse, stage, to_load, years_prints=prints, run_time=run_time,
+                           record_ledger=record_ledger)
+    finally:
+        remove_folder(spark, stage_path)
+
+
+def _load_stage(spark: SparkSession, warehouse: Warehouse, stage: DataFrame, to_load: list[int],
+                years_prints: DataFrame, run_time, record_ledger: bool) -> DataFrame:
+    """Write the raw tables, the rejects and then the ledger rows of one load from its staged lines."""
     counts_rows = stage.groupBy("nibrs_year").agg(
         F.count(F.lit(1)).alias(audit.ALL_SEGMENTS),
         *[F.count_if(F.col("segment") == F.lit(s.code)).alias(s.code) for s in SEGMENTS]).collect()
+    without_lines = sorted(set(to_load) - {r.nibrs_year for r in counts_rows})
     counts_wide = spark.createDataFrame(
-        counts_rows, "nibrs_year int, " + ", ".join(f"`{c}` bigint" for c in [audit.ALL_SEGMENTS]
+        [*counts_rows, *((year, *[0] * (len(SEGMENTS) + 1)) for year in without_lines)], "nibrs_year int, " + ", ".join(f"`{c}` bigint" for c in [audit.ALL_SEGMENTS]
                                                      + [s.code for s in SEGMENTS]))
     present = {(r.nibrs_year, s.code) for r in counts_rows for s in SEGMENTS if r[s.code] > 0}
 
@@ -195,7 +204,7 @@ def ingest_archives(spark: SparkSession, warehouse: Warehouse, listing: DataFram
         return spark.createDataFrame([], ledger_schema())
     ledger = read_table(spark, warehouse.ledger)
     base_id = audit.next_ledger_id(ledger) if ledger is not None else 0
-    new_rows = audit.ledger_rows(counts_wide, prints, base_id, to_load, load_timestamp(run_time))
+    new_rows = audit.ledger_rows(counts_wide, years_prints, base_id, to_load, load_timestamp(run_time))
     write_table(new_rows.select(*audit.LEDGER_COLUMNS), warehouse.ledger, "append")
     return spark.read.parquet(warehouse.ledger).where(F.col("id") > F.lit(base_id)).select(*audit.LEDGER_COLUMNS)
 

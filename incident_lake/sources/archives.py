@@ -115,32 +115,21 @@ def decode_line(raw: Column) -> Column:
     return F.replace(body, F.lit("\u0000"), F.lit(" "))
 
 
-def spread_lines(rows: DataFrame, scan: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when their source scan is narrower than it.
-
-    A Parquet file splits only at row-group boundaries, so a store of a few large row
-    groups yields fewer scan tasks than there are cores, and the per-line decoding runs
-    on a handful of them.  Then the rows are hash-partitioned on the line key
-    ``(source_file, line_no)`` (nearly unique, so even, and deterministic on retry).
-    A wide scan, the normal case for a large store, is left as it is: no shuffle.
-    Filters on the lines are pushed below this exchange by the optimizer.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores, "source_file", "line_no")
+def has_code(raw: Column, codes: Sequence[str]) -> Column:
+    """True for raw lines that start with one of the two-character codes, told by their first two bytes."""
+    return F.substring(raw, 1, 2).isin(*[F.lit(code.encode("latin-1")) for code in codes])
 
 
 def read_archive_lines(archive_lines: DataFrame, keys: list[tuple[str, str]] | None = None,
-                       spread: bool = True) -> DataFrame:
+                       codes: Sequence[str] | None = None) -> DataFrame:
     """Decoded data-member lines: ``(nibrs_year, source_file, line_no, line)``, repeats kept.
 
-    ``spread`` lets a narrow scan be spread over the cores (see ``spread_lines``); it
-    pays off before per-line projections, not before plain writes or counts.
+    With ``codes``, only the lines of those record types; the others are dropped before
+    they are decoded.
     """
     rows = data_member_lines(archive_lines, keys)
-    if spread:
-        rows = spread_lines(rows, archive_lines)
+    if codes is not None:
+        rows = rows.where(has_code(F.col("line"), codes))
     return rows.select("nibrs_year", "source_file", "line_no", decode_line(F.col("line")).alias("line"))
 
 

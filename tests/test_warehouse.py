@@ -107,3 +107,23 @@ def test_given_tables_load_every_year_with_ids_after_the_ledger(spark, small_tab
     rows = ingest_archives_job(spark, small_tables, run_time=RUN).orderBy("year").collect()
     assert [r.year for r in rows] == list(range(2013, 2023))
     assert [r.id for r in rows] == list(range(11, 21))
+
+
+def test_a_rerun_takes_nothing_from_a_stopped_load(spark):
+    """A load stops before its ledger rows; then the archive loses a record type and its rejects."""
+    listing, lines, rows = inputs(spark, years=(2019,))
+    wh = Warehouse(new_run_dir(spark, "wh"))
+    ingest_archives(spark, wh, listing, lines, run_time=RUN, record_ledger=False)
+    corrected = line_store(spark, [r for r in rows if r[3][:2] not in (b"02", b"ZZ", b"\n")])
+    (row,) = ingest_archives(spark, wh, listing, corrected, run_time=RUN).collect()
+    assert (row.segment_01_count, row.segment_02_count) == (2, 0)
+    assert wh.raw_table(spark, "offense").count() == 0
+    assert spark.read.schema("line string").parquet(wh.rejected_lines).count() == 0
+
+
+def test_all_tables_exist_and_years_without_lines_are_recorded(spark):
+    listing, lines, _ = inputs(spark)
+    wh = Warehouse(new_run_dir(spark, "wh"))
+    loaded = ingest_archives(spark, wh, listing, lines.where("source_file = 'nibrs-2019.zip'"), run_time=RUN)
+    assert [(r.year, r.segment_01_count) for r in loaded.orderBy("year").collect()] == [(2019, 2), (2020, 0)]
+    assert wh.raw_table(spark, "window_arrestee").collect() == []
