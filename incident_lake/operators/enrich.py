@@ -51,3 +51,36 @@ def decode_labels(std_victim: DataFrame, codes: DataFrame, columns=VICTIM_LABEL_
     for column, _ in columns:
         ordered += [column, f"{column}_label"]
     return out.select(*ordered)
+
+
+# Coded columns of offense, property and arrestee rows, and the code-list domain that labels each.
+OFFENSE_LABEL_DOMAINS = [
+    ("location_type", "location"),
+    *[(f"offender{k}_suspected_of_using", "suspected_of_using") for k in range(1, 4)],
+    *[(f"criminal_activity_type{k}", "criminal_activity") for k in range(1, 4)],
+    ("bias_motivation", "bias"),
+]
+PROPERTY_LABEL_DOMAINS = [
+    ("property_loss_type", "property_loss"),
+    ("property_descr", "property_description"),
+    *[(f"suspected_drug{k}", "drug_type") for k in range(1, 4)],
+]
+ARRESTEE_LABEL_DOMAINS = [
+    ("arrest_type", "arrest_type"),
+    ("arrestee_weapon1", "arrestee_weapon"),
+    ("arrestee_weapon2", "arrestee_weapon"),
+    ("arrestee_sex", "sex"),
+    ("arrestee_race", "race"),
+    ("arrestee_ethnicity", "ethnicity"),
+    ("arrestee_residency", "residency"),
+]
+
+
+def label_codes(rows: DataFrame, codes: DataFrame, domains: list[tuple[str, str]]) -> DataFrame:
+    """``rows`` with a ``<column>_label`` right after each coded column; NULL where the list lacks the code."""
+    out = rows
+    for column, domain in domains:
+        out = out.join(domain_labels(codes, domain, f"_code_{column}", f"{column}_label"),
+                       F.col(column) == F.col(f"_code_{column}"), "left")
+    labelled = {column for column, _ in domains}
+    return out.select(*[name for c in rows.columns for name in ([c, f"{c}_label"] if c in labelled else [c])])

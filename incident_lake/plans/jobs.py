@@ -16,18 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators import approx, audit, reports
+from ..operators import agency_reports, approx, audit, incident_reports, reports
 from ..operators.decode import decode_segment, rejected_lines, route_segments, segment_code
 from ..operators.directory import loaded_states, pending_states
-from ..operators.enrich import decode_labels, offense_enrich
+from ..operators.enrich import (ARRESTEE_LABEL_DOMAINS, OFFENSE_LABEL_DOMAINS, PROPERTY_LABEL_DOMAINS, decode_labels,
+                                label_codes, offense_enrich)
 from ..operators.headers import std_batch_header
-from ..operators.layouts import BY_TABLE, SEGMENTS
+from ..operators.layouts import BY_TABLE, SEGMENT_CODES, SEGMENTS
 from ..operators.standard import (STANDARD_VIEWS, incident_keys, misaligned_split, standardize_lines,
                                   view_columns)
 from ..operators.tables import TableExistsError, write_table, year_slice
 from ..session import load_table, new_run_dir
-from ..sources.agencies import DIRECTORY_COLUMNS, agency_flatten
-from ..sources.archives import archive_manifest, data_member_keys, file_fingerprint, read_archive_lines
+from ..sources.agencies import DIRECTORY_COLUMNS, agency_flatten, non_territory
+from ..sources.archives import (archive_manifest, archive_names, data_member_keys, file_fingerprint,
+                                read_archive_lines, revised_lines)
 from ..sources.dimensions import code_dimension, offense_dimension
 from . import console
 from .agencies import first_round_split, forced_directory, refresh_agencies
@@ -55,6 +57,12 @@ class Inputs:
             self._tables[name] = load_table(self.spark, self.tables_dir, name)
         return self._tables[name]
 
+    def revised(self) -> Inputs:
+        """The same inputs after the corrected and new archives of ``archive_updates`` have come in."""
+        later = Inputs(self.spark, self.tables_dir)
+        later._tables["archive_lines"] = revised_lines(self.table("archive_lines"), self.table("archive_updates"))
+        return later
+
     @cached_property
     def lines(self) -> DataFrame:
         """Decoded data-member lines ``(nibrs_year, source_file, line_no, line)``, as scanned."""
@@ -85,6 +93,11 @@ class Inputs:
     def codes(self) -> DataFrame:
         return code_dimension(self.table("code_labels"))
 
+    @cached_property
+    def all_codes(self) -> DataFrame:
+        """The code lists with the further domains of ``more_code_labels``."""
+        return self.codes.unionByName(self.table("more_code_labels").select("domain", "code", "label"))
+
     @cached_property
     def responses(self) -> DataFrame:
         return self.table("agency_responses")
@@ -237,6 +250,32 @@ def decode_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_labels(inputs.std("std_victim"), inputs.codes)
 
 
+def label_offense_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offense rows with labels for location, suspected use, criminal activity and bias."""
+    inputs = Inputs(spark, tables_dir)
+    rows = inputs.std("std_offense").select("nibrs_year", "ori", "incident_no", "ucr_offense_code",
+                                            *[c for c, _ in OFFENSE_LABEL_DOMAINS])
+    return label_codes(rows, inputs.all_codes, OFFENSE_LABEL_DOMAINS)
+
+
+def label_property_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Property rows with labels for loss type, description and drugs."""
+    inputs = Inputs(spark, tables_dir)
+    rows = inputs.std("std_property").select("nibrs_year", "ori", "incident_no", "property_loss_type",
+                                             "property_descr", "property_value",
+                                             *[f"suspected_drug{k}" for k in range(1, 4)])
+    return label_codes(rows, inputs.all_codes, PROPERTY_LABEL_DOMAINS)
+
+
+def label_arrestee_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrestee rows with labels for arrest type, weapons and demographic fields."""
+    inputs = Inputs(spark, tables_dir)
+    rows = inputs.std("std_arrestee").select("nibrs_year", "ori", "incident_no", "arrestee_seq_no",
+                                             "ucr_arrest_offense_code", "arrestee_age",
+                                             *[c for c, _ in ARRESTEE_LABEL_DOMAINS])
+    return label_codes(rows, inputs.codes, ARRESTEE_LABEL_DOMAINS)
+
+
 # ---- loads, audits and the ledger ----------------------------------------------------------
 
 def _fresh_warehouse(spark: SparkSession, inputs: Inputs, label: str) -> Warehouse:
@@ -540,6 +579,71 @@ def approx_top_agencies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_top_agencies(route_segments(Inputs(spark, tables_dir).lines))
 
 
+def incident_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one-row-per-incident table, written by file year and read back."""
+    inputs = Inputs(spark, tables_dir)
+    extract = incident_reports.incident_extract(*[inputs.std(view) for view in (
+        "std_administrative", "std_offense", "std_victim", "std_offender", "std_arrestee", "std_property")])
+    path = f"{new_run_dir(spark, 'extract')}/incident_extract"
+    extract.write.partitionBy("nibrs_year").parquet(path)
+    return spark.read.schema(extract.schema).parquet(path).select(*extract.columns)
+
+
+def arrest_lag_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs = Inputs(spark, tables_dir)
+    return incident_reports.arrest_lag_days(inputs.std("std_arrestee"), inputs.std("std_administrative"))
+
+
+def victim_injury_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs = Inputs(spark, tables_dir)
+    return incident_reports.victim_injury_profile(inputs.std("std_victim"), inputs.offenses, inputs.codes)
+
+
+def clearance_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clearance rates over the archives as last corrected."""
+    inputs = Inputs(spark, tables_dir).revised()
+    return incident_reports.clearance_rates(*[inputs.std(view) for view in (
+        "std_administrative", "std_offense", "std_arrestee", "std_window_arrestee", "std_window_ex_clear")],
+        inputs.offenses)
+
+
+def property_recovery_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recovery rates over the archives as last corrected."""
+    inputs = Inputs(spark, tables_dir).revised()
+    return incident_reports.property_recovery_rate(inputs.std("std_property"), inputs.std("std_window_property"))
+
+
+def agency_segment_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    keyed = incident_keys(Inputs(spark, tables_dir).lines_of(*SEGMENT_CODES), list(SEGMENT_CODES))
+    return agency_reports.agency_segment_mix(keyed)
+
+
+def reject_reasons_by_agency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines by agency over the archives as last corrected."""
+    return agency_reports.reject_reasons_by_agency(Inputs(spark, tables_dir).revised().lines)
+
+
+def constant_panel_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs = Inputs(spark, tables_dir)
+    years = sorted({int(source_file[6:10]) for source_file, _ in inputs.member_keys})
+    return agency_reports.constant_panel_trend(inputs.std("std_administrative"), inputs.std("std_offense"),
+                                               inputs.offenses, years)
+
+
+def archive_revision_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents that differ between the first and the corrected delivery of an archive."""
+    inputs = Inputs(spark, tables_dir)
+    old, new = inputs.table("archive_lines"), inputs.table("archive_updates")
+    both = sorted(set(archive_names(old)) & set(archive_names(new)))
+    codes = ["01", *agency_reports.CHILD_CODES]
+    return agency_reports.archive_revision_diff(*[
+        read_archive_lines(store.where(F.col("source_file").isin(both)), codes=codes) for store in (old, new)])
+
+
+def agency_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return agency_reports.agency_history(agency_flatten(non_territory(Inputs(spark, tables_dir).responses)))
+
+
 def default_run_time() -> dt.datetime:
     """The current UTC time floored to the second."""
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)

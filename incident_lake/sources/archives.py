@@ -8,7 +8,7 @@ line values total the most bytes (archives also carry small decoy members).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -96,6 +96,18 @@ def data_member_lines(archive_lines: DataFrame, keys: list[tuple[str, str]] | No
     return archive_lines.where(is_data_member(keys)).withColumn("nibrs_year", year)
 
 
+def archive_names(archive_lines: DataFrame) -> list[str]:
+    """The yearly archives of a line store, by name: at most 50, as the name pattern allows no more."""
+    names = archive_lines.where(F.col("source_file").rlike(ARCHIVE_NAME)).select("source_file").distinct()
+    return sorted(r.source_file for r in names.collect())
+
+
+def revised_lines(archive_lines: DataFrame, updates: DataFrame) -> DataFrame:
+    """The line store after corrected and new archives: those of ``updates``, and the others as they were."""
+    replaced = archive_names(updates)
+    return archive_lines.where(~F.col("source_file").isin(replaced)).unionByName(updates)
+
+
 def terminator_length(raw: Column) -> Column:
     """Bytes of the final line terminator: 2 for CR LF, 1 for a lone LF, else 0."""
     return (F.when(F.hex(F.substring(raw, -2, 2)) == F.lit("0D0A"), F.lit(2))
