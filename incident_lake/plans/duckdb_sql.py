@@ -378,3 +378,172 @@ EXPECTED.update({
     "stored_counts": STORED_COUNTS,
     "year_over_year_change": YEAR_OVER_YEAR_CHANGE,
 })
+
+
+# ---- reports over incidents and agencies -----------------------------------------------------
+
+# The line store after corrected and new archives have come in, under the name of the line store.
+REVISED_CTE = """archive_lines AS (
+    SELECT source_file, member, line_no, line FROM archive_updates
+    UNION ALL
+    SELECT source_file, member, line_no, line FROM main.archive_lines
+    WHERE source_file NOT IN (SELECT source_file FROM archive_updates)
+)"""
+
+
+def _with_revised(*ctes: str) -> str:
+    return f"WITH {REVISED_CTE},\n" + _with(*ctes).removeprefix("WITH ")
+
+
+def _labelled(view: str, domains: list[tuple[str, str]], order: list[str]) -> str:
+    """Rows of a view with the label of each coded column looked up by a scalar subquery."""
+    label = {c: f"(SELECT any_value(label) FROM codes WHERE domain = '{d}' AND code = v.{c}) AS {c}_label"
+             for c, d in domains}
+    cols = [x for c in order for x in ([f"v.{c}", label[c]] if c in label else [f"v.{c}"])]
+    codes = """codes AS (SELECT domain, code, label FROM code_labels
+                         UNION ALL SELECT domain, code, label FROM more_code_labels)"""
+    return _with(_std_cte(view), codes) + f"SELECT {', '.join(cols)} FROM {view} v"
+
+
+_USED = [f"offender{k}_suspected_of_using" for k in (1, 2, 3)]
+_ACTIVITY = [f"criminal_activity_type{k}" for k in (1, 2, 3)]
+LABEL_OFFENSE_CODES = _labelled(
+    "std_offense", [("location_type", "location"), *[(c, "suspected_of_using") for c in _USED],
+                        *[(c, "criminal_activity") for c in _ACTIVITY], ("bias_motivation", "bias")],
+    ["nibrs_year", "ori", "incident_no", "ucr_offense_code", "location_type", *_USED, *_ACTIVITY, "bias_motivation"])
+
+_DRUGS = [f"suspected_drug{k}" for k in (1, 2, 3)]
+LABEL_PROPERTY_CODES = _labelled(
+    "std_property", [("property_loss_type", "property_loss"), ("property_descr", "property_description"),
+                         *[(c, "drug_type") for c in _DRUGS]],
+    ["nibrs_year", "ori", "incident_no", "property_loss_type", "property_descr", "property_value", *_DRUGS])
+
+LABEL_ARRESTEE_CODES = _labelled(
+    "std_arrestee", [("arrest_type", "arrest_type"), ("arrestee_weapon1", "arrestee_weapon"),
+                         ("arrestee_weapon2", "arrestee_weapon"), ("arrestee_sex", "sex"), ("arrestee_race", "race"),
+                         ("arrestee_ethnicity", "ethnicity"), ("arrestee_residency", "residency")],
+    ["nibrs_year", "ori", "incident_no", "arrestee_seq_no", "ucr_arrest_offense_code", "arrestee_age", "arrest_type",
+     "arrestee_weapon1", "arrestee_weapon2", "arrestee_sex", "arrestee_race", "arrestee_ethnicity",
+     "arrestee_residency"])
+
+ARREST_LAG_DAYS = _with(*_views("std_arrestee", "std_administrative"), """lags AS (
+    SELECT a.nibrs_year, a.ucr_arrest_offense_code AS offense_code, date_diff('day', i.d, a.arrest_date) AS lag
+    FROM std_arrestee a LEFT JOIN (
+        SELECT nibrs_year, ori, incident_no, min(incident_date) AS d FROM std_administrative GROUP BY ALL) i
+    ON a.nibrs_year = i.nibrs_year AND a.ori = i.ori AND a.incident_no = i.incident_no)""") + """
+SELECT nibrs_year, offense_code, count(*), count(*) - count(lag), min(lag),
+       quantile_disc(lag, 0.5), quantile_disc(lag, 0.9), max(lag)
+FROM lags GROUP BY nibrs_year, offense_code"""
+
+VICTIM_INJURY_PROFILE = _with(*_views("std_victim"), f"""persons AS (
+    SELECT row_number() OVER () AS id,
+           [{", ".join(f"victim_of_ucr_offense{k}" for k in range(1, 11))}] AS offenses,
+           [{", ".join(f"victim_injury{k}_type" for k in range(1, 6))}] AS injuries
+    FROM std_victim WHERE victim_type = 'I'),
+offense AS (SELECT id, code FROM (SELECT id, unnest(offenses) AS code FROM persons) WHERE code IS NOT NULL),
+injury AS (SELECT DISTINCT id, injury
+           FROM (SELECT id, unnest(injuries) AS injury FROM persons) WHERE injury IS NOT NULL),
+category AS (SELECT DISTINCT p.id, t.category FROM persons p LEFT JOIN offense o ON o.id = p.id
+             LEFT JOIN offense_taxonomy t ON t.code = o.code)""") + """
+SELECT c.category, i.injury, any_value(l.label), count(*)
+FROM category c LEFT JOIN injury i ON i.id = c.id
+LEFT JOIN code_labels l ON l.domain = 'injury' AND l.code = i.injury
+GROUP BY c.category, i.injury"""
+
+INCIDENT_EXTRACT = _with(*_views("std_administrative", "std_offense", "std_victim", "std_offender", "std_arrestee",
+                                 "std_property"), """incident AS (
+    SELECT nibrs_year, ori, incident_no, min(state_code) AS state_code, min(incident_date) AS incident_date,
+           min(incident_hour) AS incident_hour, min(ex_cleared) AS ex_cleared FROM std_administrative GROUP BY ALL),
+offense AS (SELECT nibrs_year, ori, incident_no, list_sort(list(DISTINCT ucr_offense_code)
+            FILTER (WHERE ucr_offense_code IS NOT NULL)) AS codes FROM std_offense GROUP BY ALL),
+victim AS (SELECT nibrs_year, ori, incident_no, count(*) AS n FROM (SELECT DISTINCT * FROM std_victim) GROUP BY ALL),
+offender AS (SELECT nibrs_year, ori, incident_no, count(*) AS n
+             FROM (SELECT DISTINCT * FROM std_offender WHERE offender_seq_no > 0) GROUP BY ALL),
+arrestee AS (SELECT nibrs_year, ori, incident_no, count(*) AS n
+             FROM (SELECT DISTINCT * FROM std_arrestee) GROUP BY ALL),
+stolen AS (SELECT nibrs_year, ori, incident_no, sum(property_value)::BIGINT AS v
+           FROM (SELECT DISTINCT * FROM std_property WHERE property_loss_type = '7') GROUP BY ALL)""") + """
+SELECT nibrs_year, ori, incident_no, state_code, incident_date, incident_hour, ex_cleared,
+       coalesce(offense.codes, []), coalesce(victim.n, 0), coalesce(offender.n, 0), coalesce(arrestee.n, 0), stolen.v
+FROM incident LEFT JOIN offense USING (nibrs_year, ori, incident_no)
+LEFT JOIN victim USING (nibrs_year, ori, incident_no) LEFT JOIN offender USING (nibrs_year, ori, incident_no)
+LEFT JOIN arrestee USING (nibrs_year, ori, incident_no) LEFT JOIN stolen USING (nibrs_year, ori, incident_no)"""
+
+CLEARANCE_RATES = _with_revised(*_views("std_administrative", "std_offense", "std_arrestee", "std_window_arrestee",
+                                        "std_window_ex_clear"), """incident AS (
+    SELECT nibrs_year, ori, incident_no, coalesce(bool_or(ex_cleared IN ('A', 'B', 'C', 'D', 'E')), false) AS ex
+    FROM std_administrative GROUP BY ALL),
+judged AS (
+    SELECT i.*, EXISTS (SELECT 1 FROM std_arrestee a WHERE a.nibrs_year = i.nibrs_year AND a.ori = i.ori
+                        AND a.incident_no = i.incident_no)
+             OR EXISTS (SELECT 1 FROM std_window_arrestee w WHERE w.nibrs_year >= i.nibrs_year AND w.ori = i.ori
+                        AND w.incident_no = i.incident_no) AS arrest,
+           i.ex OR EXISTS (SELECT 1 FROM std_window_ex_clear w WHERE w.nibrs_year >= i.nibrs_year AND w.ori = i.ori
+                        AND w.incident_no = i.incident_no AND w.ex_cleared IN ('A', 'B', 'C', 'D', 'E')) AS exceptional
+    FROM incident i),
+category AS (
+    SELECT DISTINCT j.*, t.category FROM judged j LEFT JOIN std_offense o USING (nibrs_year, ori, incident_no)
+    LEFT JOIN offense_taxonomy t ON t.code = o.ucr_offense_code)""") + """
+SELECT nibrs_year, category, count(*), count_if(arrest), count_if(exceptional AND NOT arrest),
+       count_if(arrest OR exceptional) / count(*)
+FROM category GROUP BY nibrs_year, category"""
+
+PROPERTY_RECOVERY_RATE = _with_revised(*_views("std_property", "std_window_property"), """stolen AS (
+    SELECT DISTINCT * FROM std_property WHERE property_loss_type = '7'),
+recovered AS (
+    SELECT row_number() OVER () AS id, * FROM (
+        SELECT false AS late, nibrs_year, ori, incident_no, property_descr, property_value
+        FROM (SELECT DISTINCT * FROM std_property WHERE property_loss_type = '5')
+        UNION ALL
+        SELECT true, nibrs_year, ori, incident_no, property_descr, property_value
+        FROM (SELECT DISTINCT * FROM std_window_property WHERE property_loss_type = '5'))),
+matched AS (
+    SELECT DISTINCT s.nibrs_year, s.property_descr, r.id, r.property_value
+    FROM stolen s JOIN recovered r ON r.ori = s.ori AND r.incident_no = s.incident_no
+        AND r.property_descr = s.property_descr
+        AND (r.nibrs_year = s.nibrs_year OR (r.late AND r.nibrs_year > s.nibrs_year))),
+value AS (SELECT nibrs_year, property_descr, sum(coalesce(property_value, 0))::BIGINT AS stolen FROM stolen GROUP BY ALL),
+back AS (SELECT nibrs_year, property_descr, sum(coalesce(property_value, 0))::BIGINT AS v FROM matched GROUP BY ALL)""") + """
+SELECT nibrs_year, value.property_descr, stolen, coalesce(v, 0),
+       CASE WHEN stolen <> 0 THEN coalesce(v, 0) / stolen END
+FROM value LEFT JOIN back USING (nibrs_year, property_descr)"""
+
+AGENCY_SEGMENT_MIX = _with(f"""counts AS (
+    SELECT nibrs_year, trim(substr(line, 5, 9), ' ') AS ori,
+           {", ".join(f"count_if(substr(line, 1, 2) = '{code}') AS n_{code}" for code in BY_CODE)}
+    FROM lines WHERE substr(line, 1, 2) IN {SEGMENT_CODES_SQL} GROUP BY ALL)""") + f"""
+SELECT nibrs_year, ori, {", ".join(f"n_{code}" for code in BY_CODE)},
+       CASE WHEN n_01 > 0 THEN list_filter(
+           [{", ".join(f"CASE WHEN n_{code} = 0 THEN '{code}' END" for code in ("02", "03", "04", "05", "06"))}],
+           lambda c: c IS NOT NULL) ELSE [] END
+FROM counts"""
+
+REJECT_REASONS_BY_AGENCY = _with_revised() + f"""
+SELECT nibrs_year, CASE WHEN regexp_full_match(substr(line, 5, 9), '[A-Z]{{2}}[A-Z0-9]{{7}}') THEN substr(line, 5, 9) END,
+       'unknown_segment', substr(line, 1, 2), count(*)
+FROM lines WHERE substr(line, 1, 2) NOT IN {SEGMENT_CODES_SQL} GROUP BY ALL"""
+
+CONSTANT_PANEL_TREND = _with(*_views("std_administrative", "std_offense"), """years AS (
+    SELECT DISTINCT CAST(substr(source_file, 7, 4) AS SMALLINT) AS nibrs_year FROM data_member),
+panel AS (SELECT ori FROM std_administrative GROUP BY ori
+          HAVING count(DISTINCT nibrs_year) = (SELECT count(*) FROM years)),
+offense AS (SELECT o.nibrs_year, o.ori, t.category FROM std_offense o
+            LEFT JOIN offense_taxonomy t ON t.code = o.ucr_offense_code WHERE o.ori IN (SELECT ori FROM panel))""") + """
+SELECT y.nibrs_year, c.category, count(o.ori), count(DISTINCT o.ori)
+FROM years y CROSS JOIN (SELECT DISTINCT category FROM offense) c
+LEFT JOIN offense o ON o.nibrs_year = y.nibrs_year AND o.category IS NOT DISTINCT FROM c.category
+GROUP BY y.nibrs_year, c.category"""
+
+EXPECTED.update({
+    "label_offense_codes": LABEL_OFFENSE_CODES,
+    "label_property_codes": LABEL_PROPERTY_CODES,
+    "label_arrestee_codes": LABEL_ARRESTEE_CODES,
+    "arrest_lag_days": ARREST_LAG_DAYS,
+    "victim_injury_profile": VICTIM_INJURY_PROFILE,
+    "incident_extract": INCIDENT_EXTRACT,
+    "clearance_rates": CLEARANCE_RATES,
+    "property_recovery_rate": PROPERTY_RECOVERY_RATE,
+    "agency_segment_mix": AGENCY_SEGMENT_MIX,
+    "reject_reasons_by_agency": REJECT_REASONS_BY_AGENCY,
+    "constant_panel_trend": CONSTANT_PANEL_TREND,
+})

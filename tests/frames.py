@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 INPUT_TABLES = ["archive_lines", "archive_listing", "agency_responses", "offense_taxonomy", "code_labels",
-                "load_ledger"]
+                "load_ledger", "archive_updates", "more_code_labels"]
 
 
 def duckdb_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
@@ -31,6 +31,8 @@ def _norm(v):
         return v
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     return v
 
 
