@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from .enrich import with_offense_attributes
-from .reports import INCIDENT_KEY
+from .reports import INCIDENT_KEY, row_digest
 
 STOLEN = "7"
 RECOVERED = "5"
@@ -20,11 +20,6 @@ RECOVERED = "5"
 EXCEPTIONAL_CODES = ("A", "B", "C", "D", "E")
 
 
-def row_digest(df: DataFrame) -> Column:
-    """SHA-256 of all columns of a row; JSON leaves NULLs out, so they differ from empty text."""
-    return F.sha2(F.to_json(F.struct(*df.columns)), 256)
-
-
 def distinct_rows(df: DataFrame, **columns: Column) -> DataFrame:
     """The given ``columns`` of each distinct whole row of ``df``."""
     return (df.select(row_digest(df).alias("_digest"), *[c.alias(name) for name, c in columns.items()])

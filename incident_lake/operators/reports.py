@@ -20,6 +20,11 @@ from .enrich import with_offense_attributes
 INCIDENT_KEY = ["nibrs_year", "ori", "incident_no"]
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of all columns of a row; JSON leaves NULLs out, so they differ from empty text."""
+    return F.sha2(F.to_json(F.struct(*df.columns)), 256)
+
+
 def incidents(std_administrative: DataFrame, **columns: Column) -> DataFrame:
     """One row per incident with extra aggregate ``columns`` over its (possibly repeated) lines."""
     aggs = [c.alias(name) for name, c in columns.items()] or [F.count(F.lit(1)).alias("_lines")]
@@ -222,13 +227,14 @@ def incident_completeness(std_administrative: DataFrame, std_offense: DataFrame,
     """Per file year: incidents whose declared offense, victim or offender totals differ from the rows present.
 
     Children count as distinct whole rows per incident key; offenders only with a
-    sequence number above 0.  A NULL declared total is a mismatch.
+    sequence number above 0.  A NULL declared total is a mismatch.  Rows are told apart
+    by a digest, so whole rows are not shuffled.
     """
     declared = std_administrative.select(*INCIDENT_KEY, "total_offenses", "total_victims",
                                          "total_offenders").distinct()
 
     def child_counts(view: DataFrame, name: str) -> DataFrame:
-        return view.distinct().groupBy(*INCIDENT_KEY).agg(F.count(F.lit(1)).alias(name))
+        return view.select(*INCIDENT_KEY, row_digest(view)).distinct().groupBy(*INCIDENT_KEY).agg(F.count(F.lit(1)).alias(name))
 
     joined = (declared
               .join(child_counts(std_offense, "_offenses"), INCIDENT_KEY, "left")
@@ -270,14 +276,16 @@ def agency_directory_match(std_administrative: DataFrame, directory: DataFrame)
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Decoded lines occurring two or more times in one archive's data member.
 
-    Lines are compared exactly; the grouping key is the line text itself, and each
-    task pre-aggregates its repeats before the shuffle.
+    Lines are told apart by the SHA-256 of their text, so the shuffle carries a digest for
+    each line and not the line itself.
     """
-    return (lines.groupBy("nibrs_year", "source_file", "line")
-            .agg(F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("copies"))
+    text = F.sha2(F.encode("line", "UTF-8"), 256)
+    return (lines.groupBy("nibrs_year", "source_file", text.alias("_text"))
+            .agg(F.min("line_no").alias("first_line_no"), F.min(F.substring("line", 1, 2)).alias("segment"),
+                 F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2)
-            .select(F.col("nibrs_year").cast("int").alias("nibrs_year"), "source_file", "first_line_no",
-                    F.substring("line", 1, 2).alias("segment"), "copies"))
+            .select(F.col("nibrs_year").cast("int").alias("nibrs_year"), "source_file", "first_line_no", "segment",
+                    "copies"))
 
 
 def top_agencies_by_incidents(std_administrative: DataFrame, top_n: int = 10) -> DataFrame:
@@ -303,14 +311,11 @@ def offense_rate_per_100k(std_offense: DataFrame, std_batch_header: DataFrame) -
 
 def year_over_year_change(counts: DataFrame) -> DataFrame:
     """Offense counts beside those of the previous file year of the same state and category."""
-    prev = counts.select((F.col("nibrs_year") + 1).cast("smallint").alias("_year"),
-                         F.col("state_code").alias("_state"), F.col("category").alias("_category"),
-                         F.col("offenses").alias("prev_offenses"))
-    cond = [counts["nibrs_year"] == prev["_year"], counts["state_code"].eqNullSafe(prev["_state"]),
-            counts["category"].eqNullSafe(prev["_category"])]
-    joined = counts.join(prev, cond, "left")
-    return joined.select("nibrs_year", "state_code", "category", "offenses", "prev_offenses",
-                         (F.col("offenses") - F.col("prev_offenses")).alias("change"))
+    in_order = Window.partitionBy("state_code", "category").orderBy("nibrs_year")
+    follows = F.lag("nibrs_year").over(in_order) == F.col("nibrs_year") - 1
+    return (counts.withColumn("prev_offenses", F.when(follows, F.lag("offenses").over(in_order)))
+            .select("nibrs_year", "state_code", "category", "offenses", "prev_offenses",
+                    (F.col("offenses") - F.col("prev_offenses")).alias("change")))
 
 
 def location_offense_matrix(std_offense: DataFrame, offenses: DataFrame) -> DataFrame:

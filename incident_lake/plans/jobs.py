@@ -28,8 +28,8 @@ from ..operators.standard import (STANDARD_VIEWS, incident_keys, misaligned_spli
 from ..operators.tables import TableExistsError, write_table, year_slice
 from ..session import load_table, new_run_dir
 from ..sources.agencies import DIRECTORY_COLUMNS, agency_flatten, non_territory
-from ..sources.archives import (archive_manifest, archive_names, data_member_keys, file_fingerprint,
-                                read_archive_lines, revised_lines)
+from ..sources.archives import (archive_manifest, archive_names, data_member_keys, data_member_lines,
+                                file_fingerprint, has_code, read_archive_lines, revised_lines)
 from ..sources.dimensions import code_dimension, offense_dimension
 from . import console
 from .agencies import first_round_split, forced_directory, refresh_agencies
@@ -214,18 +214,20 @@ ALL_VIEWS = list(STANDARD_VIEWS) + ["std_batch_header"]
 
 
 def standardize_all_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the eleven standard views as temporary views and count each one's rows in one job.
+    """Publish the eleven standard views as temporary views and count each one's rows.
 
-    Counting needs none of the cleaned columns.
+    A record view has one row per line of its segment, so one scan that reads the first two
+    bytes of the lines counts all ten; only the batch headers are built to be counted.
     """
     inputs = Inputs(spark, tables_dir)
-    counts = None
     for view in ALL_VIEWS:
-        df = inputs.std(view)
-        df.createOrReplaceTempView(view)
-        part = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(view).alias("view_name"), "row_count")
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+        inputs.std(view).createOrReplaceTempView(view)
+    lines = data_member_lines(inputs.table("archive_lines"), inputs.member_keys)
+    counts = (lines.agg(*[F.count_if(has_code(F.col("line"), [spec["code"]])).alias(view)
+                          for view, spec in STANDARD_VIEWS.items()])
+              .unpivot([], list(STANDARD_VIEWS), "view_name", "row_count"))
+    headers = spark.table("std_batch_header").agg(F.count(F.lit(1)).alias("row_count"))
+    return counts.unionByName(headers.select(F.lit("std_batch_header").alias("view_name"), "row_count"))
 
 
 def year_slice_job(spark: SparkSession, tables_dir: str, year: int = 2015) -> DataFrame:

@@ -115,20 +115,31 @@ def listed_members(listing: DataFrame, archive_lines: DataFrame, years=None) ->
     return manifest, keys
 
 
+def member_year(key: tuple[str, str]) -> int:
+    """The year in the archive name of a data-member key."""
+    return int(key[0][6:10])
+
+
+def fingerprints_of(spark: SparkSession, archive_lines: DataFrame, keys: list[tuple[str, str]]) -> DataFrame:
+    """The fingerprints of the given data members as a small local table, one row per archive year."""
+    rows = file_fingerprint(archive_lines, keys).collect() if keys else []
+    return spark.createDataFrame(rows, "source_file string, nibrs_year int, byte_count bigint, file_hash string")
+
+
 def audit_years(spark: SparkSession, warehouse: Warehouse, listing: DataFrame, archive_lines: DataFrame,
                 years=None, members: tuple[DataFrame, list] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Manifest, fingerprints and per-year statuses of the archives against the warehouse.
 
-    Fingerprints and statuses have one row per archive year; they are materialised
-    as small local tables so later steps do not hash the archives again.
+    Fingerprints and statuses have at most one row per archive year; they are materialised
+    as small local tables so later steps do not hash the archives again.  A year without a
+    ledger row is new whatever its bytes, so its archive is not hashed.
     """
     manifest, keys = members if members is not None else listed_members(listing, archive_lines, years)
-    prints_rows = file_fingerprint(archive_lines, keys).collect()
-    prints = spark.createDataFrame(
-        prints_rows, "source_file string, nibrs_year int, byte_count bigint, file_hash string")
     ledger = read_table(spark, warehouse.ledger)
     if ledger is None:
         ledger = spark.createDataFrame([], ledger_schema())
+    recorded = {r.year for r in ledger.select("year").distinct().collect()}
+    prints = fingerprints_of(spark, archive_lines, [k for k in keys if member_year(k) in recorded])
     status_rows = audit.load_audit(manifest, prints, ledger, stored_counts_of(spark, warehouse)).collect()
     statuses = spark.createDataFrame(status_rows, "year int, status string, ledger_id bigint")
     return manifest, prints, statuses
@@ -153,7 +164,11 @@ def ingest_archives(spark: SparkSession, warehouse: Warehouse, listing: DataFram
     if not to_load:
         return spark.createDataFrame([], ledger_schema())
 
-    load_keys = [(f, m) for f, m in members[1] if int(f[6:10]) in to_load]
+    load_keys = [k for k in members[1] if member_year(k) in to_load]
+    if record_ledger:
+        hashed = {r.nibrs_year for r in prints.collect()}
+        prints = prints.unionByName(
+            fingerprints_of(spark, archive_lines, [k for k in load_keys if member_year(k) not in hashed]))
     lines = read_archive_lines(archive_lines, load_keys)
     line = F.col("line")
     staged = lines.select("source_file", "line_no", "line", F.col("nibrs_year").cast("int").alias("nibrs_year"),
