@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import clean
 from .decode import raw_to_line, segment_code
-from .layouts import ARREST_REALIGNED, BY_CODE, BY_TABLE, Field
+from .layouts import ARREST_REALIGNED, BY_CODE, Field
 
 # Rules, by name: ("trim",), ("code", junk), ("date", min_year), ("int", type, junk), ("marker",)
 TRIM = ("trim",)
@@ -190,7 +190,3 @@ def standardize_raw(raw: DataFrame, view: str) -> DataFrame:
     """A standard view from a stored raw table (its fields rejoin into the line)."""
     seg = BY_CODE[STANDARD_VIEWS[view]["code"]]
     return standardize_lines(raw.select("nibrs_year", raw_to_line(seg).alias("line")), view)
-
-
-def view_for_table(table: str) -> str:
-    return "std_" + BY_TABLE[table].table

@@ -9,7 +9,6 @@ fresh folder of the session's shared root and return what they read back.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +32,7 @@ from ..sources.archives import (archive_manifest, archive_names, data_member_key
 from ..sources.dimensions import code_dimension, offense_dimension
 from . import console
 from .agencies import first_round_split, forced_directory, refresh_agencies
-from .warehouse import Warehouse, ingest_archives, seed_ledger
+from .warehouse import Warehouse, ingest_archives, object_sizes, seed_ledger, stored_view
 
 
 ROUTED_SCHEMA = T.StructType([
@@ -294,6 +293,17 @@ def ingest_archives_job(spark: SparkSession, tables_dir: str, run_time=None) ->
                            run_time=run_time)
 
 
+def build_warehouse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the archives, refresh the agency directory, publish the views over the stored tables; every object's size."""
+    inputs = Inputs(spark, tables_dir)
+    warehouse = _fresh_warehouse(spark, inputs, "warehouse")
+    ingest_archives(spark, warehouse, inputs.table("archive_listing"), inputs.table("archive_lines"))
+    refresh_agencies(spark, inputs.responses, warehouse.directory, force=False)
+    for view in ALL_VIEWS:
+        stored_view(spark, warehouse, view).createOrReplaceTempView(view)
+    return object_sizes(spark, warehouse)
+
+
 def stored_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows stored per raw table and year after a load, counted in one job over all tables."""
     inputs = Inputs(spark, tables_dir)
@@ -644,8 +654,3 @@ def archive_revision_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def agency_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agency_reports.agency_history(agency_flatten(non_territory(Inputs(spark, tables_dir).responses)))
-
-
-def default_run_time() -> dt.datetime:
-    """The current UTC time floored to the second."""
-    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)

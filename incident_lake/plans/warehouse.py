@@ -20,6 +20,7 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,10 @@ from pyspark.sql import types as T
 
 from ..functions.clean import load_timestamp
 from ..operators import audit
-from ..operators.decode import REJECT_UNKNOWN_SEGMENT, decode_segment, is_known_segment, segment_code
-from ..operators.layouts import SEGMENTS
+from ..operators.decode import REJECT_UNKNOWN_SEGMENT, decode_segment, is_known_segment, raw_to_line, segment_code
+from ..operators.headers import std_batch_header
+from ..operators.layouts import BY_CODE, SEGMENTS
+from ..operators.standard import STANDARD_VIEWS, standardize_raw
 from ..operators.tables import read_table, remove_folder, write_table, write_year_partitions
 from ..sources.archives import archive_manifest, data_member_keys, file_fingerprint, read_archive_lines
 
@@ -90,6 +93,27 @@ class Warehouse:
                 .select("nibrs_year", *seg.field_names))
 
 
+def stored_view(spark: SparkSession, warehouse: Warehouse, view: str) -> DataFrame:
+    """A standard view over the stored raw tables; it reads only the tables of its own record types."""
+    if view != "std_batch_header":
+        return standardize_raw(warehouse.raw_table(spark, BY_CODE[STANDARD_VIEWS[view]["code"]].table), view)
+    headers = [warehouse.raw_table(spark, BY_CODE[code].table).select("nibrs_year", raw_to_line(BY_CODE[code]).alias("line"))
+               for code in ("BH", "B1", "B2", "B3")]
+    return std_batch_header(reduce(DataFrame.unionByName, headers))
+
+
+def object_sizes(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """``(object_name, row_count)`` of every stored table and standard view, empty ones included."""
+    by_year = spark.read.schema("nibrs_year int")
+    objects = {seg.table: by_year.parquet(warehouse.raw_path(seg.table)) for seg in SEGMENTS}
+    objects |= {"rejected_lines": by_year.parquet(warehouse.rejected_lines),
+                "load_ledger": spark.read.parquet(warehouse.ledger), "ori": spark.read.parquet(warehouse.directory)}
+    objects |= {view: stored_view(spark, warehouse, view) for view in (*STANDARD_VIEWS, "std_batch_header")}
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("object_name"), "row_count")
+        for name, df in objects.items()])
+
+
 def ledger_schema() -> T.StructType:
     return T.StructType([T.StructField("id", T.LongType()), T.StructField("year", T.IntegerType())]
                         + [T.StructField(c, T.IntegerType()) for c in audit.LEDGER_COUNT_COLUMNS]
