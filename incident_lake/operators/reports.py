@@ -222,34 +222,27 @@ def orphan_children(keyed: DataFrame, child_codes: list[str]) -> DataFrame:
             .agg(F.sum("_rows").cast("bigint").alias("orphans"), F.count(F.lit(1)).alias("incidents")))
 
 
-def incident_completeness(std_administrative: DataFrame, std_offense: DataFrame, std_victim: DataFrame,
-                          std_offender: DataFrame) -> DataFrame:
+def incident_completeness(rows: DataFrame) -> DataFrame:
     """Per file year: incidents whose declared offense, victim or offender totals differ from the rows present.
 
-    Children count as distinct whole rows per incident key; offenders only with a
-    sequence number above 0.  A NULL declared total is a mismatch.  Rows are told apart
-    by a digest, so whole rows are not shuffled.
+    ``rows`` holds ``(segment, nibrs_year, ori, incident_no, digest, declared)``: child rows with a digest of their
+    content, administrative rows with the declared totals.  Repeats collapse first; an incident with several
+    different declarations counts once for each.  A NULL declared total is a mismatch.
     """
-    declared = std_administrative.select(*INCIDENT_KEY, "total_offenses", "total_victims",
-                                         "total_offenders").distinct()
-
-    def child_counts(view: DataFrame, name: str) -> DataFrame:
-        return view.select(*INCIDENT_KEY, row_digest(view)).distinct().groupBy(*INCIDENT_KEY).agg(F.count(F.lit(1)).alias(name))
-
-    joined = (declared
-              .join(child_counts(std_offense, "_offenses"), INCIDENT_KEY, "left")
-              .join(child_counts(std_victim, "_victims"), INCIDENT_KEY, "left")
-              .join(child_counts(std_offender.where(F.col("offender_seq_no") > 0), "_offenders"), INCIDENT_KEY,
-                    "left"))
-
-    def mismatch(total: str, present: str) -> Column:
-        return F.col(total).isNull() | (F.col(total) != F.coalesce(F.col(present), F.lit(0)))
-
-    return (joined.groupBy("nibrs_year")
-            .agg(F.count(F.lit(1)).alias("incidents"),
-                 F.count_if(mismatch("total_offenses", "_offenses")).alias("offense_mismatch"),
-                 F.count_if(mismatch("total_victims", "_victims")).alias("victim_mismatch"),
-                 F.count_if(mismatch("total_offenders", "_offenders")).alias("offender_mismatch")))
+    seg = F.col("segment")
+    present = {"offenses": "02", "victims": "04", "offenders": "05"}
+    per_incident = rows.distinct().groupBy(*INCIDENT_KEY).agg(
+        F.collect_list("declared").alias("declarations"),
+        *[F.count_if(seg == code).alias(name) for name, code in present.items()])
+    declared = per_incident.withColumn("declared", F.explode("declarations"))
+
+    def mismatch(name: str) -> Column:
+        total = F.col(f"declared.total_{name}")
+        return F.count_if(total.isNull() | (total != F.col(name)))
+
+    return declared.groupBy("nibrs_year").agg(
+        F.count(F.lit(1)).alias("incidents"), mismatch("offenses").alias("offense_mismatch"),
+        mismatch("victims").alias("victim_mismatch"), mismatch("offenders").alias("offender_mismatch"))
 
 
 def agency_reporting_coverage(std_batch_header: DataFrame) -> DataFrame:

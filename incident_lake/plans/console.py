@@ -7,6 +7,7 @@ a separate aggregate over the same plan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +35,13 @@ def register_views(spark: SparkSession, views: dict[str, DataFrame]) -> None:
 
 
 def result_count(df: DataFrame) -> int:
-    """Row count of an arbitrary query result."""
-    return int(df.agg(F.count(F.lit(1)).alias("n")).first()["n"])
+    """Row count of an arbitrary query result.
+
+    Every value is computed for it: a count alone would leave the columns out, and with them their errors.
+    """
+    values = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+    digest = F.max(F.hash(*[F.col(c).cast("string") for c in values.columns]))
+    return int(values.agg(F.count(F.lit(1)).alias("n"), digest.alias("digest")).first()["n"])
 
 
 def capped_result(df: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
@@ -61,5 +67,20 @@ def run_query(spark: SparkSession, sql: str, max_rows: int = MAX_ROWS, csv_path:
         if csv_path is not None:
             export_csv(rows, csv_path)
     except Exception as exc:
-        raise QueryError(str(exc)) from exc
+        raise QueryError(f"{exc}\nStatement: {sql}") from exc
     return ConsoleResult(rows=rows, total_rows=total, capped=total > max_rows, csv_path=csv_path)
+
+
+def run_statements(spark: SparkSession, statements: Sequence[str], folder: str,
+                   max_rows: int = MAX_ROWS) -> list[ConsoleResult | QueryError]:
+    """Run statements in order; one that fails yields its error and does not stop the others.
+
+    The returned rows of statement ``n`` are exported as CSV to ``<folder>/statement-<n>``.
+    """
+    outcomes: list[ConsoleResult | QueryError] = []
+    for n, sql in enumerate(statements, 1):
+        try:
+            outcomes.append(run_query(spark, sql, max_rows, f"{folder}/statement-{n}"))
+        except QueryError as error:
+            outcomes.append(error)
+    return outcomes

@@ -22,8 +22,8 @@ from ..operators.enrich import (ARRESTEE_LABEL_DOMAINS, OFFENSE_LABEL_DOMAINS, P
                                 label_codes, offense_enrich)
 from ..operators.headers import std_batch_header
 from ..operators.layouts import BY_TABLE, SEGMENT_CODES, SEGMENTS
-from ..operators.standard import (STANDARD_VIEWS, incident_keys, misaligned_split, standardize_lines,
-                                  view_columns)
+from ..operators.standard import (STANDARD_VIEWS, incident_keys, misaligned_split, standard_columns,
+                                  standardize_lines, view_columns)
 from ..operators.tables import TableExistsError, write_table, year_slice
 from ..session import load_table, new_run_dir
 from ..sources.agencies import DIRECTORY_COLUMNS, agency_flatten, non_territory
@@ -32,7 +32,8 @@ from ..sources.archives import (archive_manifest, archive_names, data_member_key
 from ..sources.dimensions import code_dimension, offense_dimension
 from . import console
 from .agencies import first_round_split, forced_directory, refresh_agencies
-from .warehouse import Warehouse, ingest_archives, object_sizes, seed_ledger, stored_view
+from .warehouse import (Warehouse, ingest_archives, object_sizes, reload_archives, seed_ledger, stored_objects,
+                        stored_view)
 
 
 ROUTED_SCHEMA = T.StructType([
@@ -304,6 +305,14 @@ def build_warehouse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return object_sizes(spark, warehouse)
 
 
+def reload_corrected_archives_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the archives, then take in those delivered later; what became of each of these."""
+    inputs = Inputs(spark, tables_dir)
+    warehouse = _fresh_warehouse(spark, inputs, "reload")
+    ingest_archives(spark, warehouse, inputs.table("archive_listing"), inputs.table("archive_lines"))
+    return reload_archives(spark, warehouse, inputs.table("archive_updates"))
+
+
 def stored_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows stored per raw table and year after a load, counted in one job over all tables."""
     inputs = Inputs(spark, tables_dir)
@@ -420,6 +429,33 @@ def query_console_job(spark: SparkSession, tables_dir: str, sql: str = CONSOLE_E
     return result.rows.withColumn("total_rows", F.lit(result.total_rows).cast("bigint"))
 
 
+#: Statements for a first look at a warehouse; the last two show how a wrong column and a failing cast are reported.
+WAREHOUSE_STATEMENTS = (
+    "SELECT * FROM victim",
+    "SELECT nibrs_year, count(*) AS offenses FROM std_offense GROUP BY nibrs_year",
+    "SELECT * FROM std_offender LIMIT 10",
+    "SELECT shoe_size FROM offense",
+    "SELECT CAST(ucr_offense_code AS INT) AS code FROM std_offense",
+)
+
+
+def warehouse_console_job(spark: SparkSession, tables_dir: str,
+                          statements: tuple[str, ...] = WAREHOUSE_STATEMENTS) -> DataFrame:
+    """Load the archives, then run statements on the stored tables and their views; one row per statement.
+
+    ``total_rows`` counts the full result, ``returned_rows`` what the cap lets through; both are NULL for a
+    statement that failed.
+    """
+    inputs = Inputs(spark, tables_dir)
+    warehouse = _fresh_warehouse(spark, inputs, "warehouse-console")
+    ingest_archives(spark, warehouse, inputs.table("archive_listing"), inputs.table("archive_lines"))
+    console.register_views(spark, stored_objects(spark, warehouse))
+    outcomes = console.run_statements(spark, statements, new_run_dir(spark, "console"))
+    rows = [(n, "error", None, None) if isinstance(o, console.QueryError)
+            else (n, "ok", o.total_rows, min(o.total_rows, console.MAX_ROWS)) for n, o in enumerate(outcomes, 1)]
+    return spark.createDataFrame(rows, "statement int, status string, total_rows bigint, returned_rows bigint")
+
+
 # ---- reports -------------------------------------------------------------------------------
 
 def offense_counts_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -517,10 +553,30 @@ def orphan_children_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.orphan_children(keyed, children)
 
 
+#: Child record types whose number an incident declares, with their views.
+COUNTED_CHILDREN = {"02": "std_offense", "04": "std_victim", "05": "std_offender"}
+
+
 def incident_completeness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inputs = Inputs(spark, tables_dir)
-    return reports.incident_completeness(inputs.std("std_administrative"), inputs.std("std_offense"),
-                                         inputs.std("std_victim"), inputs.std("std_offender"))
+    """Incidents whose declared child totals differ from the rows present, from one pass over four record types.
+
+    Each child line is told apart by a digest of its cleaned row, computed as its own view cleans it.
+    """
+    lines = Inputs(spark, tables_dir).lines_of("01", *COUNTED_CHILDREN)
+    seg = segment_code(F.col("line"))
+    totals = ["total_offenses", "total_victims", "total_offenders"]
+    digest = F.when(seg == "01", F.lit(None).cast("string"))
+    for code, view in COUNTED_CHILDREN.items():
+        names = standard_columns(view)[1:]
+        row = F.struct(*[c.alias(n) for n, c in zip(names, view_columns(view, names))])
+        digest = digest.when(seg == code, F.sha2(F.to_json(row), 256))
+    (offender,) = view_columns("std_offender", ["offender_seq_no"])
+    ori, incident_no, *declared = view_columns("std_administrative", ["ori", "incident_no", *totals])
+    rows = lines.where((seg != "05") | (offender > 0)).select(
+        seg.alias("segment"), F.col("nibrs_year").cast("smallint").alias("nibrs_year"), ori.alias("ori"),
+        incident_no.alias("incident_no"), digest.alias("digest"),
+        F.when(seg == "01", F.struct(*[c.alias(n) for n, c in zip(totals, declared)])).alias("declared"))
+    return reports.incident_completeness(rows)
 
 
 def agency_reporting_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:

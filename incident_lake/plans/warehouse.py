@@ -33,7 +33,7 @@ from ..operators.headers import std_batch_header
 from ..operators.layouts import BY_CODE, SEGMENTS
 from ..operators.standard import STANDARD_VIEWS, standardize_raw
 from ..operators.tables import read_table, remove_folder, write_table, write_year_partitions
-from ..sources.archives import archive_manifest, data_member_keys, file_fingerprint, read_archive_lines
+from ..sources.archives import archive_manifest, archive_names, data_member_keys, file_fingerprint, read_archive_lines
 
 REJECTED_PARTITION = "rejected"
 
@@ -49,6 +49,9 @@ STAGED_SCHEMA = T.StructType([
 ])
 
 
+REJECTS = "source_file string, line_no bigint, line string, reason string, nibrs_year int"
+
+
 class LoadRefusedError(RuntimeError):
     """An archive year changed at the source or is stored with wrong counts; nothing was written."""
 
@@ -102,6 +105,14 @@ def stored_view(spark: SparkSession, warehouse: Warehouse, view: str) -> DataFra
     return std_batch_header(reduce(DataFrame.unionByName, headers))
 
 
+def stored_objects(spark: SparkSession, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """What users query: the raw tables, the standard views over them, the rejects and the ledger, by name."""
+    return ({seg.table: warehouse.raw_table(spark, seg.table) for seg in SEGMENTS}
+            | {view: stored_view(spark, warehouse, view) for view in (*STANDARD_VIEWS, "std_batch_header")}
+            | {"rejected_lines": spark.read.schema(REJECTS).parquet(warehouse.rejected_lines),
+               "load_ledger": spark.read.parquet(warehouse.ledger)})
+
+
 def object_sizes(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """``(object_name, row_count)`` of every stored table and standard view, empty ones included."""
     by_year = spark.read.schema("nibrs_year int")
@@ -185,10 +196,47 @@ def ingest_archives(spark: SparkSession, warehouse: Warehouse, listing: DataFram
     if refused:
         raise LoadRefusedError(f"refusing to load; years with a changed source or wrong counts: {refused}")
     to_load = sorted(y for y, s in by_status.items() if s in (audit.STATUS_NEW, audit.STATUS_EMPTY))
+    return _load_years(spark, warehouse, archive_lines, members[1], prints, to_load, run_time, record_ledger)
+
+
+def reload_archives(spark: SparkSession, warehouse: Warehouse, archive_lines: DataFrame, run_time=None) -> DataFrame:
+    """Take in new and corrected archives, which ``ingest_archives`` refuses; one row per archive.
+
+    A year is ``new`` without a ledger row, ``source_changed`` if its newest ledger row has another hash, else
+    ``loaded``.  New and changed years then hold exactly the rows and rejects of the given archive; all other
+    years stay untouched.  The row counts are sums over the 14 raw tables before and after.  A run that stops
+    before its ledger rows leaves the years as they were judged, so the next run replaces them again.
+    """
+    listing = spark.createDataFrame([(name,) for name in archive_names(archive_lines)], "path string")
+    members = listed_members(listing, archive_lines)
+    _, prints, statuses = audit_years(spark, warehouse, listing, archive_lines, members=members)
+    to_take = (audit.STATUS_NEW, audit.STATUS_SOURCE_CHANGED)
+    status = {r.year: r.status if r.status in to_take else audit.STATUS_LOADED for r in statuses.collect()}
+    before = stored_rows_by_year(spark, warehouse)
+    to_load = sorted(y for y, s in status.items() if s in to_take)
+    _load_years(spark, warehouse, archive_lines, members[1], prints, to_load, run_time)
+    after = stored_rows_by_year(spark, warehouse)
+    rejects = spark.read.schema("nibrs_year int").parquet(warehouse.rejected_lines).groupBy("nibrs_year").count()
+    rejected = {r.nibrs_year: r["count"] for r in rejects.collect()}
+    return spark.createDataFrame(
+        [(y, s, before.get(y, 0), after.get(y, 0), rejected.get(y, 0)) for y, s in sorted(status.items())],
+        "nibrs_year int, status string, rows_before bigint, rows_after bigint, rejects_after bigint")
+
+
+def stored_rows_by_year(spark: SparkSession, warehouse: Warehouse) -> dict[int, int]:
+    """Rows per file year over all raw tables; at most 50 years."""
+    counts = stored_counts_of(spark, warehouse)
+    if counts is None:
+        return {}
+    return {r.nibrs_year: r.n for r in counts.groupBy("nibrs_year").agg(F.sum("row_count").alias("n")).collect()}
+
+
+def _load_years(spark: SparkSession, warehouse: Warehouse, archive_lines: DataFrame, keys: list[tuple[str, str]],
+                prints: DataFrame, to_load: list[int], run_time=None, record_ledger: bool = True) -> DataFrame:
+    """Replace the years ``to_load`` by the data members ``keys``; return the ledger rows appended."""
     if not to_load:
         return spark.createDataFrame([], ledger_schema())
-
-    load_keys = [k for k in members[1] if member_year(k) in to_load]
+    load_keys = [k for k in keys if member_year(k) in to_load]
     if record_ledger:
         hashed = {r.nibrs_year for r in prints.collect()}
         prints = prints.unionByName(

@@ -145,6 +145,10 @@ def read_archive_lines(archive_lines: DataFrame, keys: list[tuple[str, str]] | N
     return rows.select("nibrs_year", "source_file", "line_no", decode_line(F.col("line")).alias("line"))
 
 
+#: The fingerprint's lines are sorted in stretches of so many line numbers and hashed in blocks of about so many bytes.
+STRETCH, BLOCK_BYTES = 10_000, 1 << 14
+
+
 def _binary_bytes(values: pa.Array) -> memoryview:
     """The concatenated bytes of a binary Arrow array, without copying row by row."""
     import numpy as np
@@ -157,6 +161,28 @@ def _binary_bytes(values: pa.Array) -> memoryview:
     return memoryview(data_buf)[int(offsets[0]): int(offsets[-1])]
 
 
+def _joined_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines that arrive in order, joined into blocks of about ``BLOCK_BYTES`` with their first line number.
+
+    A block never spans two stretches of ``STRETCH`` line numbers, as the next stretch may lie in another task.
+    """
+    import numpy as np
+    import pyarrow.compute as pc
+
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        names = np.asarray(batch.column("source_file").to_numpy(zero_copy_only=False), dtype=object)
+        numbers, values = batch.column("line_no").to_numpy(), batch.column("line")
+        filled = np.cumsum(pc.binary_length(values).to_numpy(zero_copy_only=False), dtype=np.int64) // BLOCK_BYTES
+        cut = (names[1:] != names[:-1]) | (np.diff(numbers // STRETCH) != 0) | (np.diff(filled) != 0)
+        starts = np.concatenate(([0], np.flatnonzero(cut) + 1))
+        blocks = [bytes(_binary_bytes(values.slice(a, b - a))) for a, b in zip(starts, [*starts[1:], len(names)])]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(names[starts], pa.string()), pa.array(numbers[starts], pa.int64()), pa.array(blocks, pa.binary())],
+            names=["source_file", "line_no", "line"])
+
+
 def _sha256_stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Running SHA-256 per archive over line values that arrive in (source_file, line_no) order.
 
@@ -201,15 +227,18 @@ def file_fingerprint(archive_lines: DataFrame, keys: list[tuple[str, str]] | Non
     """SHA-256 of each archive's data member: ``(source_file, nibrs_year, byte_count, file_hash)``.
 
     The digest is of the line values exactly as stored (terminators and NULs included),
-    concatenated in ``line_no`` order.  SHA-256 is a sequential chain, so each archive is
-    streamed in order through one task: lines are hash-partitioned by archive, sorted
-    within the partition (external sort, spills as needed) and fed to the hash in Arrow
-    batches, so memory stays bounded whatever the archive size.  All archives hash in
+    concatenated in ``line_no`` order.  All tasks first sort lines, a stretch of line
+    numbers each, and join them into blocks.  SHA-256 is a sequential chain, so one task
+    per archive then puts the blocks in order and feeds them to the hash in Arrow
+    batches; memory stays bounded whatever the archive size.  All archives hash in
     parallel.
     """
     lines = data_member_lines(archive_lines, keys).select("source_file", "line_no", "line")
-    n_parts = lines.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    hashed = (lines.repartition(int(n_parts), "source_file")
+    n_parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = (lines.repartition(n_parts, "source_file", F.floor(F.col("line_no") / STRETCH))
+              .sortWithinPartitions("source_file", "line_no")
+              .mapInArrow(_joined_lines, "source_file string, line_no bigint, line binary"))
+    hashed = (blocks.repartition(n_parts, "source_file")
               .sortWithinPartitions("source_file", "line_no")
               .select("source_file", "line")
               .mapInArrow(_sha256_stream, "source_file string, file_hash string, byte_count bigint"))

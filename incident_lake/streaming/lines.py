@@ -9,6 +9,8 @@ failure replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +24,7 @@ from ..sources.agencies import DIRECTORY_COLUMNS, agency_flatten, non_territory
 from ..sources.archives import ARCHIVE_NAME, archive_year, decode_line
 
 REJECTED = "rejected"
+PARALLEL_WRITES = 4  # table writes of one batch that run at a time
 
 
 def stream_lines(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -48,12 +51,14 @@ def ingest_line_stream(lines: DataFrame, out_root: str, checkpoint: str, availab
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            for seg in SEGMENTS:
-                _write_batch(decode_segment(batch, seg), f"{out_root}/raw/{seg.table}", batch_id)
-            rejects = (batch.where(~is_known_segment(F.col("line")))
-                       .select("nibrs_year", "source_file", "line_no", "line",
-                               F.lit(REJECT_UNKNOWN_SEGMENT).alias("reason")))
-            _write_batch(rejects, f"{out_root}/rejected_lines", batch_id)
+            tables = {f"{out_root}/raw/{seg.table}": decode_segment(batch, seg) for seg in SEGMENTS}
+            tables[f"{out_root}/rejected_lines"] = (
+                batch.where(~is_known_segment(F.col("line")))
+                .select("nibrs_year", "source_file", "line_no", "line", F.lit(REJECT_UNKNOWN_SEGMENT).alias("reason")))
+            # Separate folders, so the writes run as concurrent jobs; any that fails makes the batch run again.
+            with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+                for done in [pool.submit(_write_batch, df, path, batch_id) for path, df in tables.items()]:
+                    done.result()
         finally:
             batch.unpersist()
 

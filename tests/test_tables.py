@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from incident_lake.operators.tables import TableExistsError, partition_years, write_table, write_year_partitions
+from incident_lake.operators.tables import TableExistsError, partition_years, superseded_rows, surviving_rows, write_table, write_year_partitions
 
 SCHEMA = "ori string, agency_name string, n int"
 
@@ -58,3 +58,10 @@ def test_year_partitions_replace_only_loaded_years(spark, scratch):
     got = sorted((r.nibrs_year, r.v) for r in spark.read.parquet(path).collect())
     assert got == [(2019, "a"), (2020, "B")]
     assert partition_years(spark, path) >= {2019, 2020}
+
+
+def test_an_upsert_splits_the_target_into_superseded_and_surviving_rows(spark):
+    target = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "k string, v int")
+    batch = spark.createDataFrame([("a", 9), ("c", 9), (None, 9)], "k string, v int")
+    assert sorted(r.v for r in superseded_rows(target, batch, ["k"]).collect()) == [1, 2]
+    assert sorted(r.v for r in surviving_rows(target, batch, ["k"]).collect()) == [3, 4]

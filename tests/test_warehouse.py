@@ -5,12 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from incident_lake.operators import audit
-from incident_lake.plans.warehouse import LoadRefusedError, Warehouse, audit_years, ingest_archives, ledger_schema
+from incident_lake.operators.layouts import BY_CODE
+from incident_lake.plans.warehouse import (LoadRefusedError, Warehouse, audit_years, ingest_archives, ledger_schema,
+                                           reload_archives)
 from incident_lake.session import new_run_dir
+from incident_lake.sources.archives import file_fingerprint
 from lines import line_store, render, stored_rows
 
 RUN = dt.datetime(2024, 7, 1, 8, 0, 0, tzinfo=dt.timezone.utc)
@@ -127,3 +131,48 @@ def test_all_tables_exist_and_years_without_lines_are_recorded(spark):
     loaded = ingest_archives(spark, wh, listing, lines.where("source_file = 'nibrs-2019.zip'"), run_time=RUN)
     assert [(r.year, r.segment_01_count) for r in loaded.orderBy("year").collect()] == [(2019, 2), (2020, 0)]
     assert wh.raw_table(spark, "window_arrestee").collect() == []
+
+
+def test_a_reload_replaces_changed_years_whole_and_leaves_the_others(spark):
+    listing, lines, rows = inputs(spark)
+    wh = Warehouse(new_run_dir(spark, "reload"))
+    ingest_archives(spark, wh, listing, lines, run_time=RUN)
+    # 2019 comes again as it was, 2020 without offenses and rejects, and 2021 for the first time.
+    fewer = [r for r in rows if r[0] == "nibrs-2020.zip" and r[3][:2] not in (b"02", b"ZZ", b"\n")]
+    updates = line_store(spark, [*(r for r in rows if r[0] == "nibrs-2019.zip"), *fewer, *archive(2021)])
+    with pytest.raises(LoadRefusedError):
+        ingest_archives(spark, wh, spark.createDataFrame([("nibrs-2020.zip",)], "path string"), updates)
+    assert [tuple(r) for r in reload_archives(spark, wh, updates, run_time=RUN).collect()] == [
+        (2019, "loaded", 6, 6, 2), (2020, "source_changed", 6, 3, 0), (2021, "new", 0, 6, 2)]
+    assert {r.nibrs_year for r in wh.raw_table(spark, "offense").collect()} == {2019, 2021}
+    ledger = sorted((r.id, r.year, r.segment_02_count) for r in spark.read.parquet(wh.ledger).collect())
+    assert ledger == [(1, 2019, 3), (2, 2020, 3), (3, 2020, 0), (4, 2021, 3)]
+    again = reload_archives(spark, wh, updates, run_time=RUN).collect()
+    assert [(r.status, r.rows_before == r.rows_after) for r in again] == [("loaded", True)] * 3
+    assert spark.read.parquet(wh.ledger).count() == 4
+
+
+def test_reload_of_the_given_archives_counts_their_lines(spark, small_tables):
+    from incident_lake.plans.jobs import reload_corrected_archives_job
+
+    def members(name):
+        """The known and rejected lines of each archive's largest member."""
+        found = {}
+        for row in pq.read_table(f"{small_tables}/{name}.parquet").to_pylist():
+            found.setdefault(int(row["source_file"][6:10]), {}).setdefault(row["member"], []).append(row["line"])
+        largest = {y: max(m.values(), key=lambda lines: sum(map(len, lines))) for y, m in found.items()}
+        known = {y: sum(line[:2].decode("latin-1") in BY_CODE for line in lines) for y, lines in largest.items()}
+        return known, {y: len(lines) - known[y] for y, lines in largest.items()}
+
+    (old, _), (new, rejected) = members("archive_lines"), members("archive_updates")
+    got = {r.nibrs_year: tuple(r)[1:] for r in reload_corrected_archives_job(spark, small_tables).collect()}
+    status = {2013: "loaded", 2014: "source_changed", 2023: "new"}
+    assert got == {y: (status[y], old.get(y, 0), new[y], rejected[y]) for y in new}
+
+
+def test_fingerprint_is_the_hash_of_the_bytes_in_line_order(spark):
+    """Line numbers with gaps, over several stretches, stored out of order; one line is longer than a block."""
+    rows = [("nibrs-2020.zip", "NIBRS2020.txt", 3_000 * i, b"%d\n" % i * (9_000 if i == 7 else 1)) for i in range(40)]
+    (found,) = file_fingerprint(line_store(spark, rows[::-1]).repartition(5)).collect()
+    data = b"".join(r[3] for r in rows)
+    assert (found.byte_count, found.file_hash) == (len(data), hashlib.sha256(data).hexdigest())
