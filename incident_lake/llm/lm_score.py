@@ -1,11 +1,15 @@
 """Language-model scores: how well a small network predicts each word from the words on both sides.
 
-The network sees two words before and two after a masked word and predicts its class: one of the
-``CLASSES`` most frequent words, or any other word, whose share within that class comes from the corpus'
-counts.  A document's score is the mean log-probability of its words (a pseudo-likelihood).
-
-The vocabulary counts all words of all documents.  Every document trains: each task runs through its own
-share from the same start, and the tasks' weights are averaged by the number of words they learnt from.
+The network sees two words before and two after a masked word.  Words are numbered by falling frequency.
+The network first predicts a word's class, the length of its number in binary, and then the number's other
+digits one by one, each from the same context.  So every word of the vocabulary has a probability of its own
+that depends on its neighbours, at a cost that grows with the logarithm of the vocabulary.  A document's
+score is the mean log-probability of its words (a pseudo-likelihood).
+
+The vocabulary grows with the corpus: it holds every word that occurs ``min_count`` times.  Rarer words are
+predicted as one class, whose probability they share evenly.  Every document trains: each task runs through
+its own share from the same start, and the tasks' weights are averaged by the number of words they learnt
+from, over the tasks that met them.
 """
 
 from __future__ import annotations
@@ -21,113 +25,176 @@ from ..session import checkpointed
 from .columns import words
 
 WINDOW = 2
-CLASSES = 63
 EMBED, HIDDEN = 12, 32
 EVERY = 6  # one word in so many is masked in training
 _BATCH, _SCORE_BATCH, _RATE = 512, 8192, 0.05
+_AROUND = np.array([i for i in range(-WINDOW, WINDOW + 1) if i])
+_ROWS = 1 << 14  # rows of a weight table that travel together
+
+
+def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, and the sum of the values of each."""
+    order = np.argsort(rows)
+    ordered = rows[order]
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    return ordered[starts], np.add.reduceat(values.take(order, 0), starts, axis=0) if len(rows) else values
 
 
 class Network:
-    """Weights in one vector: embeddings of the context words, a hidden layer and class scores."""
+    """Weight tables: embeddings of the context words, a hidden layer, class scores and one row per digit to choose."""
 
     def __init__(self, vocabulary: int):
-        side = 2 * WINDOW * EMBED
-        self.shapes = [(vocabulary + 2, EMBED), (side, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES + 1), (CLASSES + 1,)]
+        self.size = vocabulary
+        classes, side = vocabulary.bit_length() + 1, 2 * WINDOW * EMBED
         rng = np.random.default_rng(0)
-        self.weights = np.concatenate([(rng.standard_normal(s) * (0.1 if len(s) > 1 else 0)).ravel() for s in self.shapes])
-        self.weights = self.weights.astype(np.float32)
-
-    def parts(self) -> list[np.ndarray]:
-        """Views of the weights by layer."""
-        ends = np.cumsum([int(np.prod(s)) for s in self.shapes])
-        return [part.reshape(s) for part, s in zip(np.split(self.weights, ends[:-1]), self.shapes)]
+        drawn = [rng.standard_normal(s, np.float32) * np.float32(0.1) for s in ((vocabulary + 2, EMBED), (side, HIDDEN), (HIDDEN, classes))]
+        digits = (1 << max(classes - 2, 0)) + vocabulary // 2 + 1
+        flat = [np.zeros(s, np.float32) for s in ((1, HIDDEN), (1, classes), (digits, HIDDEN + 1))]
+        self.tables = [drawn[0], drawn[1], flat[0], drawn[2], flat[1], flat[2]]
 
     def forward(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        embed, w1, b1, w2, b2 = self.parts()
-        seen = embed[context].reshape(len(context), -1)
+        """The context's embeddings, the hidden layer and the log-probability of each class."""
+        embed, w1, b1, w2, b2, _ = self.tables
+        seen = embed.take(context, 0).reshape(len(context), -1)
         hidden = np.tanh(seen @ w1 + b1)
         logits = hidden @ w2 + b2
         logits -= logits.max(1, keepdims=True)
         return seen, hidden, logits - np.log(np.exp(logits).sum(1, keepdims=True))
 
-    def learn(self, context: np.ndarray, target: np.ndarray, squares: np.ndarray) -> None:
-        """One step of gradient descent, with step sizes by each weight's past gradients (``squares``)."""
-        _, w1, _, w2, _ = self.parts()
+    def digits(self, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each target's class; and for every digit after the first: its target's place, its table row, its value.
+
+        A digit that can only be 0, as no word has so high a number, is no choice and is left out.
+        """
+        kind = np.frexp(target.astype(np.float64))[1]
+        depth = np.maximum(kind - 1, 0)
+        owner = np.repeat(np.arange(len(target), dtype=np.int32), depth)
+        left = np.cumsum(depth, dtype=np.int32).take(owner) - np.arange(len(owner), dtype=np.int32)  # digits still to choose
+        number = target.take(owner)
+        before = number >> left
+        free = (2 * before + 1 << left - 1) <= self.size
+        rows = (1 << depth).take(owner) + before
+        return kind, owner[free], rows[free], (number >> left - 1 & 1)[free]
+
+    def log_prob(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Log-probability of each target word; rare words, number 0, have that of all rare words together."""
+        _, hidden, log_p = self.forward(context)
+        kind, owner, rows, digit = self.digits(target)
+        full = np.pad(hidden, ((0, 0), (0, 1)), constant_values=1)
+        logit = np.einsum("ij,ij->i", self.tables[5].take(rows, 0), full.take(owner, 0)) * (2 * digit - 1).astype(hidden.dtype)
+        chosen = np.minimum(logit, 0) - np.log1p(np.exp(-np.abs(logit)))
+        return log_p[np.arange(len(target)), kind] + np.bincount(owner, chosen, len(target))
+
+    def learn(self, context: np.ndarray, target: np.ndarray, squares: list[np.ndarray]) -> None:
+        """One step of gradient descent, with step sizes by each table row's past mean squared gradients (``squares``)."""
+        _, w1, _, w2, _, choice = self.tables
         seen, hidden, log_p = self.forward(context)
+        kind, owner, rows, digit = self.digits(target)
         error = np.exp(log_p)
-        error[np.arange(len(target)), target] -= 1
+        error[np.arange(len(target)), kind] -= 1
         error /= len(target)
-        back = (error @ w2.T) * (1 - hidden ** 2)
-        embed = np.zeros(self.shapes[0], np.float32)
-        np.add.at(embed, context.ravel(), (back @ w1.T).reshape(-1, EMBED))
-        step = np.concatenate([g.ravel() for g in (embed, seen.T @ back, back.sum(0), hidden.T @ error, error.sum(0))])
-        squares += step ** 2
-        self.weights -= _RATE * step / (np.sqrt(squares) + 1e-6)
+        back = error @ w2.T
+        full = np.pad(hidden, ((0, 0), (0, 1)), constant_values=1).take(owner, 0)
+        weights = choice.take(rows, 0)
+        logit = np.einsum("ij,ij->i", weights, full)
+        slope = (((1 + np.tanh(logit / 2)) / 2 - digit) / len(target)).astype(hidden.dtype)[:, None]
+        if len(owner):
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            back[owner[starts]] += np.add.reduceat(slope * weights, starts, axis=0)[:, :-1]
+        back *= 1 - hidden ** 2
+        every = slice(None)
+        steps = [_summed(context.ravel(), (back @ w1.T).reshape(-1, EMBED)), (every, seen.T @ back), (every, back.sum(0, keepdims=True)),
+                 (every, hidden.T @ error), (every, error.sum(0, keepdims=True)), _summed(rows, slope * full)]
+        for table, past, (at, step) in zip(self.tables, squares, steps):
+            past[at] += np.einsum("ij,ij->i", step, step) / step.shape[1]
+            table[at] -= step * (_RATE / (np.sqrt(past[at]) + 1e-6))[:, None]
 
 
 class Vocabulary:
-    """Word numbers by falling frequency from 1, 0 for all other words; and log-shares within the last class."""
+    """Word numbers by falling frequency from 1, 0 for all rarer words; and the log-share of each of those."""
 
-    def __init__(self, counts: list[tuple[str, int]], total: int, distinct: int):
-        self.number = {w: i for i, (w, _) in enumerate(counts, 1)}
-        rest = total - sum(n for _, n in counts[:CLASSES]) + 1
-        unknown = total - sum(n for _, n in counts) + 1
-        share = [unknown / rest / max(distinct - len(counts), 1)] + [1.0] * CLASSES + [n / rest for _, n in counts[CLASSES:]]
-        self.share = np.log(np.array(share[:len(counts) + 1] if len(counts) < CLASSES else share)).astype(np.float32)
+    def __init__(self, listed: list[str], distinct: int):
+        self.number = {w: i for i, w in enumerate(listed, 1)}
+        self.rare = -float(np.log(max(distinct - len(listed), 1)))
 
     def numbers(self, text: str | None) -> np.ndarray:
         found = (text or "").lower().split()
         return np.fromiter(map(self.number.get, found, [0] * len(found)), np.int32, len(found))
 
-
-def _masked(numbers: np.ndarray, size: int, every: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """Every so many-th word, with the words around it; ``size + 1`` stands beyond the text's ends."""
-    padded = np.pad(numbers, WINDOW, constant_values=size + 1)
-    at = np.arange(0, len(numbers), every)
-    around = [i for i in range(2 * WINDOW + 1) if i != WINDOW]
-    return padded[at[:, None] + around], numbers[at]
-
-
-def _classes(numbers: np.ndarray) -> np.ndarray:
-    return np.where(numbers > CLASSES, 0, numbers)
+    def joined(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All texts' numbers in one line, with a number of no word between them; where each text starts; its words."""
+        gap = np.full(WINDOW, len(self.number) + 1, np.int32)
+        parts, counts = [gap], []
+        for text in texts:
+            parts += [self.numbers(text.as_py()), gap]
+            counts.append(len(parts[-2]))
+        counts = np.array(counts, np.int64)
+        return np.concatenate(parts), np.cumsum(counts + WINDOW) - counts, counts
 
 
-def learn_vocabulary(docs: DataFrame, text: str = "text", size: int = 4096) -> Vocabulary:
-    """The ``size`` most frequent lower-case words of all documents; ties go by the word."""
+def learn_vocabulary(docs: DataFrame, text: str = "text", min_count: int = 5) -> Vocabulary:
+    """The lower-case words that occur at least ``min_count`` times in all documents; ties go by the word."""
     counts = checkpointed(docs.select(F.explode(words(F.lower(text))).alias("word")).groupBy("word").count())
-    total, distinct = counts.agg(F.sum("count"), F.count("word")).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(size).collect()
-    return Vocabulary([tuple(r) for r in top], total or 0, distinct)
+    listed = counts.where(F.col("count") >= min_count).orderBy(F.desc("count"), "word").select("word").toArrow()
+    return Vocabulary(listed.column(0).to_pylist(), counts.count())
+
+
+def _packed(network: Network, squares: list[np.ndarray], seen: int) -> Iterator[pa.RecordBatch]:
+    """The rows of each weight table that have learnt, in blocks of ``_ROWS``."""
+    for k, (table, past) in enumerate(zip(network.tables, squares)):
+        for at in range(0, len(table), _ROWS):
+            rows = np.flatnonzero(past[at:at + _ROWS]).astype(np.int32)
+            if len(rows):
+                yield pa.record_batch([pa.array([k], pa.int32()), pa.array([at], pa.int32()), pa.array([seen], pa.int64()),
+                                       pa.array([rows.tobytes()]), pa.array([table[at + rows].tobytes()])],
+                                      names=["part", "first", "seen", "rows", "weights"])
+
+
+def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks from ``_packed``, those of the same rows averaged by ``seen``."""
+    sums: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+    for batch in batches:
+        for part, first, seen, rows, weights in zip(*(c.to_pylist() for c in batch.columns)):
+            rows = np.frombuffer(rows, np.int32)
+            weights = np.frombuffer(weights, np.float32).reshape(len(rows), -1)
+            if (part, first) not in sums:
+                sums[part, first] = np.zeros((_ROWS, weights.shape[1])), np.zeros(_ROWS)
+            total, count = sums[part, first]
+            total[rows] += weights * np.float64(seen)
+            count[rows] += seen
+    for (part, first), (total, count) in sums.items():
+        rows = np.flatnonzero(count).astype(np.int32)
+        mean = (total[rows] / count[rows, None]).astype(np.float32)
+        yield pa.record_batch([pa.array([part], pa.int32()), pa.array([first], pa.int32()), pa.array([0], pa.int64()),
+                               pa.array([rows.tobytes()]), pa.array([mean.tobytes()])], names=batch.schema.names)
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> Network:
-    """The average of the networks that the tasks train, weighted by the words they masked."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    size = len(vocabulary.number)
+    """The average of the networks that the tasks train, one task per core, weighted by the words they masked."""
+    cluster = docs.sparkSession.sparkContext
+    shared = cluster.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, seen = Network(size), 0
-        squares = np.zeros_like(network.weights)
+        known = shared.value
+        network, seen = Network(len(known.number)), 0
+        squares = [np.zeros(len(t), np.float32) for t in network.tables]
         for batch in batches:
-            held = [_masked(shared.value.numbers(t.as_py()), size, EVERY) for t in batch.column(0)]
-            if not held:
-                continue
-            context, target = (np.concatenate(x) for x in zip(*held))
-            order = np.random.default_rng(len(target)).permutation(len(target))
+            line, starts, counts = known.joined(batch.column(0))
+            places = np.concatenate([np.arange(0)] + [np.arange(s, s + n, EVERY) for s, n in zip(starts, counts)])
+            order = np.random.default_rng(len(places)).permutation(places)
             for at in range(0, len(order), _BATCH):
-                rows = order[at:at + _BATCH]
-                network.learn(context[rows], _classes(target[rows]), squares)
+                now = order[at:at + _BATCH]
+                network.learn(line[now[:, None] + _AROUND], line[now], squares)
             seen += len(order)
-        if seen:
-            places = pa.array(np.arange(len(network.weights), dtype=np.int32))
-            yield pa.record_batch([places, pa.array(network.weights * np.float64(seen)), pa.array(np.full(len(places), seen))],
-                                  names=["place", "weight", "seen"])
-
-    parts = docs.select(text).mapInArrow(run, "place int, weight double, seen long")
-    mean = parts.groupBy("place").agg((F.sum("weight") / F.sum("seen")).alias("weight")).collect()
-    network = Network(size)
-    for place, weight in mean:
-        network.weights[place] = weight
+        yield from _packed(network, squares, seen)
+
+    kind = "part int, first int, seen long, rows binary, weights binary"
+    parts = docs.select(text).coalesce(cluster.defaultParallelism).mapInArrow(run, kind)
+    network = Network(len(vocabulary.number))
+    for part, first, _, rows, weights in parts.repartition("part", "first").mapInArrow(_averaged, kind).toLocalIterator():
+        rows = np.frombuffer(rows, np.int32)
+        network.tables[part][first + rows] = np.frombuffer(weights, np.float32).reshape(len(rows), -1)
+    shared.unpersist()
     return network
 
 
@@ -142,18 +209,16 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: Network, t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, net = shared.value
-        size = len(known.number)
         for batch in batches:
-            counts, sums = [], []
-            for value in batch.column(place):
-                numbers, total = known.numbers(value.as_py()), 0.0
-                context, target = _masked(numbers, size)
-                for at in range(0, len(target), _SCORE_BATCH):
-                    now = target[at:at + _SCORE_BATCH]
-                    log_p = net.forward(context[at:at + _SCORE_BATCH])[2]
-                    total += float(log_p[np.arange(len(now)), _classes(now)].sum() + np.where(_classes(now) > 0, 0, known.share[now]).sum())
-                counts.append(len(numbers))
-                sums.append(total)
+            line, starts, counts = known.joined(batch.column(place))
+            places = np.flatnonzero(line <= net.size)
+            owner = np.repeat(np.arange(len(counts)), counts)
+            sums = np.zeros(len(counts))
+            for at in range(0, len(places), _SCORE_BATCH):
+                now = places[at:at + _SCORE_BATCH]
+                target = line[now]
+                log_p = net.log_prob(line[now[:, None] + _AROUND], target) + np.where(target > 0, 0, known.rare)
+                np.add.at(sums, owner[at:at + _SCORE_BATCH], log_p)
             mean = [s / n if n else None for s, n in zip(sums, counts)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(counts, pa.int64()), pa.array(sums, pa.float64()),
                                               pa.array(mean, pa.float64())], names=[*batch.schema.names, n_words, log_prob, score])

@@ -40,19 +40,47 @@ def test_grades_of_odd_rows(spark):
 
 def test_gradient_matches_differences():
     rng = np.random.default_rng(1)
-    context, target = rng.integers(0, 12, (6, 4)), rng.integers(0, 9, 6)
-    loss = lambda net: -net.forward(context)[2][np.arange(6), target].mean()
+    context, target = rng.integers(0, 12, (6, 4)), np.array([0, 1, 5, 8, 9, 10])
+    loss = lambda net: -net.log_prob(context, target).mean()
     net = lm_score.Network(10)
-    net.weights = net.weights.astype(np.float64)
-    start, squares = net.weights.copy(), np.zeros(len(net.weights))
+    net.tables = [t + rng.standard_normal(t.shape) * 0.1 for t in net.tables]  # in double precision
+    start, squares = [t.copy() for t in net.tables], [np.zeros(len(t)) for t in net.tables]
     net.learn(context, target, squares)
-    moved = np.flatnonzero(squares > 1e-8)
-    for i in rng.choice(moved, 40):
-        net.weights = start.copy()
-        net.weights[i] += 1e-5
-        up = loss(net)
-        net.weights[i] -= 2e-5
-        assert np.isclose(((up - loss(net)) / 2e-5) ** 2, squares[i], rtol=1e-2, atol=1e-9)
+    moved = [(k, i) for k, past in enumerate(squares) for i in np.flatnonzero(past > 1e-8)]
+    assert {k for k, _ in moved} == set(range(6))
+    for k, i in moved:
+        slopes = []
+        for j in range(start[k].shape[1]):
+            net.tables = [t.copy() for t in start]
+            net.tables[k][i, j] += 1e-5
+            up = loss(net)
+            net.tables[k][i, j] -= 2e-5
+            slopes.append((up - loss(net)) / 2e-5)
+        assert np.isclose(np.square(slopes).mean(), squares[k][i], rtol=1e-2, atol=1e-9)
+
+
+def test_probabilities_of_all_words_sum_to_one():
+    for size in (0, 1, 2, 7, 8, 100):
+        net = lm_score.Network(size)
+        net.tables = [t + np.random.default_rng(k).standard_normal(t.shape) for k, t in enumerate(net.tables)]
+        every = np.arange(size + 1, dtype=np.int32)
+        assert np.isclose(np.exp(net.log_prob(np.zeros((size + 1, 4), np.int32), every)).sum(), 1)
+
+
+def test_infrequent_words_depend_on_their_neighbours(spark):
+    """Each of 300 made-up pairs of words always stands together; all are equally frequent."""
+    rng = random.Random(29)
+    pairs = [(f"l{i}", f"r{i}") for i in range(300)]
+    line = lambda chosen: " ".join(w for pair in chosen for w in pair)
+    docs = spark.createDataFrame([(i, line(rng.choices(pairs, k=100))) for i in range(3000)], "doc_id long, text string").coalesce(2)
+    vocabulary = lm_score.learn_vocabulary(docs)
+    assert len(vocabulary.number) == 600
+    network = lm_score.train(docs, vocabulary)
+    right = [rng.choices(pairs, k=100) for _ in range(20)]
+    wrong = [[(a, b) for (a, _), (_, b) in zip(chosen, chosen[1:] + chosen[:1])] for chosen in right]
+    rows = [(i, line(chosen)) for i, chosen in enumerate(right + wrong)]
+    got = {r.doc_id: r.lm_score for r in lm_score.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary, network).collect()}
+    assert all(got[i] > got[20 + i] + 1.5 for i in range(20))
 
 
 def test_scores_prefer_words_in_order(spark):
