@@ -7,7 +7,7 @@ that depends on its neighbours, at a cost that grows with the logarithm of the v
 score is the mean log-probability of its words (a pseudo-likelihood).
 
 The vocabulary grows with the corpus: it holds every word that occurs ``min_count`` times.  Rarer words are
-predicted as one class, whose probability they share evenly.  Every document trains: each task runs through
+predicted as one class, whose probability they share evenly.  Every word of every document trains: each task runs through
 its own share from the same start, and the tasks' weights are averaged by the number of words they learnt
 from, over the tasks that met them.
 """
@@ -26,7 +26,6 @@ from .columns import words
 
 WINDOW = 2
 EMBED, HIDDEN = 12, 32
-EVERY = 6  # one word in so many is masked in training
 _BATCH, _SCORE_BATCH, _RATE = 512, 8192, 0.05
 _AROUND = np.array([i for i in range(-WINDOW, WINDOW + 1) if i])
 _ROWS = 1 << 14  # rows of a weight table that travel together
@@ -121,15 +120,14 @@ class Vocabulary:
         found = (text or "").lower().split()
         return np.fromiter(map(self.number.get, found, [0] * len(found)), np.int32, len(found))
 
-    def joined(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All texts' numbers in one line, with a number of no word between them; where each text starts; its words."""
+    def joined(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' numbers in one line, with a number of no word between them; and each text's number of words."""
         gap = np.full(WINDOW, len(self.number) + 1, np.int32)
         parts, counts = [gap], []
         for text in texts:
             parts += [self.numbers(text.as_py()), gap]
             counts.append(len(parts[-2]))
-        counts = np.array(counts, np.int64)
-        return np.concatenate(parts), np.cumsum(counts + WINDOW) - counts, counts
+        return np.concatenate(parts), np.array(counts, np.int64)
 
 
 def learn_vocabulary(docs: DataFrame, text: str = "text", min_count: int = 5) -> Vocabulary:
@@ -179,8 +177,8 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> Networ
         network, seen = Network(len(known.number)), 0
         squares = [np.zeros(len(t), np.float32) for t in network.tables]
         for batch in batches:
-            line, starts, counts = known.joined(batch.column(0))
-            places = np.concatenate([np.arange(0)] + [np.arange(s, s + n, EVERY) for s, n in zip(starts, counts)])
+            line, _ = known.joined(batch.column(0))
+            places = np.flatnonzero(line <= network.size)
             order = np.random.default_rng(len(places)).permutation(places)
             for at in range(0, len(order), _BATCH):
                 now = order[at:at + _BATCH]
@@ -210,7 +208,7 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: Network, t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, net = shared.value
         for batch in batches:
-            line, starts, counts = known.joined(batch.column(place))
+            line, counts = known.joined(batch.column(place))
             places = np.flatnonzero(line <= net.size)
             owner = np.repeat(np.arange(len(counts)), counts)
             sums = np.zeros(len(counts))

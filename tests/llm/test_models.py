@@ -100,6 +100,13 @@ def test_scores_prefer_words_in_order(spark):
     assert got[84].lm_words == 3 and got[84].lm_score < 0
 
 
+def test_every_word_of_a_short_text_trains(spark):
+    docs = spark.range(0, 20000, 1, 2).selectExpr("id doc_id", "'ka to' text")
+    vocabulary = lm_score.learn_vocabulary(docs)
+    scored = lm_score.score_documents(docs.limit(1), vocabulary, lm_score.train(docs, vocabulary))
+    assert scored.first().lm_score > -0.3
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     vocabulary = lm_score.learn_vocabulary(docs)
