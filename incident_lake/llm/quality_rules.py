@@ -3,16 +3,15 @@
 A rule rejects a document when one of its measures (see ``RULES``) reaches a cutoff.  The cutoffs
 are chosen per stratum, a language by default, from documents labelled good or bad:
 
-1. For each rule, cutoffs are tried from the laxest to the strictest.  A cutoff is certified while
-   the exact binomial tail P(X <= rejected good | good, ``max_false_rejection``) stays within
-   ``error / number of (stratum, rule) pairs``.  The first failure ends the sequence.  So with
-   probability ``1 - error`` no certified cutoff anywhere rejects more than the allowed share of good
-   documents (fixed-sequence tests within a rule, Bonferroni's correction across rules and strata).
-2. Among the certified cutoffs the rule takes the one that best separates bad from good, the laxest
-   on a tie.  A rule without a useful certified cutoff rejects nothing in that stratum.
-
-Strata with fewer than ``min_good`` good labels share one pooled stratum, which also serves documents
-of strata never seen in the labels.
+1. The bad documents and a quarter of the good ones propose, for each rule, the cutoff that best separates
+   them, the laxest on a tie, among those that reject at most the rule's share of the allowed good ones.
+2. The other good documents certify the rules together.  Rules are added one by one, the most useful first,
+   while the exact binomial tail P(X <= good documents that any of them rejects | good,
+   ``max_false_rejection``) stays within ``error / number of strata``.  The first failure ends the sequence.
+
+So with probability ``1 - error`` there is no stratum in which the rules together reject more than the
+allowed share of good documents (fixed-sequence tests within a stratum, Bonferroni's correction across them).
+A stratum whose own labels prove nothing, or that has none, rejects nothing beyond the base checks.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
 from .columns import free_name, words
 
 #: Rule name: the counts whose ratio it limits.
@@ -32,7 +32,7 @@ RULES = {
     "repeated_lines": ("n_dup_lines", "n_lines"),
 }
 STEPS = 20  # cutoffs per rule: multiples of 1/20 up to 1
-POOLED = ""
+NO_STRATUM = ""  # documents without a language are a stratum of their own
 
 
 def measure(docs: DataFrame, name: str, text: str = "text") -> DataFrame:
@@ -100,39 +100,47 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
 
 
 def learn_cutoffs(measured: DataFrame, labels: DataFrame, counts: str, stratum: str = "lang", key: str = "doc_id",
-                  good: str = "quality", max_false_rejection: float = 0.03, error: float = 0.05,
-                  min_good: int = 300) -> DataFrame:
-    """One row per stratum with a cutoff level per rule (null: the rule rejects nothing there).
+                  good: str = "quality", max_false_rejection: float = 0.03, error: float = 0.05) -> DataFrame:
+    """One row per labelled stratum with a cutoff level per rule (null: the rule rejects nothing there).
 
     ``labels`` holds ``key`` and ``good`` (1 or 0; null labels are left out, and a key with both counts
     as bad).  Only documents that pass ``base_failed`` take part, as the rules decide on no others.
     """
     marks = labels.where(F.col(good).isNotNull()).groupBy(F.col(key).alias("k")).agg(F.min(good).alias("good"))
     held = (measured.where(~base_failed(F.col(counts)))
-            .select(F.col(key).alias("k"), F.coalesce(F.col(stratum), F.lit(POOLED)).alias("stratum"),
-                    F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), _level(F.col(counts), r).alias("level"))
-                                        for r in RULES])).alias("m"))
+            .select(F.col(key).alias("k"), F.coalesce(F.col(stratum), F.lit(NO_STRATUM)).alias("stratum"),
+                    F.array(*[_level(F.col(counts), r) for r in RULES]).alias("levels"))
             .join(marks, "k"))
-    levels = held.groupBy("stratum", "m.rule", "m.level").agg(
-        F.sum((F.col("good") > 0).cast("long")).alias("good"), F.sum((F.col("good") <= 0).cast("long")).alias("bad"))
-    # From here on there is one row per stratum, rule and level.
+    # From here on there is at most one row per stratum and combination of levels, in each of the two parts.
+    cells = checkpointed(held.groupBy("stratum", "levels", (F.xxhash64("k") % 4 == 0).alias("proposes")).agg(
+        F.sum((F.col("good") > 0).cast("long")).alias("good"), F.sum((F.col("good") <= 0).cast("long")).alias("bad")))
     own = Window.partitionBy("stratum", "rule")
-    levels = (levels.withColumn("stratum", F.when(F.sum("good").over(own) < min_good, POOLED).otherwise(F.col("stratum")))
-              .groupBy("stratum", "rule", "level").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")))
     from_lax = own.orderBy(F.desc("level"))
-    pairs = F.size(F.collect_set(F.struct("stratum", "rule")).over(Window.partitionBy(F.lit(0))))
-    tried = (levels.select("*", F.sum("good").over(own).alias("all_good"), F.sum("bad").over(own).alias("all_bad"),
-                           F.sum("good").over(from_lax).alias("cut_good"), F.sum("bad").over(from_lax).alias("cut_bad"),
-                           pairs.alias("pairs"))
-             .where("level > 0")
-             .withColumn("failed", (binomial_tail(F.col("cut_good"), F.col("all_good"), max_false_rejection)
-                                    > error / F.col("pairs")).cast("int"))
-             .withColumn("stopped", F.max("failed").over(from_lax))
+    seen = F.when(F.col("proposes"), F.col("good")).otherwise(0).alias("good")
+    tried = (cells.select("stratum", seen, "bad", F.posexplode("levels").alias("rule", "level"))
+             .groupBy("stratum", "rule", "level").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+             .select("*", F.sum("good").over(own).alias("all_good"), F.sum("bad").over(own).alias("all_bad"),
+                     F.sum("good").over(from_lax).alias("cut_good"), F.sum("bad").over(from_lax).alias("cut_bad"))
+             .where((F.col("level") > 0) & (F.col("cut_good") <= max_false_rejection / len(RULES) * F.col("all_good")))
              .withColumn("gain", F.col("cut_bad") / F.greatest("all_bad", F.lit(1))
-                         - F.col("cut_good") / F.greatest("all_good", F.lit(1))))
-    best = F.max(F.when((F.col("stopped") == 0) & (F.col("gain") > 0), F.struct("gain", "level")))
-    return (tried.groupBy("stratum", "rule").agg(best.level.alias("cutoff"))
-            .groupBy("stratum").agg(*[F.max(F.when(F.col("rule") == r, F.col("cutoff"))).alias(r) for r in RULES]))
+                         - F.col("cut_good") / F.greatest("all_good", F.lit(1))).where("gain > 0"))
+    best = tried.groupBy("stratum", "rule").agg(F.max(F.struct("gain", "level")).alias("best"))
+    proposed = best.groupBy("stratum").agg(F.sort_array(F.collect_list(F.struct("best.gain", "rule", "best.level")), False).alias("rules"))
+
+    # How many rules, in their order, it takes to reject a document; null if all of them keep it.
+    hits = F.filter(F.transform("rules", lambda r, i: F.when(F.get("levels", r.rule) >= r.level, i + 1)), lambda i: i.isNotNull())
+    tested = F.when(~F.col("proposes"), F.col("good")).otherwise(0)
+    sizes = range(1, len(RULES) + 1)
+    joint = (cells.join(proposed, "stratum", "left").withColumn("step", F.array_min(hits)).groupBy("stratum").agg(
+        F.first("rules").alias("rules"), F.sum(tested).alias("n"),
+        *[F.sum(F.when(F.col("step") <= i, tested).otherwise(0)).alias(f"cut_{i}") for i in sizes]))
+    strata = max(joint.count(), 1)
+    certified = F.lit(len(RULES))
+    for i in reversed(sizes):
+        certified = F.when(binomial_tail(F.col(f"cut_{i}"), F.col("n"), max_false_rejection) > error / strata, i - 1).otherwise(certified)
+    chosen = joint.select("stratum", F.slice("rules", F.lit(1), certified).alias("rules"))
+    by_rule = F.map_from_arrays("rules.rule", "rules.level")
+    return chosen.select("stratum", *[F.try_element_at(by_rule, F.lit(i)).alias(name) for i, name in enumerate(RULES)])
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame, counts: str, verdict: str, stratum: str = "lang") -> DataFrame:
@@ -144,8 +152,8 @@ def judge(measured: DataFrame, cutoffs: DataFrame, counts: str, verdict: str, st
     rejected = F.lit(False)
     for rule in RULES:
         own = {name: r[rule] for name, r in rows.items()}
-        cutoff = F.lit(own.get(POOLED))
-        for name in sorted(n for n in own if n != POOLED):
-            cutoff = F.when(F.col(stratum) == name, F.lit(own[name])).otherwise(cutoff)
+        cutoff = F.lit(None).cast("int")
+        for name in sorted(own):
+            cutoff = F.when(F.coalesce(F.col(stratum), F.lit(NO_STRATUM)) == name, F.lit(own[name])).otherwise(cutoff)
         rejected = rejected | F.coalesce(_level(F.col(counts), rule) >= cutoff, F.lit(False))
     return measured.withColumn(verdict, ~base_failed(F.col(counts)) & ~rejected)

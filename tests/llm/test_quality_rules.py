@@ -66,10 +66,36 @@ def test_too_few_labels_certify_nothing(spark):
     docs = corpus(spark, good=60)
     measured = rules.measure(docs.drop("quality"), "counts")
     cutoffs = rules.learn_cutoffs(measured, docs.select("doc_id", "quality"), "counts")
-    assert [tuple(r) for r in cutoffs.collect()] == [("", None, None, None, None)]
+    assert [tuple(r) for r in cutoffs.collect()] == [("xa", None, None, None, None)]
     assert rules.judge(measured, cutoffs, "counts", "kept").where("not kept").count() == 0
 
 
+def test_other_strata_prove_nothing(spark):
+    """Good text of a small language, and of one without labels, looks like bad text of a large one."""
+    docs = corpus(spark, good=1500, bad=300)
+    small = docs.where("quality = 0").limit(20).selectExpr("doc_id + 5000 doc_id", "text", "'yb' lang", "1 quality")
+    unseen = small.selectExpr("doc_id + 5000 doc_id", "text", "'zc' lang", "cast(null as int) quality")
+    docs = docs.union(small).union(unseen)
+    measured = rules.measure(docs.drop("quality"), "counts")
+    cutoffs = rules.learn_cutoffs(measured, docs.select("doc_id", "quality"), "counts")
+    judged = rules.judge(measured, cutoffs, "counts", "kept")
+    assert judged.where("lang <> 'xa' and not kept").count() == 0
+    assert judged.where("doc_id between 1500 and 1799 and kept").count() == 0
+
+
+def test_rules_together_stay_within_the_limit(spark):
+    """Each of two rules rejects 2% of the good documents, and different ones."""
+    rng = random.Random(31)
+    texts = lambda n, change: [change(sentence(rng, 60)) for _ in range(n)]
+    signs, shouts = lambda t: t.replace(" ", "### "), str.upper
+    rows = [(t, 1) for t in texts(3840, str) + texts(80, signs) + texts(80, shouts)] + [(t, 0) for t in texts(300, signs) + texts(300, shouts)]
+    docs = spark.createDataFrame([(i, t, "xa", q) for i, (t, q) in enumerate(rows)], "doc_id long, text string, lang string, quality int")
+    measured = rules.measure(docs.drop("quality"), "counts")
+    cutoffs = rules.learn_cutoffs(measured, docs.select("doc_id", "quality"), "counts")
+    lost = rules.judge(measured, cutoffs, "counts", "kept").where("not kept and doc_id < 4000").count()
+    assert lost <= 0.03 * 4000
+
+
 def test_empty_tables(spark):
     docs = corpus(spark).limit(0)
     measured = rules.measure(docs.drop("quality"), "counts")
