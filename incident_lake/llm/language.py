@@ -116,10 +116,11 @@ def learn_languages(docs: DataFrame, learn_from: Column, key: str = "doc_id", te
     """A model of every non-null ``lang`` among the rows where ``learn_from`` is true.
 
     It is fitted on a bounded sample: per language ``docs_per_language`` documents in an order given by the
-    hash of ``key``, of those with a letter and at most ``max_chars`` characters, and of their joined text
-    ``bytes_per_language`` bytes.
+    hash of ``key``, of those with a letter; of each the ``max_chars`` characters from its first letter on; and of
+    their joined text ``bytes_per_language`` bytes.
     """
-    fit = docs.where(learn_from & F.col(lang).isNotNull() & (F.length(text) <= max_chars) & F.col(text).rlike(r"\p{L}"))
+    excerpt = F.regexp_extract(text, rf"(?s)\p{{L}}.{{0,{max_chars - 1}}}", 0)
+    fit = docs.where(learn_from & F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).withColumn(text, excerpt)
     rank = F.row_number().over(Window.partitionBy(lang).orderBy(F.xxhash64(key), key))
     name = free_name(docs, "rank")
     rows = fit.select(lang, text, key).withColumn(name, rank).where(F.col(name) <= docs_per_language).collect()

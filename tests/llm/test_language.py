@@ -53,6 +53,15 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_languages_of_long_texts_only_are_learnt(spark):
+    rng = random.Random(9)
+    rows = [(i, "1. " * 2000 * (i % 4 == 1) + sentence(rng, 2000 if i % 2 else 30, lang), lang) for i, lang in enumerate(["xa", "yb"] * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn_languages(docs, F.lit(True))
+    assert model.languages == ["xa", "yb"]
+    assert language.identify(docs, model).where("lang_pred <> lang").count() == 0
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "ka to", None)], "doc_id long, text string, lang string")
     model = language.learn_languages(docs, F.lit(True))
