@@ -167,10 +167,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, key: s
 def keep_one(docs: DataFrame, shingle: int = 4, max_bits: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without near duplicates: of each group the document with the smallest key stays.
 
-    Rows that repeat a key count as one document.  Rows with a null key cannot be named and stay.
+    A key may stand for several texts: rows are told apart by key and text, and only rows of the same group
+    replace each other.  Rows with a null key cannot be named and stay.
     """
-    copies = near_duplicates(docs, shingle, max_bits, key, text).where(F.col(key) != F.col("component_id"))
-    left = docs.join(copies.select(key), key, "left_anti").select(*docs.columns)
-    nth = free_name(docs, "nth")
-    return (left.withColumn(nth, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-            .where((F.col(nth) == 1) | F.col(key).isNull()).drop(nth))
+    row, nth = free_name(docs, "row"), free_name(docs, "nth")
+    named = docs.withColumn(row, F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text"))))
+    copies = near_duplicates(named, shingle, max_bits, row, text).where(F.col(row) != F.col("component_id"))
+    left = named.join(copies.select(row), row, "left_anti")
+    return (left.withColumn(nth, F.row_number().over(Window.partitionBy(row).orderBy(row)))
+            .where((F.col(nth) == 1) | F.col(row).isNull()).select(*docs.columns))

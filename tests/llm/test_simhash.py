@@ -74,11 +74,11 @@ def test_one_document_of_each_group_stays(spark):
     rng = random.Random(4)
     long = sentence(rng, 400)
     rows = [(5, long, "x"), (3, long, "y"), (9, long.upper(), None), (7, sentence(rng, 50), ""), (7, "again", "z"),
-            (None, long, "n"), (1, None, None), (2, " ", None)]
+            (None, long, "n"), (1, None, None), (2, " ", None), (9, "other text", ""), (7, "again", "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, nth string")
     left = simhash.keep_one(docs)
     assert left.columns == docs.columns
-    assert sorted(r.doc_id for r in left.where("doc_id is not null").collect()) == [1, 3, 7]
+    assert sorted(r.doc_id for r in left.where("doc_id is not null").collect()) == [1, 3, 7, 7, 9]
     assert left.where("doc_id is null").count() == 1
 
 
