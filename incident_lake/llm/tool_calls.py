@@ -65,16 +65,18 @@ def format_tool_chats(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
              .agg(F.min(F.struct("turn", "place")).alias("call")))
     answered = (chats.where("role = 'tool' and tool_call_id is not null").groupBy("conv_id", F.col("tool_call_id").alias("id"))
                 .agg(F.count(F.lit(1)).alias("answers")))
-    open_turns = (first.join(answered.hint("shuffle_hash"), ["conv_id", "id"], "left").where("answers is null")
-                  .select("conv_id", F.col("call.turn").alias("turn")).distinct().withColumn("open", F.lit(True)))
+    # A call is answered if it is the first of its identifier and a result names it.
+    closed = (first.join(answered.hint("shuffle_hash"), ["conv_id", "id"]).groupBy("conv_id", F.col("call.turn").alias("turn"))
+              .agg(F.collect_set("id").alias("closed")))
 
-    others = chats.where("role is null or role <> 'tool'").join(open_turns, ["conv_id", "turn"], "left")
+    others = chats.where("role is null or role <> 'tool'").join(closed, ["conv_id", "turn"], "left")
     problems = F.flatten(F.transform(F.coalesce("tool_calls", F.array().cast(chats.schema["tool_calls"].dataType)),
                                      lambda c: argument_problems(c["name"], c.arguments, tools)))
     others = others.withColumn("problems", problems).withColumns({
         "after_turn": F.col("turn"), "after_call": F.lit(-1), "after_result": F.lit(None).cast("long"),
         "status": F.when(F.coalesce(F.size("tool_calls"), F.lit(0)) <= 0, "plain").when(F.size("problems") > 0, "invalid")
-        .when(F.col("open"), "unanswered").otherwise("linked")}).drop("open")
+        .when(F.size(F.array_intersect(F.col("tool_calls.id"), F.coalesce("closed", F.array().cast("array<string>"))))
+              < F.size("tool_calls"), "unanswered").otherwise("linked")}).drop("closed")
     results = (chats.where("role = 'tool'").withColumn("id", F.col("tool_call_id"))
                .join(first.hint("shuffle_hash"), ["conv_id", "id"], "left"))
     results = results.withColumns({

@@ -48,5 +48,15 @@ def test_arguments_are_checked(spark):
     assert (got[50].problems, got[51].status) == (["unknown tool"], "plain")
 
 
+def test_calls_that_no_result_can_name_are_unanswered(spark):
+    """Null identifiers, and identifiers that an earlier call or the same message already used."""
+    now = lambda id_: call(id_, "now", "{}")
+    rows = [(1, 0, "assistant", "", [now("a")], None), (1, 1, "tool", "12:00", None, "a"), (1, 2, "assistant", "", [now("a")], None),
+            (2, 0, "assistant", "", [now(None)], None), (3, 0, "assistant", "", [now("a"), now("a")], None), (3, 1, "tool", "12:00", None, "a"),
+            (4, 0, "assistant", "", [now("a"), now(None)], None), (4, 1, "tool", "12:00", None, "a")]
+    got = {(r.conv_id, r.turn): r.status for r in formatted(spark, rows) if r.turn != 1}
+    assert got == {(1, 0): "linked", (1, 2): "unanswered", (2, 0): "unanswered", (3, 0): "unanswered", (4, 0): "unanswered"}
+
+
 def test_no_messages(spark):
     assert formatted(spark, []) == []
