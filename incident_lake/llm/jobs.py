@@ -1,6 +1,7 @@
 """Corpus jobs over a folder of tables, one function per job: ``job(spark, tables_dir)``.
 
-``tables_dir`` holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as ``<name>.parquet``.
+``tables_dir`` holds ``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings`` and ``conversations`` as
+``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -9,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpointed, load_table, new_run_dir
-from . import decontaminate, language, lm_score, mixing, quality_grade, quality_rules, simhash, warc
+from . import decontaminate, language, lm_score, mixing, ngram_join, quality_grade, quality_rules, simhash, warc
+from .hard_negatives import hard_negatives, quantised, usable
+from .prefix_trie import prefix_trie
 from .url_filter import Rule, filter_urls
 
 #: Where the mix draws its tokens from: long documents twice as much as short ones, English before the rest.
@@ -108,3 +111,24 @@ def quality_grade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality_grade.learn_grades(docs, load_table(spark, tables_dir, "labels").select("doc_id", rating.alias("rating")))
     return quality_grade.grade_documents(docs, model).select(
         "doc_id", "expected_grade", "top_probability", (F.col("top_probability") >= 0.5).alias("kept"))
+
+
+def similar_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their four-word sequences."""
+    docs = load_table(spark, tables_dir, "documents")
+    return ngram_join.similar_documents(docs, n=4, percent=85).select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def hard_negatives_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector.  The labels of every seventh are moved on by one, as wrong labels would be."""
+    rows = load_table(spark, tables_dir, "embeddings").where(usable("embedding"))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = rows.select("vec_id", label.alias("label"), quantised("embedding").alias("vector"))
+    return hard_negatives(rows, F.col("vec_id") % 100 == 0, positives=5, negatives=10, least=30, most=90)
+
+
+def prefix_trie_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trie of all conversations, each begun with up to three turns of the first conversation of its block of twenty."""
+    conv = F.col("conv")
+    return prefix_trie(load_table(spark, tables_dir, "conversations"), source=conv - conv % 20,
+                       head=F.crc32(conv.cast("string").cast("binary")) % 4)
