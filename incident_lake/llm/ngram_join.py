@@ -11,11 +11,12 @@ are listed; the join narrows down which documents can link at all:
 - Each of ``ORDERS`` orders prefers another share.  Documents joined by shared prefix n-grams, directly or over
   others, form a class per order.  A link must lie within one class under every order, so the classes of
   different orders are intersected.
-- Classes are cut into blocks by set size.  Blocks of sizes that allow a link are compared, with exact counts.
+- Classes are cut into blocks of similar set sizes.  Blocks whose sizes allow a link are compared, with exact counts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -195,17 +196,19 @@ def _links(texts: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFram
     ``nodes`` holds ``node``, ``size``, ``copies`` and the classes.
     """
     classes = [f"class{o}" for o in range(ORDERS)]
-    by_size = Window.partitionBy(*classes).orderBy("size", "node")
-    placed = checkpointed(nodes.withColumn("block", F.floor((F.row_number().over(by_size) - 1) / BLOCK)))
+    # Sets of one band may link with those of the same and the next band, and few others.
+    banded = nodes.withColumn("band", F.floor(F.log(F.col("size").cast("double")) / math.log(100 / min(percent, 99))))
+    parts = banded.groupBy(*classes, "band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
+    placed = checkpointed(banded.join(parts, [*classes, "band"]).withColumn(
+        "block", F.struct("band", F.pmod(F.xxhash64("node"), "parts").alias("part"))).drop("band", "parts"))
     blocks = placed.groupBy(*classes, "block").agg(F.min("size").alias("least"), F.max("size").alias("most"),
                                                    F.count(F.lit(1)).alias("n"))
-    upper = blocks.select(*classes, F.col("block").alias("other"), F.col("least").alias("other_least"), F.col("n").alias("other_n"))
-    meeting = (blocks.join(upper, classes).where("block <= other and (block < other or n > 1)")
-               .where(F.col("other_least") * percent <= F.col("most") * 100)
+    upper = blocks.select(*classes, F.col("block").alias("other"), F.col("least").alias("other_least"), F.col("most").alias("other_most"))
+    sides = [F.struct(F.col(b).alias("block"), F.lit(i).alias("side")) for i, b in enumerate(("block", "other"))]
+    meeting = (blocks.join(upper, classes).where("block < other or (block = other and n > 1)")
+               .where((F.col("other_least") * percent <= F.col("most") * 100) & (F.col("least") * percent <= F.col("other_most") * 100))
                .select(*classes, F.xxhash64(*classes, "block", "other").alias("meeting"),
-                       F.explode(F.when(F.col("block") == F.col("other"), F.array(F.struct("block", F.lit(0).alias("side"))))
-                                 .otherwise(F.array(F.struct("block", F.lit(0).alias("side")),
-                                                    F.struct(F.col("other").alias("block"), F.lit(1).alias("side"))))).alias("b"))
+                       F.explode(F.when(F.col("block") == F.col("other"), F.array(sides[0])).otherwise(F.array(*sides))).alias("b"))
                .select(*classes, "meeting", "b.*"))
     rows = placed.join(meeting, [*classes, "block"]).select("meeting", "side", "node", "first", "copies")
 
@@ -247,8 +250,9 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, key: str =
     left, near = nodes, texts
     for order in range(ORDERS):
         found = checkpointed(left.join(_classes(near, left, n, percent, order), "node"))
-        alone = Window.partitionBy(*[f"class{o}" for o in range(order + 1)])
-        left = checkpointed(found.withColumn("together", F.count(F.lit(1)).over(alone)).where("together > 1").drop("together"))
+        classes = [f"class{o}" for o in range(order + 1)]
+        together = found.groupBy(*classes).count().where("count > 1").select(*classes)
+        left = checkpointed(found.join(together, classes))
         near = texts.join(left, _text_of(texts, left), "left_semi")
     links = checkpointed(_links(texts, left, n, percent))
     groups = components(links.select(F.col("node").alias("a"), F.col("other").alias("b"))).toDF("node", "root")
