@@ -18,6 +18,7 @@ years that the next run sees as new and rewrites whole.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -34,6 +35,7 @@ from ..operators.layouts import BY_CODE, SEGMENTS
 from ..operators.standard import STANDARD_VIEWS, standardize_raw
 from ..operators.tables import read_table, remove_folder, write_table, write_year_partitions
 from ..sources.archives import archive_manifest, archive_names, data_member_keys, file_fingerprint, read_archive_lines
+from ..sources.zips import archives_in, zip_fingerprints, zip_lines
 
 REJECTED_PARTITION = "rejected"
 
@@ -49,6 +51,9 @@ STAGED_SCHEMA = T.StructType([
 ])
 
 
+#: Takes archive lines and the keys of data members; returns what ``file_fingerprint`` does.
+Fingerprint = Callable[[DataFrame, list[tuple[str, str]]], DataFrame]
+
 REJECTS = "source_file string, line_no bigint, line string, reason string, nibrs_year int"
 
 
@@ -155,14 +160,16 @@ def member_year(key: tuple[str, str]) -> int:
     return int(key[0][6:10])
 
 
-def fingerprints_of(spark: SparkSession, archive_lines: DataFrame, keys: list[tuple[str, str]]) -> DataFrame:
+def fingerprints_of(spark: SparkSession, archive_lines: DataFrame, keys: list[tuple[str, str]],
+                    fingerprint: Fingerprint = file_fingerprint) -> DataFrame:
     """The fingerprints of the given data members as a small local table, one row per archive year."""
-    rows = file_fingerprint(archive_lines, keys).collect() if keys else []
+    rows = fingerprint(archive_lines, keys).collect() if keys else []
     return spark.createDataFrame(rows, "source_file string, nibrs_year int, byte_count bigint, file_hash string")
 
 
 def audit_years(spark: SparkSession, warehouse: Warehouse, listing: DataFrame, archive_lines: DataFrame,
-                years=None, members: tuple[DataFrame, list] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+                years=None, members: tuple[DataFrame, list] | None = None,
+                fingerprint: Fingerprint = file_fingerprint) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Manifest, fingerprints and per-year statuses of the archives against the warehouse.
 
     Fingerprints and statuses have at most one row per archive year; they are materialised
@@ -174,29 +181,52 @@ def audit_years(spark: SparkSession, warehouse: Warehouse, listing: DataFrame, a
     if ledger is None:
         ledger = spark.createDataFrame([], ledger_schema())
     recorded = {r.year for r in ledger.select("year").distinct().collect()}
-    prints = fingerprints_of(spark, archive_lines, [k for k in keys if member_year(k) in recorded])
+    prints = fingerprints_of(spark, archive_lines, [k for k in keys if member_year(k) in recorded], fingerprint)
     status_rows = audit.load_audit(manifest, prints, ledger, stored_counts_of(spark, warehouse)).collect()
     statuses = spark.createDataFrame(status_rows, "year int, status string, ledger_id bigint")
     return manifest, prints, statuses
 
 
 def ingest_archives(spark: SparkSession, warehouse: Warehouse, listing: DataFrame, archive_lines: DataFrame,
-                    run_time=None, years=None, record_ledger: bool = True) -> DataFrame:
+                    run_time=None, years=None, record_ledger: bool = True,
+                    members: tuple[DataFrame, list] | None = None, fingerprint: Fingerprint = file_fingerprint) -> DataFrame:
     """Load every archive year that is new or empty; return the ledger rows appended.
 
     ``run_time`` fixes ``ingested_at`` (UTC, floored to the second); by default the
     run's start.  ``years`` restricts the run to requested years (a missing archive is
     an error).  With ``record_ledger=False`` the raw tables are written but no ledger
-    row is, as when a run stops after its writes.
+    row is, as when a run stops after its writes.  ``members`` and ``fingerprint`` replace the choice of data
+    members and the hash where the source knows better ways.
     """
-    members = listed_members(listing, archive_lines, years)
-    manifest, prints, statuses = audit_years(spark, warehouse, listing, archive_lines, years, members)
+    members = listed_members(listing, archive_lines, years) if members is None else members
+    manifest, prints, statuses = audit_years(spark, warehouse, listing, archive_lines, years, members, fingerprint)
     by_status = {r.year: r.status for r in statuses.collect()}
     refused = {y: s for y, s in by_status.items() if s in (audit.STATUS_SOURCE_CHANGED, audit.STATUS_COUNT_MISMATCH)}
     if refused:
         raise LoadRefusedError(f"refusing to load; years with a changed source or wrong counts: {refused}")
     to_load = sorted(y for y, s in by_status.items() if s in (audit.STATUS_NEW, audit.STATUS_EMPTY))
-    return _load_years(spark, warehouse, archive_lines, members[1], prints, to_load, run_time, record_ledger)
+    return _load_years(spark, warehouse, archive_lines, members[1], prints, to_load, run_time, record_ledger,
+                       fingerprint)
+
+
+def ingest_zip_archives(spark: SparkSession, warehouse: Warehouse, folder: str, run_time=None, years=None) -> DataFrame:
+    """Load the yearly zip archives of a folder as ``ingest_archives`` loads their extracted lines.
+
+    Archives are hashed in order as they are read, so no line is shuffled for its fingerprint, and only those
+    that are loaded are decoded.
+    """
+    listing = spark.createDataFrame([(f"{folder.rstrip('/')}/{name}",) for name in archives_in(folder)], "path string")
+    manifest = archive_manifest(listing, years)
+    names = sorted(r.path.rsplit("/", 1)[1] for r in manifest.collect())
+    prints = {r.source_file: r for r in zip_fingerprints(spark, folder, names).collect()}
+
+    def fingerprint(_: DataFrame, keys: list[tuple[str, str]]) -> DataFrame:
+        return spark.createDataFrame([prints[name] for name, _ in keys],
+                                     "source_file string, nibrs_year int, byte_count bigint, file_hash string")
+
+    members = manifest.withColumn("source_file", F.element_at(F.split("path", "/"), -1)), [(name, None) for name in names]
+    return ingest_archives(spark, warehouse, listing, zip_lines(spark, folder, names), run_time, years, members=members,
+                           fingerprint=fingerprint)
 
 
 def reload_archives(spark: SparkSession, warehouse: Warehouse, archive_lines: DataFrame, run_time=None) -> DataFrame:
@@ -232,7 +262,8 @@ def stored_rows_by_year(spark: SparkSession, warehouse: Warehouse) -> dict[int,
 
 
 def _load_years(spark: SparkSession, warehouse: Warehouse, archive_lines: DataFrame, keys: list[tuple[str, str]],
-                prints: DataFrame, to_load: list[int], run_time=None, record_ledger: bool = True) -> DataFrame:
+                prints: DataFrame, to_load: list[int], run_time=None, record_ledger: bool = True,
+                fingerprint: Fingerprint = file_fingerprint) -> DataFrame:
     """Replace the years ``to_load`` by the data members ``keys``; return the ledger rows appended."""
     if not to_load:
         return spark.createDataFrame([], ledger_schema())
@@ -240,7 +271,7 @@ def _load_years(spark: SparkSession, warehouse: Warehouse, archive_lines: DataFr
     if record_ledger:
         hashed = {r.nibrs_year for r in prints.collect()}
         prints = prints.unionByName(
-            fingerprints_of(spark, archive_lines, [k for k in load_keys if member_year(k) not in hashed]))
+            fingerprints_of(spark, archive_lines, [k for k in load_keys if member_year(k) not in hashed], fingerprint))
     lines = read_archive_lines(archive_lines, load_keys)
     line = F.col("line")
     staged = lines.select("source_file", "line_no", "line", F.col("nibrs_year").cast("int").alias("nibrs_year"),

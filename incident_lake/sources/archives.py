@@ -76,11 +76,15 @@ def data_member_keys(archive_lines: DataFrame) -> list[tuple[str, str]]:
     return [(r.source_file, r.member) for r in data_members(archive_lines).select("source_file", "member").collect()]
 
 
-def is_data_member(keys: list[tuple[str, str]]) -> Column:
-    """Exact match on one of the given ``(source_file, member)`` pairs; Parquet can push it down."""
+def is_data_member(keys: list[tuple[str, str | None]]) -> Column:
+    """Exact match on one of the given ``(source_file, member)`` pairs; Parquet can push it down.
+
+    A pair without a member stands for an archive of which only the data member was read.
+    """
     cond = F.lit(False)
     for source_file, member in keys:
-        cond = cond | ((F.col("source_file") == F.lit(source_file)) & (F.col("member") == F.lit(member)))
+        same = F.col("source_file") == F.lit(source_file)
+        cond = cond | (same if member is None else same & (F.col("member") == F.lit(member)))
     return cond
 
 
