@@ -21,7 +21,7 @@ MIX_WEIGHTS = {("long",): 2.0, ("short",): 1.0, ("long", "en"): 3.0, ("short", "
 
 def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text counts of every document and whether the certified quality rules keep it."""
-    docs = load_table(spark, tables_dir, "documents")
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
     measured = checkpointed(quality_rules.measure(docs, "counts").select("doc_id", "lang", "counts"))
     cutoffs = quality_rules.learn_cutoffs(measured, load_table(spark, tables_dir, "labels"), "counts")
     judged = quality_rules.judge(measured, cutoffs, "counts", "kept")
@@ -76,7 +76,8 @@ def warc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archives every page and lists the records read back."""
     folder = f"{new_run_dir(spark, 'warc')}/archives"
     written = checkpointed(warc.write_archives(load_table(spark, tables_dir, "pages"), folder, date="2024-01-01T00:00:00Z"))
-    return warc.read_archives(written.repartition("path"), payloads=False).select(
+    one_each = written.repartitionByRange(max(written.count(), 1), "path")  # a task per archive
+    return warc.read_archives(one_each, payloads=False).select(
         F.col("key").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"))
 

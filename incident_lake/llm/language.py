@@ -25,7 +25,6 @@ from .columns import free_name
 
 PIECE = 512
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _LANES = 1 << 15
 
 
@@ -145,7 +144,7 @@ def identify(docs: DataFrame, model: LanguageModel, lang_pred: str = "lang_pred"
         for batch in batches:
             texts = batch.column(place).to_pylist()
             found, lead = [UNKNOWN] * len(texts), np.zeros(len(texts))
-            rows = [i for i, t in enumerate(texts) if t and known.languages and _LETTER.search(t)]
+            rows = [i for i, t in enumerate(texts) if t and known.languages and any(map(str.isalpha, t))]
             if rows:
                 bits = known.entropies([_normalised(texts[i]) for i in rows])
                 best = bits.argmin(1)

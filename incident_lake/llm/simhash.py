@@ -170,9 +170,11 @@ def keep_one(docs: DataFrame, shingle: int = 4, max_bits: int = 4, key: str = "d
     A key may stand for several texts: rows are told apart by key and text, and only rows of the same group
     replace each other.  Rows with a null key cannot be named and stay.
     """
-    row, nth = free_name(docs, "row"), free_name(docs, "nth")
+    row, nth, spread = free_name(docs, "row"), free_name(docs, "nth"), free_name(docs, "spread")
     named = docs.withColumn(row, F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text"))))
     copies = near_duplicates(named, shingle, max_bits, row, text).where(F.col(row) != F.col("component_id"))
     left = named.join(copies.select(row), row, "left_anti")
-    return (left.withColumn(nth, F.row_number().over(Window.partitionBy(row).orderBy(row)))
+    # Rows without a key are not compared; their texts spread them over the tasks.
+    return (left.withColumn(spread, F.when(F.col(row).isNull(), F.xxhash64(text)))
+            .withColumn(nth, F.row_number().over(Window.partitionBy(row, spread).orderBy(row)))
             .where((F.col(nth) == 1) | F.col(row).isNull()).select(*docs.columns))
