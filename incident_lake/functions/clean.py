@@ -47,7 +47,7 @@ def clean_text(c: Column, upper: bool = False) -> Column:
 
 
 def clean_population(c: Column) -> Column:
-    """Integer in which 0 means missing."""
+    """Integer in which 0 means missing; so does a blank, as agencies leave unused population fields empty."""
     return F.nullif(clean_integer(c, "int"), F.lit(0))
 
 
@@ -57,7 +57,7 @@ def clean_default_zero(c: Column) -> Column:
 
 
 def clean_yes_no(c: Column) -> Column:
-    """'Y' or 'N' to Boolean; a blank value is NULL."""
+    """'Y' or 'N' to Boolean; a blank value is NULL, as for an agency that does not say, and any other text fails."""
     return F.nullif(F.trim(c), F.lit("")).cast("boolean")
 
 

@@ -157,6 +157,10 @@ NOT_NULL_CHECKS = [
 ]
 
 
+#: The record types that the checks read.
+NOT_NULL_CODES = sorted({BY_TABLE[table].code for table, _ in NOT_NULL_CHECKS})
+
+
 def not_null_audit(raw_tables: dict[str, DataFrame]) -> DataFrame:
     """``(table_name, column_name, null_count, blank_count)`` for the 28 checks; blank = empty or only spaces."""
     parts = []
@@ -208,5 +212,4 @@ def not_null_audit_lines(lines: DataFrame) -> DataFrame:
                 blank = F.trim(value) == F.lit("")
             aggs += [F.count_if(is_seg & value.isNull()).alias(f"{table}__{c}__null"),
                      F.count_if(is_seg & value.isNotNull() & blank).alias(f"{table}__{c}__blank")]
-    codes = sorted({BY_TABLE[t].code for t, _ in NOT_NULL_CHECKS})
-    return _stack_checks(lines.where(segment_code(line).isin(*codes)).agg(*aggs))
+    return _stack_checks(lines.where(segment_code(line).isin(*NOT_NULL_CODES)).agg(*aggs))

@@ -135,6 +135,12 @@ def _columns(view: str) -> tuple[list[Field], dict]:
     return layout, {**_SHARED, **spec["rules"]}
 
 
+def view_fields(view: str) -> list[tuple[Field, tuple]]:
+    """The fields of a standard view as it cuts them, each with its cleaning rule."""
+    layout, rules = _columns(view)
+    return [(f, rules.get(f.name, CODE)) for f in layout]
+
+
 def standard_columns(view: str) -> list[str]:
     layout, _ = _columns(view)
     return ["nibrs_year"] + [f.name for f in layout]

@@ -25,6 +25,7 @@ from ..operators.layouts import BY_TABLE, SEGMENT_CODES, SEGMENTS
 from ..operators.standard import (STANDARD_VIEWS, incident_keys, misaligned_split, standard_columns,
                                   standardize_lines, view_columns)
 from ..operators.tables import TableExistsError, write_table, year_slice
+from ..operators.unreadable import unreadable_values
 from ..session import load_table, new_run_dir
 from ..sources.agencies import DIRECTORY_COLUMNS, agency_flatten, non_territory
 from ..sources.archives import (archive_manifest, archive_names, data_member_keys, data_member_lines,
@@ -139,7 +140,9 @@ def code_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routed lines, staged as a table partitioned by file year and segment, read back."""
     path = f"{new_run_dir(spark, 'routed')}/routed_lines"
-    route_segments(Inputs(spark, tables_dir).lines).write.partitionBy("nibrs_year", "segment").parquet(path)
+    routed = route_segments(Inputs(spark, tables_dir).lines)
+    # One file or few per year and segment, however many tasks read the archives.
+    routed.hint("rebalance", "nibrs_year", "segment").write.partitionBy("nibrs_year", "segment").parquet(path)
     return spark.read.schema(ROUTED_SCHEMA).parquet(path).select(
         "nibrs_year", "segment", "source_file", "line_no", "line")
 
@@ -157,7 +160,15 @@ def segment_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def misaligned_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return misaligned_split(Inputs(spark, tables_dir).lines)
+    return misaligned_split(Inputs(spark, tables_dir).lines_of("06", "W6"))
+
+
+def unreadable_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unreadable dates and numbers, written as a reject table partitioned by file year, read back."""
+    path = f"{new_run_dir(spark, 'unreadable')}/unreadable_values"
+    found = unreadable_values(Inputs(spark, tables_dir).lines_of(*SEGMENT_CODES))
+    found.write.partitionBy("nibrs_year").parquet(path)
+    return spark.read.schema(found.schema).parquet(path).select(*found.columns)
 
 
 def raw_table_job(table: str):
@@ -172,6 +183,7 @@ def raw_table_job(table: str):
     return job
 
 
+raw_header_job = raw_table_job("batch_header")
 raw_header_p1_job = raw_table_job("batch_header_p1")
 raw_header_p2_job = raw_table_job("batch_header_p2")
 raw_header_p3_job = raw_table_job("batch_header_p3")
@@ -338,7 +350,7 @@ def latest_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def not_null_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 28 not-null source checks over the raw tables the archives decode into, in one scan."""
     inputs = Inputs(spark, tables_dir)
-    return audit.not_null_audit_lines(inputs.lines)
+    return audit.not_null_audit_lines(inputs.lines_of(*audit.NOT_NULL_CODES))
 
 
 # ---- agency directory ----------------------------------------------------------------------
@@ -549,7 +561,7 @@ def late_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_children_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orphaned offense, property, victim, offender and arrestee rows, from one pass over the lines."""
     children = ["02", "03", "04", "05", "06"]
-    keyed = incident_keys(Inputs(spark, tables_dir).lines, ["01", *children])
+    keyed = incident_keys(Inputs(spark, tables_dir).lines_of("01", *children), ["01", *children])
     return reports.orphan_children(keyed, children)
 
 
@@ -632,7 +644,8 @@ def window_offense_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def header_forms_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How agencies submitted batch headers per file year, from one pass over the header lines."""
-    return reports.header_forms_audit(incident_keys(Inputs(spark, tables_dir).lines, ["BH", "B1", "B2", "B3"]))
+    forms = ["BH", "B1", "B2", "B3"]
+    return reports.header_forms_audit(incident_keys(Inputs(spark, tables_dir).lines_of(*forms), forms))
 
 
 def approx_distinct_incidents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,10 +27,10 @@ def agency_flatten(responses: DataFrame) -> DataFrame:
 
     Fields are taken as in the JSON (text unchanged, JSON null or a missing field
     gives NULL); ``county_key`` is the object key and ``response_id``/``retrieved_at``
-    come from the response.
+    come from the response.  A body that is no such JSON fails the job: a state must not lose its agencies unseen.
     """
     parsed = responses.select("response_id", "retrieved_at",
-                              F.from_json("body", AGENCY_BODY_SCHEMA).alias("_body"))
+                              F.from_json("body", AGENCY_BODY_SCHEMA, {"mode": "FAILFAST"}).alias("_body"))
     per_county = parsed.select("response_id", "retrieved_at",
                                F.explode("_body").alias("county_key", "_agencies"))
     per_agency = per_county.select("response_id", "retrieved_at", "county_key",
