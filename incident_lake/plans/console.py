@@ -1,8 +1,9 @@
 """The SQL console: run a user's query over the warehouse views, cap the rows, count them, export CSV.
 
 Spark SQL is the dialect.  The cap is one outer ``limit`` on the user's plan,
-so subqueries and their own limits are left as written; the true row count is
-a separate aggregate over the same plan.
+so subqueries and their own limits are left as written.  A statement runs once: its
+row count, the returned rows and the CSV come from the same run, also where it draws
+random numbers.
 """
 
 from __future__ import annotations
@@ -10,9 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
+
 MAX_ROWS = 5000
 
 
@@ -34,14 +37,18 @@ def register_views(spark: SparkSession, views: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def result_count(df: DataFrame) -> int:
-    """Row count of an arbitrary query result.
+def stored_result(df: DataFrame, max_rows: int) -> tuple[DataFrame, int]:
+    """At most ``max_rows`` rows of a result, stored, and the count of all its rows, from one run of the query.
 
-    Every value is computed for it: a count alone would leave the columns out, and with them their errors.
+    Every row is computed, so an error beyond the returned rows is found, and all are counted on the way.  Each
+    task stores only its first ``max_rows``.
     """
-    values = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
-    digest = F.max(F.hash(*[F.col(c).cast("string") for c in values.columns]))
-    return int(values.agg(F.count(F.lit(1)).alias("n"), digest.alias("digest")).first()["n"])
+    metrics = Observation()
+    names = [f"c{i}" for i in range(len(df.columns))]  # results may repeat a name
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # within the task
+    first = (df.toDF(*names).observe(metrics, F.count(F.lit(1)).alias("n"))
+             .withColumn("place", place).where(F.col("place") < max_rows).drop("place"))
+    return capped_result(checkpointed(first), max_rows).toDF(*df.columns), int(metrics.get["n"])
 
 
 def capped_result(df: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
@@ -62,8 +69,7 @@ def run_query(spark: SparkSession, sql: str, max_rows: int = MAX_ROWS, csv_path:
     """Run ``sql``; return the capped rows, the true row count and, if asked, the CSV export of the capped rows."""
     try:
         df = spark.sql(sql)
-        total = result_count(df)
-        rows = capped_result(df, max_rows)
+        rows, total = stored_result(df, max_rows)
         if csv_path is not None:
             export_csv(rows, csv_path)
     except Exception as exc:

@@ -5,26 +5,30 @@
 and ``load_ledger``.  Every job starts from those tables and returns a lazy
 DataFrame; jobs that write (loads, directory writes, exports) write under a
 fresh folder of the session's shared root and return what they read back.
+
+The reports and the label jobs also take ``LoadedTables`` in place of the folder.  They
+then read the stored tables of a loaded warehouse, each only those of its own record types.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import agency_reports, approx, audit, incident_reports, reports
-from ..operators.decode import decode_segment, rejected_lines, route_segments, segment_code
+from ..operators.decode import decode_segment, raw_to_line, rejected_lines, route_segments, segment_code
 from ..operators.directory import loaded_states, pending_states
 from ..operators.enrich import (ARRESTEE_LABEL_DOMAINS, OFFENSE_LABEL_DOMAINS, PROPERTY_LABEL_DOMAINS, decode_labels,
                                 label_codes, offense_enrich)
 from ..operators.headers import std_batch_header
-from ..operators.layouts import BY_TABLE, SEGMENT_CODES, SEGMENTS
+from ..operators.layouts import BY_CODE, BY_TABLE, SEGMENT_CODES, SEGMENTS
 from ..operators.standard import (STANDARD_VIEWS, incident_keys, misaligned_split, standard_columns,
                                   standardize_lines, view_columns)
-from ..operators.tables import TableExistsError, write_table, year_slice
+from ..operators.tables import TableExistsError, partition_years, write_table, year_slice
 from ..operators.unreadable import unreadable_values
 from ..session import load_table, new_run_dir
 from ..sources.agencies import DIRECTORY_COLUMNS, agency_flatten, non_territory
@@ -78,6 +82,11 @@ class Inputs:
         """The data member of each yearly archive, chosen once for all views of a job."""
         return data_member_keys(self.table("archive_lines"))
 
+    @cached_property
+    def file_years(self) -> list[int]:
+        """The years of the archives, at most 50."""
+        return sorted({int(source_file[6:10]) for source_file, _ in self.member_keys})
+
     def raw(self, table: str) -> DataFrame:
         return decode_segment(self.lines_of(BY_TABLE[table].code), BY_TABLE[table])
 
@@ -109,6 +118,46 @@ class Inputs:
         return forced_directory(self.responses)
 
 
+@dataclass(frozen=True)
+class LoadedTables:
+    """A loaded warehouse, with the folder of the small input tables that it does not store."""
+
+    warehouse: Warehouse
+    tables_dir: str
+
+
+class StoredInputs(Inputs):
+    """The same views over the tables that a load has stored: each reads its own record types, and none the archives."""
+
+    def __init__(self, spark: SparkSession, loaded: LoadedTables):
+        super().__init__(spark, loaded.tables_dir)
+        self.warehouse = loaded.warehouse
+
+    @property
+    def lines(self) -> DataFrame:
+        return self.lines_of(*SEGMENT_CODES)
+
+    def lines_of(self, *codes: str) -> DataFrame:
+        """Lines ``(nibrs_year, line)``, rebuilt from the stored fields."""
+        return reduce(DataFrame.unionByName, [
+            self.raw(BY_CODE[code].table).select("nibrs_year", raw_to_line(BY_CODE[code]).alias("line")) for code in codes])
+
+    @cached_property
+    def file_years(self) -> list[int]:
+        return sorted(partition_years(self.spark, self.warehouse.raw_path(BY_CODE["01"].table)))
+
+    def raw(self, table: str) -> DataFrame:
+        return self.warehouse.raw_table(self.spark, table)
+
+    def std(self, view: str) -> DataFrame:
+        return stored_view(self.spark, self.warehouse, view)
+
+
+def open_inputs(spark: SparkSession, tables: str | LoadedTables) -> Inputs:
+    """The inputs of a report: a folder of input tables, or a warehouse that holds them loaded."""
+    return StoredInputs(spark, tables) if isinstance(tables, LoadedTables) else Inputs(spark, tables)
+
+
 # ---- sources -------------------------------------------------------------------------------
 
 def archive_manifest_job(spark: SparkSession, tables_dir: str, years=None) -> DataFrame:
@@ -255,18 +304,18 @@ def year_slice_job(spark: SparkSession, tables_dir: str, year: int = 2015) -> Da
 # ---- enrichment ----------------------------------------------------------------------------
 
 def offense_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     return offense_enrich(inputs.std("std_offense"), inputs.offenses)
 
 
 def decode_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     return decode_labels(inputs.std("std_victim"), inputs.codes)
 
 
 def label_offense_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offense rows with labels for location, suspected use, criminal activity and bias."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     rows = inputs.std("std_offense").select("nibrs_year", "ori", "incident_no", "ucr_offense_code",
                                             *[c for c, _ in OFFENSE_LABEL_DOMAINS])
     return label_codes(rows, inputs.all_codes, OFFENSE_LABEL_DOMAINS)
@@ -274,7 +323,7 @@ def label_offense_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_property_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Property rows with labels for loss type, description and drugs."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     rows = inputs.std("std_property").select("nibrs_year", "ori", "incident_no", "property_loss_type",
                                              "property_descr", "property_value",
                                              *[f"suspected_drug{k}" for k in range(1, 4)])
@@ -283,7 +332,7 @@ def label_property_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_arrestee_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrestee rows with labels for arrest type, weapons and demographic fields."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     rows = inputs.std("std_arrestee").select("nibrs_year", "ori", "incident_no", "arrestee_seq_no",
                                              "ucr_arrest_offense_code", "arrestee_age",
                                              *[c for c, _ in ARRESTEE_LABEL_DOMAINS])
@@ -434,7 +483,7 @@ def query_console_job(spark: SparkSession, tables_dir: str, sql: str = CONSOLE_E
     The result carries ``total_rows`` (the uncapped count) beside the query's own
     columns; the capped rows are also exported as CSV under a fresh folder.
     """
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     console.register_views(spark, console_views(spark, inputs))
     csv_path = f"{new_run_dir(spark, 'console')}/result.csv"
     result = console.run_query(spark, sql, max_rows=max_rows, csv_path=csv_path)
@@ -471,35 +520,35 @@ def warehouse_console_job(spark: SparkSession, tables_dir: str,
 # ---- reports -------------------------------------------------------------------------------
 
 def offense_counts_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     return reports.offense_counts_by_category(inputs.std("std_offense"), inputs.offenses)
 
 
 def incidents_by_agency_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     return reports.incidents_by_agency_year(inputs.std("std_administrative"), inputs.directory)
 
 
 def monthly_incident_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.monthly_incident_trend(Inputs(spark, tables_dir).std("std_administrative"))
+    return reports.monthly_incident_trend(open_inputs(spark, tables_dir).std("std_administrative"))
 
 
 def hour_of_day_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.hour_of_day_profile(Inputs(spark, tables_dir).std("std_administrative"))
+    return reports.hour_of_day_profile(open_inputs(spark, tables_dir).std("std_administrative"))
 
 
 def victim_demographics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     return reports.victim_demographics(inputs.std("std_victim"), inputs.offenses)
 
 
 def victim_offender_relationships_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     return reports.victim_offender_relationships(inputs.std("std_victim"), inputs.table("code_labels"))
 
 
 def offender_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.offender_profile(Inputs(spark, tables_dir).std("std_offender"))
+    return reports.offender_profile(open_inputs(spark, tables_dir).std("std_offender"))
 
 
 def arrests_by_offense_age_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -508,7 +557,7 @@ def arrests_by_offense_age_job(spark: SparkSession, tables_dir: str) -> DataFram
     Each line's offense and age are cleaned as its own view cleans them (arrestee lines
     repaired, arrest lines realigned), chosen by segment in one projection.
     """
-    lines = Inputs(spark, tables_dir).lines_of("06", "07")
+    lines = open_inputs(spark, tables_dir).lines_of("06", "07")
     seg = segment_code(F.col("line"))
     offense_06, age_06 = view_columns("std_arrestee", ["ucr_arrest_offense_code", "arrestee_age"])
     offense_07, age_07 = view_columns("std_arrest", ["ucr_offense", "arrestee_age"])
@@ -526,7 +575,7 @@ def clearance_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both segments share the trimmed ORI and incident-number prefix; the clearance code
     is cleaned as each line's own view cleans it.
     """
-    lines = Inputs(spark, tables_dir).lines_of("01", "W1")
+    lines = open_inputs(spark, tables_dir).lines_of("01", "W1")
     seg = segment_code(F.col("line"))
     ori, incident_no, code_01 = view_columns("std_administrative", ["ori", "incident_no", "ex_cleared"])
     (code_w1,) = view_columns("std_window_ex_clear", ["ex_cleared"])
@@ -538,30 +587,30 @@ def clearance_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def property_loss_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.property_loss_summary(Inputs(spark, tables_dir).std("std_property"))
+    return reports.property_loss_summary(open_inputs(spark, tables_dir).std("std_property"))
 
 
 def drug_seizures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.drug_seizures(Inputs(spark, tables_dir).std("std_property"))
+    return reports.drug_seizures(open_inputs(spark, tables_dir).std("std_property"))
 
 
 def weapon_use_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     return reports.weapon_use(inputs.std("std_offense"), inputs.offenses)
 
 
 def bias_offenses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.bias_offenses(Inputs(spark, tables_dir).std("std_offense"))
+    return reports.bias_offenses(open_inputs(spark, tables_dir).std("std_offense"))
 
 
 def late_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.late_reports(Inputs(spark, tables_dir).std("std_administrative"))
+    return reports.late_reports(open_inputs(spark, tables_dir).std("std_administrative"))
 
 
 def orphan_children_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orphaned offense, property, victim, offender and arrestee rows, from one pass over the lines."""
     children = ["02", "03", "04", "05", "06"]
-    keyed = incident_keys(Inputs(spark, tables_dir).lines_of("01", *children), ["01", *children])
+    keyed = incident_keys(open_inputs(spark, tables_dir).lines_of("01", *children), ["01", *children])
     return reports.orphan_children(keyed, children)
 
 
@@ -574,7 +623,7 @@ def incident_completeness_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
     Each child line is told apart by a digest of its cleaned row, computed as its own view cleans it.
     """
-    lines = Inputs(spark, tables_dir).lines_of("01", *COUNTED_CHILDREN)
+    lines = open_inputs(spark, tables_dir).lines_of("01", *COUNTED_CHILDREN)
     seg = segment_code(F.col("line"))
     totals = ["total_offenses", "total_victims", "total_offenders"]
     digest = F.when(seg == "01", F.lit(None).cast("string"))
@@ -592,24 +641,24 @@ def incident_completeness_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def agency_reporting_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.agency_reporting_coverage(Inputs(spark, tables_dir).std("std_batch_header"))
+    return reports.agency_reporting_coverage(open_inputs(spark, tables_dir).std("std_batch_header"))
 
 
 def agency_directory_match_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     return reports.agency_directory_match(inputs.std("std_administrative"), inputs.directory)
 
 
 def duplicate_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.duplicate_lines(Inputs(spark, tables_dir).lines)
+    return reports.duplicate_lines(open_inputs(spark, tables_dir).lines)
 
 
 def top_agencies_by_incidents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_agencies_by_incidents(Inputs(spark, tables_dir).std("std_administrative"))
+    return reports.top_agencies_by_incidents(open_inputs(spark, tables_dir).std("std_administrative"))
 
 
 def offense_rate_per_100k_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     return reports.offense_rate_per_100k(inputs.std("std_offense"), inputs.std("std_batch_header"))
 
 
@@ -618,7 +667,7 @@ def year_over_year_change_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def location_offense_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     return reports.location_offense_matrix(inputs.std("std_offense"), inputs.offenses)
 
 
@@ -631,7 +680,7 @@ def window_offense_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each window line's ten offense codes are cleaned as its own view cleans them
     (window arrestee lines repaired first), chosen by segment in one projection.
     """
-    lines = Inputs(spark, tables_dir).lines_of(*WINDOW_VIEWS)
+    lines = open_inputs(spark, tables_dir).lines_of(*WINDOW_VIEWS)
     names = [f"ucr_offense{k}" for k in range(1, 11)]
     seg = segment_code(F.col("line"))
     chosen = None
@@ -645,24 +694,24 @@ def window_offense_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def header_forms_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How agencies submitted batch headers per file year, from one pass over the header lines."""
     forms = ["BH", "B1", "B2", "B3"]
-    return reports.header_forms_audit(incident_keys(Inputs(spark, tables_dir).lines_of(*forms), forms))
+    return reports.header_forms_audit(incident_keys(open_inputs(spark, tables_dir).lines_of(*forms), forms))
 
 
 def approx_distinct_incidents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_distinct_incidents(Inputs(spark, tables_dir).std("std_administrative"))
+    return approx.approx_distinct_incidents(open_inputs(spark, tables_dir).std("std_administrative"))
 
 
 def approx_victim_age_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_victim_age_quantiles(Inputs(spark, tables_dir).std("std_victim"))
+    return approx.approx_victim_age_quantiles(open_inputs(spark, tables_dir).std("std_victim"))
 
 
 def approx_top_agencies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_top_agencies(route_segments(Inputs(spark, tables_dir).lines))
+    return approx.approx_top_agencies(route_segments(open_inputs(spark, tables_dir).lines))
 
 
 def incident_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The one-row-per-incident table, written by file year and read back."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     extract = incident_reports.incident_extract(*[inputs.std(view) for view in (
         "std_administrative", "std_offense", "std_victim", "std_offender", "std_arrestee", "std_property")])
     path = f"{new_run_dir(spark, 'extract')}/incident_extract"
@@ -671,18 +720,18 @@ def incident_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def arrest_lag_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     return incident_reports.arrest_lag_days(inputs.std("std_arrestee"), inputs.std("std_administrative"))
 
 
 def victim_injury_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     return incident_reports.victim_injury_profile(inputs.std("std_victim"), inputs.offenses, inputs.codes)
 
 
 def clearance_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clearance rates over the archives as last corrected."""
-    inputs = Inputs(spark, tables_dir).revised()
+    inputs = open_inputs(spark, tables_dir).revised()
     return incident_reports.clearance_rates(*[inputs.std(view) for view in (
         "std_administrative", "std_offense", "std_arrestee", "std_window_arrestee", "std_window_ex_clear")],
         inputs.offenses)
@@ -690,30 +739,29 @@ def clearance_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def property_recovery_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recovery rates over the archives as last corrected."""
-    inputs = Inputs(spark, tables_dir).revised()
+    inputs = open_inputs(spark, tables_dir).revised()
     return incident_reports.property_recovery_rate(inputs.std("std_property"), inputs.std("std_window_property"))
 
 
 def agency_segment_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    keyed = incident_keys(Inputs(spark, tables_dir).lines_of(*SEGMENT_CODES), list(SEGMENT_CODES))
+    keyed = incident_keys(open_inputs(spark, tables_dir).lines_of(*SEGMENT_CODES), list(SEGMENT_CODES))
     return agency_reports.agency_segment_mix(keyed)
 
 
 def reject_reasons_by_agency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected lines by agency over the archives as last corrected."""
-    return agency_reports.reject_reasons_by_agency(Inputs(spark, tables_dir).revised().lines)
+    return agency_reports.reject_reasons_by_agency(open_inputs(spark, tables_dir).revised().lines)
 
 
 def constant_panel_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inputs = Inputs(spark, tables_dir)
-    years = sorted({int(source_file[6:10]) for source_file, _ in inputs.member_keys})
+    inputs = open_inputs(spark, tables_dir)
     return agency_reports.constant_panel_trend(inputs.std("std_administrative"), inputs.std("std_offense"),
-                                               inputs.offenses, years)
+                                               inputs.offenses, inputs.file_years)
 
 
 def archive_revision_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents that differ between the first and the corrected delivery of an archive."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     old, new = inputs.table("archive_lines"), inputs.table("archive_updates")
     both = sorted(set(archive_names(old)) & set(archive_names(new)))
     codes = ["01", *agency_reports.CHILD_CODES]
@@ -722,4 +770,4 @@ def archive_revision_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def agency_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return agency_reports.agency_history(agency_flatten(non_territory(Inputs(spark, tables_dir).responses)))
+    return agency_reports.agency_history(agency_flatten(non_territory(open_inputs(spark, tables_dir).responses)))

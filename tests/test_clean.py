@@ -71,3 +71,11 @@ def test_load_timestamp_floors_to_second(spark):
     at = dt.datetime(2024, 5, 1, 12, 30, 15, 987654, tzinfo=dt.timezone.utc)
     got = spark.range(1).select(clean.load_timestamp(at).alias("t")).first()["t"]
     assert got.replace(tzinfo=None) == dt.datetime(2024, 5, 1, 12, 30, 15)
+
+
+def test_blank_header_values_are_missing(spark):
+    assert [one(spark, clean.clean_population, v) for v in ("", "   ", "000000000", "000000120")] == [None, None, None, 120]
+    assert [one(spark, clean.clean_yes_no, v) for v in ("", " ", "Y", "N")] == [None, None, True, False]
+    for rule, junk in ((clean.clean_population, "12x"), (clean.clean_yes_no, "?")):
+        with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+            one(spark, rule, junk)

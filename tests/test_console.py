@@ -18,6 +18,15 @@ def test_rows_are_capped_and_counted(spark, scratch):
     assert (inner.total_rows, inner.capped) == (3, False)
 
 
+def test_a_statement_runs_once(spark, scratch):
+    result = run_query(spark, "SELECT id, rand() r, uuid() id FROM range(0, 100, 1, 4) ORDER BY r", max_rows=40, csv_path=f"{scratch}/out")
+    rows = [tuple(map(str, r)) for r in result.rows.collect()]
+    stored = spark.read.option("header", True).csv(f"{scratch}/out").collect()
+    assert sorted(rows) == sorted(map(tuple, stored)) and len(rows) == 40 and result.total_rows == 100
+    assert [float(r[1]) for r in rows] == sorted(float(r[1]) for r in rows)
+    assert run_query(spark, "SELECT 1 WHERE false").total_rows == 0
+
+
 def test_an_error_beyond_the_returned_rows_is_found_and_stops_no_other_statement(spark, scratch):
     late = "SELECT CAST(IF(id = 90, 'x', '1') AS INT) AS n FROM range(100)"
     first, second, third = run_statements(spark, [late, "SELECT nothing FROM range(3)", "SELECT 1 AS one"], scratch, max_rows=2)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import datetime as dt
 import json
 import random
@@ -103,3 +105,15 @@ def test_loaded_and_pending_states(spark):
                                    ("state", "53", "PR"), ("sex", "M", "male")], "domain string, code string, label string")
     assert [r.state_abbr for r in pending_states(codes, directory).collect()] == ["CA"]
     assert sorted(r.state_abbr for r in pending_states(codes, directory, force=True).collect()) == ["AK", "AL", "CA"]
+
+
+def test_an_unreadable_response_fails_the_job(spark):
+    from incident_lake.sources.agencies import agency_flatten
+
+    rows = [(1, '{"KENT": [{"ori": "DE001", "latitude": null}], "SUSSEX": []}'), (2, None)]
+    cut_off = [(3, '{"KENT": [{"ori": ')]
+    good, bad = (spark.createDataFrame(r, "response_id long, body string").selectExpr("*", "timestamp '2024-01-01' retrieved_at")
+                 for r in (rows, rows + cut_off))
+    assert [r.ori for r in agency_flatten(good).collect()] == ["DE001"]
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        agency_flatten(bad).collect()
