@@ -63,6 +63,29 @@ def incident_extract(std_administrative: DataFrame, std_offense: DataFrame, std_
             .where(F.col("_incident") > 0).drop("_incident"))
 
 
+def incident_extract_by_bucket(std_administrative: DataFrame, std_offense: DataFrame, std_victim: DataFrame,
+                               std_offender: DataFrame, std_arrestee: DataFrame, std_property: DataFrame) -> DataFrame:
+    """The same rows as ``incident_extract``, for views stored in buckets by incident.
+
+    Each view is grouped where it lies and the groups are joined bucket by bucket, so no row is shuffled.
+    """
+    def people(view: DataFrame, name: str) -> DataFrame:
+        return distinct_rows(view, **{c: F.col(c) for c in INCIDENT_KEY}).groupBy(*INCIDENT_KEY).agg(F.count(F.lit(1)).alias(name))
+
+    names = ("state_code", "incident_date", "incident_hour", "ex_cleared")
+    stolen = distinct_rows(std_property.where(F.col("property_loss_type") == STOLEN), **{c: F.col(c) for c in INCIDENT_KEY},
+                           _value=F.col("property_value").cast("bigint"))
+    out = std_administrative.groupBy(*INCIDENT_KEY).agg(*[F.min(name).alias(name) for name in names])
+    parts = [std_offense.groupBy(*INCIDENT_KEY).agg(F.sort_array(F.collect_set("ucr_offense_code")).alias("offense_codes")),
+             people(std_victim, "victims"), people(std_offender.where(F.col("offender_seq_no") > 0), "offenders"),
+             people(std_arrestee, "arrestees"), stolen.groupBy(*INCIDENT_KEY).agg(F.sum("_value").alias("stolen_value"))]
+    for part in parts:
+        out = out.join(part, INCIDENT_KEY, "left")
+    counts = ["victims", "offenders", "arrestees"]
+    return out.select(*INCIDENT_KEY, *names, F.coalesce("offense_codes", F.array().cast("array<string>")).alias("offense_codes"),
+                      *[F.coalesce(c, F.lit(0)).alias(c) for c in counts], "stolen_value")
+
+
 def arrest_lag_days(std_arrestee: DataFrame, std_administrative: DataFrame) -> DataFrame:
     """Days from incident to arrest per file year and arrest offense: extremes, median and 90th percentile.
 

@@ -11,6 +11,8 @@ administrative view, so resubmitted lines count once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -222,6 +224,18 @@ def orphan_children(keyed: DataFrame, child_codes: list[str]) -> DataFrame:
             .agg(F.sum("_rows").cast("bigint").alias("orphans"), F.count(F.lit(1)).alias("incidents")))
 
 
+def orphan_children_by_bucket(std_administrative: DataFrame, children: dict[str, DataFrame]) -> DataFrame:
+    """The same rows as ``orphan_children``, for views stored in buckets by incident; ``children`` by segment code.
+
+    Each child view is compared with the administrative rows of its own bucket, so no row is shuffled by incident.
+    """
+    known = std_administrative.select(*INCIDENT_KEY)
+    orphaned = [view.join(known, INCIDENT_KEY, "left_anti").groupBy(*INCIDENT_KEY).agg(F.count(F.lit(1)).alias("_rows"))
+                .groupBy("nibrs_year").agg(F.sum("_rows").alias("orphans"), F.count(F.lit(1)).alias("incidents"))
+                .select(F.lit(code).alias("segment"), "nibrs_year", "orphans", "incidents") for code, view in children.items()]
+    return reduce(DataFrame.unionByName, orphaned)
+
+
 def incident_completeness(rows: DataFrame) -> DataFrame:
     """Per file year: incidents whose declared offense, victim or offender totals differ from the rows present.
 

@@ -12,7 +12,7 @@ then read the stored tables of a loaded warehouse, each only those of its own re
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +51,8 @@ ROUTED_SCHEMA = T.StructType([
 class Inputs:
     """The input tables of one folder and the views derived from them, built lazily."""
 
+    by_incident: dict[str, DataFrame] = {}
+
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
@@ -120,10 +122,14 @@ class Inputs:
 
 @dataclass(frozen=True)
 class LoadedTables:
-    """A loaded warehouse, with the folder of the small input tables that it does not store."""
+    """A loaded warehouse, with the folder of the small input tables that it does not store.
+
+    ``by_incident`` may hold views that ``store_by_incident`` has put in buckets.
+    """
 
     warehouse: Warehouse
     tables_dir: str
+    by_incident: dict[str, DataFrame] = field(default_factory=dict)
 
 
 class StoredInputs(Inputs):
@@ -132,6 +138,7 @@ class StoredInputs(Inputs):
     def __init__(self, spark: SparkSession, loaded: LoadedTables):
         super().__init__(spark, loaded.tables_dir)
         self.warehouse = loaded.warehouse
+        self.by_incident = loaded.by_incident
 
     @property
     def lines(self) -> DataFrame:
@@ -150,7 +157,7 @@ class StoredInputs(Inputs):
         return self.warehouse.raw_table(self.spark, table)
 
     def std(self, view: str) -> DataFrame:
-        return stored_view(self.spark, self.warehouse, view)
+        return self.by_incident.get(view) or stored_view(self.spark, self.warehouse, view)
 
 
 def open_inputs(spark: SparkSession, tables: str | LoadedTables) -> Inputs:
@@ -610,6 +617,10 @@ def late_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_children_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orphaned offense, property, victim, offender and arrestee rows, from one pass over the lines."""
     children = ["02", "03", "04", "05", "06"]
+    stored = open_inputs(spark, tables_dir).by_incident
+    if stored:
+        by_code = {STANDARD_VIEWS[view]["code"]: df for view, df in stored.items()}
+        return reports.orphan_children_by_bucket(by_code["01"], {code: by_code[code] for code in children})
     keyed = incident_keys(open_inputs(spark, tables_dir).lines_of("01", *children), ["01", *children])
     return reports.orphan_children(keyed, children)
 
@@ -712,7 +723,8 @@ def approx_top_agencies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incident_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The one-row-per-incident table, written by file year and read back."""
     inputs = open_inputs(spark, tables_dir)
-    extract = incident_reports.incident_extract(*[inputs.std(view) for view in (
+    build = incident_reports.incident_extract_by_bucket if inputs.by_incident else incident_reports.incident_extract
+    extract = build(*[inputs.std(view) for view in (
         "std_administrative", "std_offense", "std_victim", "std_offender", "std_arrestee", "std_property")])
     path = f"{new_run_dir(spark, 'extract')}/incident_extract"
     extract.write.partitionBy("nibrs_year").parquet(path)

@@ -32,6 +32,7 @@ from ..operators import audit
 from ..operators.decode import REJECT_UNKNOWN_SEGMENT, decode_segment, is_known_segment, raw_to_line, segment_code
 from ..operators.headers import std_batch_header
 from ..operators.layouts import BY_CODE, SEGMENTS
+from ..operators.reports import INCIDENT_KEY
 from ..operators.standard import STANDARD_VIEWS, standardize_raw
 from ..operators.tables import read_table, remove_folder, write_table, write_year_partitions
 from ..sources.archives import archive_manifest, archive_names, data_member_keys, file_fingerprint, read_archive_lines
@@ -110,6 +111,30 @@ def stored_view(spark: SparkSession, warehouse: Warehouse, view: str) -> DataFra
     return std_batch_header(reduce(DataFrame.unionByName, headers))
 
 
+#: The views of an incident's own records.
+INCIDENT_VIEWS = ("std_administrative", "std_offense", "std_property", "std_victim", "std_offender", "std_arrestee")
+
+
+def store_by_incident(spark: SparkSession, warehouse: Warehouse, buckets: int) -> dict[str, DataFrame]:
+    """Stores the standard views of incidents' records in ``buckets`` buckets by incident key; returns them by name.
+
+    All records of an incident lie in the bucket of the same number in every table.  Reports that group or join
+    by incident then work bucket by bucket, without a shuffle.  The key holds the incident number, so an agency
+    with many incidents spreads over all buckets.  Choose ``buckets`` such that one of the largest view fits a task.
+
+    The tables are external ones of the session's catalog, under names of their own for each call.
+    """
+    call = uuid.uuid4().hex[:12]
+    stored = {}
+    for view in INCIDENT_VIEWS:
+        name = f"{view}_{call}"
+        (stored_view(spark, warehouse, view).repartition(buckets, *INCIDENT_KEY)  # one file a bucket
+         .write.bucketBy(buckets, *INCIDENT_KEY).sortBy(*INCIDENT_KEY).format("parquet")
+         .option("path", f"{warehouse.root}/by_incident-{call}/{view}").saveAsTable(name))
+        stored[view] = spark.table(name)
+    return stored
+
+
 def stored_objects(spark: SparkSession, warehouse: Warehouse) -> dict[str, DataFrame]:
     """What users query: the raw tables, the standard views over them, the rejects and the ledger, by name."""
     return ({seg.table: warehouse.raw_table(spark, seg.table) for seg in SEGMENTS}

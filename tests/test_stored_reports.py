@@ -7,8 +7,10 @@ import re
 import pytest
 
 from frames import diff, spark_rows
+from incident_lake.operators import incident_reports
 from incident_lake.operators.layouts import SEGMENTS
 from incident_lake.plans import jobs
+from incident_lake.plans.warehouse import store_by_incident
 from incident_lake.session import new_run_dir
 
 #: Reports with the raw tables that they read.
@@ -49,3 +51,22 @@ def test_same_rows_from_stored_tables(spark, small_tables, loaded, name):
 def test_the_console_reads_stored_tables(spark, loaded):
     rows = jobs.query_console_job(spark, loaded, "SELECT count(*) AS n FROM std_offense").collect()
     assert rows[0].n == loaded.warehouse.raw_table(spark, "offense").count()
+
+
+def test_reports_by_incident_need_no_shuffle(spark, small_tables, loaded):
+    stored = jobs.LoadedTables(loaded.warehouse, small_tables, store_by_incident(spark, loaded.warehouse, buckets=4))
+    for name in ("incident_extract", "orphan_children"):
+        job = getattr(jobs, f"{name}_job")
+        got, expected = spark_rows(job(spark, stored)), spark_rows(job(spark, small_tables))
+        assert got == expected, diff(got, expected)
+    views = [stored.by_incident[v] for v in ("std_administrative", "std_offense", "std_victim", "std_offender", "std_arrestee", "std_property")]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        extract = str(incident_reports.incident_extract_by_bucket(*views)._jdf.queryExecution().executedPlan())
+        orphans = str(jobs.orphan_children_job(spark, stored)._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Exchange" not in extract and "SortMergeJoin" in extract
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", orphans)
+    assert shuffles and not any("incident_no" in s for s in shuffles)
