@@ -26,40 +26,28 @@ def distinct_rows(df: DataFrame, **columns: Column) -> DataFrame:
             .distinct().drop("_digest"))
 
 
-def incident_extract(std_administrative: DataFrame, std_offense: DataFrame, std_victim: DataFrame,
-                     std_offender: DataFrame, std_arrestee: DataFrame, std_property: DataFrame) -> DataFrame:
+#: What ``incident_extract`` takes from each view.
+EXTRACT_COLUMNS = {
+    "std_administrative": ["state_code", "incident_date", "incident_hour", "ex_cleared"], "std_offense": ["ucr_offense_code"],
+    "std_victim": [], "std_offender": ["offender_seq_no"], "std_arrestee": [], "std_property": ["property_loss_type", "property_value"]}
+
+
+def incident_extract(rows: DataFrame) -> DataFrame:
     """One row per incident with its offense codes, the numbers of people in it and the stolen value.
 
-    All six views are stacked with the few columns they contribute, identical rows are
-    dropped, and one grouping by incident builds the row: no join.  Rows without an
-    administrative row are left out.
+    ``rows`` are those of ``rows_of_views`` for ``EXTRACT_COLUMNS``, with a digest.  Identical rows are dropped,
+    and one grouping by incident builds the row: no join.  Incidents without an administrative row are left out.
     """
-    kept = {"state_code": "string", "incident_date": "date", "incident_hour": "smallint", "ex_cleared": "string",
-            "offense_code": "string", "stolen_value": "bigint"}
-
-    def part(view: DataFrame, kind: str, **values: Column) -> DataFrame:
-        columns = {name: values.get(name, F.lit(None)).cast(dtype) for name, dtype in kept.items()}
-        return view.select(*INCIDENT_KEY, F.lit(kind).alias("kind"), row_digest(view).alias("digest"),
-                           *[c.alias(name) for name, c in columns.items()])
-
-    admin = part(std_administrative, "incident",
-                 **{name: F.col(name) for name in ("state_code", "incident_date", "incident_hour", "ex_cleared")})
-    stacked = (admin
-               .unionByName(part(std_offense, "offense", offense_code=F.col("ucr_offense_code")))
-               .unionByName(part(std_victim, "victim"))
-               .unionByName(part(std_offender.where(F.col("offender_seq_no") > 0), "offender"))
-               .unionByName(part(std_arrestee, "arrestee"))
-               .unionByName(part(std_property.where(F.col("property_loss_type") == STOLEN), "stolen",
-                                 stolen_value=F.col("property_value"))))
-    is_kind = {kind: F.col("kind") == kind for kind in ("incident", "victim", "offender", "arrestee")}
-    return (stacked.distinct().groupBy(*INCIDENT_KEY)
-            .agg(F.count_if(is_kind["incident"]).alias("_incident"),
-                 *[F.min(name).alias(name) for name in ("state_code", "incident_date", "incident_hour", "ex_cleared")],
-                 F.sort_array(F.collect_set("offense_code")).alias("offense_codes"),
-                 F.count_if(is_kind["victim"]).alias("victims"),
-                 F.count_if(is_kind["offender"]).alias("offenders"),
-                 F.count_if(is_kind["arrestee"]).alias("arrestees"),
-                 F.sum("stolen_value").alias("stolen_value"))
+    seg = F.col("segment")
+    stolen = (seg == "03") & (F.col("property_loss_type") == STOLEN)
+    counted = rows.where(~seg.isin("03", "05") | stolen | ((seg == "05") & (F.col("offender_seq_no") > 0))).distinct()
+    return (counted.groupBy(*INCIDENT_KEY)
+            .agg(F.count_if(seg == "01").alias("_incident"),
+                 *[F.min(name).alias(name) for name in EXTRACT_COLUMNS["std_administrative"]],
+                 F.sort_array(F.collect_set("ucr_offense_code")).alias("offense_codes"),
+                 F.count_if(seg == "04").alias("victims"), F.count_if(seg == "05").alias("offenders"),
+                 F.count_if(seg == "06").alias("arrestees"),
+                 F.sum(F.col("property_value").cast("bigint")).alias("stolen_value"))
             .where(F.col("_incident") > 0).drop("_incident"))
 
 
@@ -136,75 +124,66 @@ def victim_injury_profile(std_victim: DataFrame, offenses: DataFrame, codes: Dat
     return pairs.join(labels, "injury", "left").select("category", "injury", "injury_label", "victims")
 
 
-def clearance_rates(std_administrative: DataFrame, std_offense: DataFrame, std_arrestee: DataFrame,
-                    std_window_arrestee: DataFrame, std_window_ex_clear: DataFrame, offenses: DataFrame) -> DataFrame:
+#: What ``clearance_rates`` takes from each view.
+CLEARANCE_COLUMNS = {"std_administrative": ["ex_cleared"], "std_offense": ["ucr_offense_code"], "std_arrestee": [],
+                     "std_window_arrestee": [], "std_window_ex_clear": ["ex_cleared"]}
+
+
+def clearance_rates(rows: DataFrame, offenses: DataFrame) -> DataFrame:
     """Share of incidents cleared by arrest or exceptional means per file year and offense category.
 
-    Window records report a clearance in the same or a later file year, so the latest
-    such year per incident decides.  An incident cleared both ways counts as an arrest.
+    ``rows`` are those of ``rows_of_views`` for ``CLEARANCE_COLUMNS``.  Window records report a clearance in the
+    same or a later file year, so the latest such year per incident decides.  An incident cleared both ways counts
+    as an arrest.
     """
+    seg = F.col("segment")
     exceptional = F.coalesce(F.col("ex_cleared").isin(*EXCEPTIONAL_CODES), F.lit(False))
-    none, no = F.lit(None).cast("struct<category:string>"), F.lit(False)
-
-    def part(view: DataFrame, incident=no, arrest=no, exceptional=no, category=none) -> DataFrame:
-        return view.select(*INCIDENT_KEY, incident.alias("_incident"), arrest.alias("_arrest"),
-                           exceptional.alias("_exceptional"), category.alias("_category"))
-
-    categorised = with_offense_attributes(std_offense.select(*INCIDENT_KEY, "ucr_offense_code"), offenses,
-                                          "ucr_offense_code", attributes=("category",))
-    incidents = (part(std_administrative, incident=F.lit(True), exceptional=exceptional)
-                 .unionByName(part(categorised, category=F.struct("category")))
-                 .unionByName(part(std_arrestee, arrest=F.lit(True)))
-                 .groupBy(*INCIDENT_KEY)
-                 .agg(F.max("_incident").alias("_incident"), F.max("_arrest").alias("_arrest"),
-                      F.max("_exceptional").alias("_exceptional"), F.collect_set("_category").alias("_categories"))
-                 .where("_incident"))
-    late = (std_window_arrestee.select("ori", "incident_no", F.col("nibrs_year").alias("_arrest_year"),
-                                       F.lit(None).cast("smallint").alias("_exceptional_year"))
-            .unionByName(std_window_ex_clear.where(exceptional)
-                         .select("ori", "incident_no", F.lit(None).cast("smallint").alias("_arrest_year"),
-                                 F.col("nibrs_year").alias("_exceptional_year")))
-            .groupBy("ori", "incident_no")
-            .agg(F.max("_arrest_year").alias("_arrest_year"), F.max("_exceptional_year").alias("_exceptional_year")))
-
-    def reported(year: str) -> Column:
-        return F.coalesce(F.col(year) >= F.col("nibrs_year"), F.lit(False))
-
-    arrest = F.col("_arrest") | reported("_arrest_year")
-    cleared = incidents.join(late, ["ori", "incident_no"], "left").select(
-        "nibrs_year", F.explode_outer("_categories").alias("_category"), arrest.alias("_arrest"),
-        (~arrest & (F.col("_exceptional") | reported("_exceptional_year"))).alias("_exceptional"))
+    per_year = (with_offense_attributes(rows, offenses, "ucr_offense_code", attributes=("category",))
+                .groupBy(*INCIDENT_KEY)
+                .agg(F.max(seg == "01").alias("_incident"), F.max(seg == "06").alias("_arrest"),
+                     F.max((seg == "01") & exceptional).alias("_exceptional"),
+                     F.collect_set(F.when(seg == "02", F.struct("category"))).alias("_categories"),
+                     F.max(seg == "W6").alias("_late_arrest"), F.max((seg == "W1") & exceptional).alias("_late_exceptional")))
+    every_year = Window.partitionBy("ori", "incident_no")
+
+    def reported(late: str) -> Column:
+        return F.coalesce(F.max(F.when(F.col(late), F.col("nibrs_year"))).over(every_year) >= F.col("nibrs_year"), F.lit(False))
+
+    arrest, exceptional = F.col("_arrest"), F.col("_exceptional")
+    cleared = (per_year.select("nibrs_year", "_incident", "_categories", (arrest | reported("_late_arrest")).alias("_arrest"),
+                               (exceptional | reported("_late_exceptional")).alias("_exceptional"))
+               .where("_incident")
+               .select("nibrs_year", F.explode_outer("_categories").alias("_category"), "_arrest",
+                       (~arrest & exceptional).alias("_exceptional")))
     return (cleared.groupBy("nibrs_year", F.col("_category.category").alias("category"))
             .agg(F.count(F.lit(1)).alias("incidents"), F.count_if("_arrest").alias("by_arrest"),
                  F.count_if("_exceptional").alias("exceptional"))
             .withColumn("clearance_rate", (F.col("by_arrest") + F.col("exceptional")) / F.col("incidents")))
 
 
-def property_recovery_rate(std_property: DataFrame, std_window_property: DataFrame) -> DataFrame:
+#: What ``property_recovery_rate`` takes from each view.
+RECOVERY_COLUMNS = dict.fromkeys(("std_property", "std_window_property"), ["property_loss_type", "property_descr", "property_value"])
+
+
+def property_recovery_rate(rows: DataFrame) -> DataFrame:
     """Stolen value per file year and property description, and the share of it recovered then or later.
 
-    A recovered item counts for a stolen one of the same incident and description.  Items
-    recovered later arrive as window records, in the same or a later file year.
+    ``rows`` are those of ``rows_of_views`` for ``RECOVERY_COLUMNS``, with a digest.  A recovered item counts for a
+    stolen one of the same incident and description.  Items recovered later arrive as window records, in the same
+    or a later file year.
     """
+    loss, window = F.col("property_loss_type"), F.col("segment") == "W3"
     value = F.coalesce(F.col("property_value").cast("bigint"), F.lit(0))
     item = ["ori", "incident_no", "property_descr"]
-
-    def items(view: DataFrame, loss_type: str) -> DataFrame:
-        rows = view.where(F.col("property_loss_type") == loss_type)
-        return (distinct_rows(rows, nibrs_year=F.col("nibrs_year"), **{c: F.col(c) for c in item}, _value=value)
-                .groupBy("nibrs_year", *item).agg(F.sum("_value").alias("_value")))
-
-    stolen = items(std_property, STOLEN)
-    recovered = (items(std_property, RECOVERED).withColumn("_window", F.lit(False))
-                 .unionByName(items(std_window_property, RECOVERED).withColumn("_window", F.lit(True)))
-                 .withColumnsRenamed({"nibrs_year": "_year", "_value": "_recovered"}))
-    in_time = ((F.col("_year") == F.col("nibrs_year"))
-               | (F.col("_window") & (F.col("_year") > F.col("nibrs_year"))))
-    matched = (stolen.drop("_value").join(recovered, item).where(in_time)
-               .select("nibrs_year", "property_descr", F.lit(0).cast("bigint").alias("_value"), "_recovered"))
-    totals = (stolen.select("nibrs_year", "property_descr", "_value", F.lit(0).cast("bigint").alias("_recovered"))
-              .unionByName(matched)
-              .groupBy("nibrs_year", "property_descr")
-              .agg(F.sum("_value").alias("stolen_value"), F.sum("_recovered").alias("recovered_value")))
+    # At most three entries per item and file year: stolen, recovered, recovered later.
+    entries = (rows.where((loss == RECOVERED) | (~window & (loss == STOLEN))).distinct()
+               .groupBy(*item, "nibrs_year", (loss == STOLEN).alias("stolen"), window.alias("late")).agg(F.sum(value).alias("value"))
+               .groupBy(*item).agg(F.collect_list(F.struct("nibrs_year", "stolen", "late", "value")).alias("entries")))
+    stolen = entries.select("property_descr", "entries", F.explode("entries").alias("own")).where("own.stolen")
+    recovered = F.expr("""aggregate(filter(entries, e -> not e.stolen and
+        (e.nibrs_year = own.nibrs_year or (e.late and e.nibrs_year > own.nibrs_year))), 0L, (total, e) -> total + e.value)""")
+    if_described = F.when(F.col("property_descr").isNotNull(), recovered).otherwise(0)
+    totals = stolen.groupBy(F.col("own.nibrs_year").alias("nibrs_year"), "property_descr").agg(
+        F.sum("own.value").alias("stolen_value"), F.sum(if_described).alias("recovered_value"))
     return totals.withColumn("recovered_share",
                              F.when(F.col("stolen_value") != 0, F.col("recovered_value") / F.col("stolen_value")))

@@ -192,6 +192,32 @@ def incident_keys(lines: DataFrame, codes: list[str]) -> DataFrame:
                       for name in ("ori", "incident_no")]))
 
 
+def rows_of_views(lines: DataFrame, picks: dict[str, list[str]], digest: bool = False) -> DataFrame:
+    """``(segment, nibrs_year, ori, incident_no)`` and the picked columns of several views' rows, from one scan.
+
+    ``picks`` names the columns by view; where a row's own view has none of that name picked, it is NULL.  With
+    ``digest``, a digest of the whole standard row tells different rows of an incident apart.
+    """
+    seg = segment_code(F.col("line"))
+    by_code = {STANDARD_VIEWS[view]["code"]: view for view in picks}
+    chosen: dict[str, Column] = {}
+
+    def choose(name: str, code: str, value: Column) -> None:
+        chosen[name] = chosen[name].when(seg == code, value) if name in chosen else F.when(seg == code, value)
+
+    for code, view in by_code.items():
+        for name, value in zip(picks[view], view_columns(view, picks[view])):
+            choose(name, code, value)
+        if digest:
+            names = standard_columns(view)[1:]
+            row = F.struct(*[c.alias(n) for n, c in zip(names, view_columns(view, names))])
+            choose("digest", code, F.sha2(F.to_json(row), 256))
+    ori, incident_no = view_columns(next(iter(picks)), ["ori", "incident_no"])
+    return lines.where(seg.isin(*by_code)).select(
+        seg.alias("segment"), F.col("nibrs_year").cast("smallint").alias("nibrs_year"), ori.alias("ori"),
+        incident_no.alias("incident_no"), *[value.alias(name) for name, value in chosen.items()])
+
+
 def standardize_raw(raw: DataFrame, view: str) -> DataFrame:
     """A standard view from a stored raw table (its fields rejoin into the line)."""
     seg = BY_CODE[STANDARD_VIEWS[view]["code"]]

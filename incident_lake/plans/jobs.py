@@ -26,7 +26,7 @@ from ..operators.enrich import (ARRESTEE_LABEL_DOMAINS, OFFENSE_LABEL_DOMAINS, P
                                 label_codes, offense_enrich)
 from ..operators.headers import std_batch_header
 from ..operators.layouts import BY_CODE, BY_TABLE, SEGMENT_CODES, SEGMENTS
-from ..operators.standard import (STANDARD_VIEWS, incident_keys, misaligned_split, standard_columns,
+from ..operators.standard import (STANDARD_VIEWS, incident_keys, misaligned_split, rows_of_views, standard_columns,
                                   standardize_lines, view_columns)
 from ..operators.tables import TableExistsError, partition_years, write_table, year_slice
 from ..operators.unreadable import unreadable_values
@@ -97,6 +97,10 @@ class Inputs:
             return std_batch_header(self.lines_of("BH", "B1", "B2", "B3"))
         return standardize_lines(self.lines_of(STANDARD_VIEWS[view]["code"]), view)
 
+    def rows_of(self, picks: dict[str, list[str]], digest: bool = False) -> DataFrame:
+        """Rows of several standard views from one pass over their lines, see ``rows_of_views``."""
+        return rows_of_views(self.lines_of(*[STANDARD_VIEWS[view]["code"] for view in picks]), picks, digest)
+
     @cached_property
     def offenses(self) -> DataFrame:
         return offense_dimension(self.table("offense_taxonomy"))
@@ -723,9 +727,11 @@ def approx_top_agencies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incident_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The one-row-per-incident table, written by file year and read back."""
     inputs = open_inputs(spark, tables_dir)
-    build = incident_reports.incident_extract_by_bucket if inputs.by_incident else incident_reports.incident_extract
-    extract = build(*[inputs.std(view) for view in (
-        "std_administrative", "std_offense", "std_victim", "std_offender", "std_arrestee", "std_property")])
+    if inputs.by_incident:
+        extract = incident_reports.incident_extract_by_bucket(*[inputs.std(view) for view in (
+            "std_administrative", "std_offense", "std_victim", "std_offender", "std_arrestee", "std_property")])
+    else:
+        extract = incident_reports.incident_extract(inputs.rows_of(incident_reports.EXTRACT_COLUMNS, digest=True))
     path = f"{new_run_dir(spark, 'extract')}/incident_extract"
     extract.write.partitionBy("nibrs_year").parquet(path)
     return spark.read.schema(extract.schema).parquet(path).select(*extract.columns)
@@ -744,15 +750,13 @@ def victim_injury_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def clearance_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clearance rates over the archives as last corrected."""
     inputs = open_inputs(spark, tables_dir).revised()
-    return incident_reports.clearance_rates(*[inputs.std(view) for view in (
-        "std_administrative", "std_offense", "std_arrestee", "std_window_arrestee", "std_window_ex_clear")],
-        inputs.offenses)
+    return incident_reports.clearance_rates(inputs.rows_of(incident_reports.CLEARANCE_COLUMNS), inputs.offenses)
 
 
 def property_recovery_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recovery rates over the archives as last corrected."""
     inputs = open_inputs(spark, tables_dir).revised()
-    return incident_reports.property_recovery_rate(inputs.std("std_property"), inputs.std("std_window_property"))
+    return incident_reports.property_recovery_rate(inputs.rows_of(incident_reports.RECOVERY_COLUMNS, digest=True))
 
 
 def agency_segment_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
