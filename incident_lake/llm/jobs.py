@@ -100,9 +100,11 @@ def url_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lm_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document under a network trained on all of them."""
-    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
-    vocabulary = lm_score.learn_vocabulary(docs)
-    return lm_score.score_documents(docs, vocabulary, lm_score.train(docs, vocabulary)).drop("text")
+    coded = lm_score.encoded(load_table(spark, tables_dir, "documents").select("doc_id", "text"), "text", "codes")
+    stored = new_run_dir(spark, "word_codes")
+    coded.select("doc_id", "codes").write.parquet(stored)  # read three times: for counts, training and scores
+    coded = spark.read.parquet(stored)
+    return lm_score.score_documents(coded, lm_score.train(coded, "codes"), "codes")
 
 
 def quality_grade_job(spark: SparkSession, tables_dir: str) -> DataFrame:

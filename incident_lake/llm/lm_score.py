@@ -1,15 +1,14 @@
 """Language-model scores: how well a small network predicts each word from the words on both sides.
 
-The network sees two words before and two after a masked word.  Words are numbered by falling frequency.
-The network first predicts a word's class, the length of its number in binary, and then the number's other
-digits one by one, each from the same context.  So every word of the vocabulary has a probability of its own
-that depends on its neighbours, at a cost that grows with the logarithm of the vocabulary.  A document's
-score is the mean log-probability of its words (a pseudo-likelihood).
-
-The vocabulary grows with the corpus: it holds every word that occurs ``min_count`` times.  Rarer words are
-predicted as one class, whose probability they share evenly.  Every word of every document trains: each task runs through
-its own share from the same start, and the tasks' weights are averaged by the number of words they learnt
-from, over the tasks that met them.
+A word is known by the ``CODE_BITS`` bits of its hash, so any text can be read without a list of words, and
+the memory of a task is the same for every corpus.  Words with equal codes share a probability.  The network
+sees two words before and two after a masked word, and predicts its code in ``DIGITS`` digits: each digit
+starts from its frequency after the digits before it, counted in all documents, and the context shifts it.
+A document's score is the mean log-probability of its words (a pseudo-likelihood).
+
+Every word of every document trains.  Documents are dealt by the hash of their words to shares of about
+``NETWORK_WORDS`` words.  Each share trains a network from the same start, and the weights are averaged by the
+number of words learnt.  The number of shares follows from the corpus, not from the machines.
 """
 
 from __future__ import annotations
@@ -20,208 +19,187 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from ..session import checkpointed
-from .columns import words
+from .columns import free_name, words
 
-WINDOW = 2
-EMBED, HIDDEN = 12, 32
-_BATCH, _SCORE_BATCH, _RATE = 512, 8192, 0.05
-_AROUND = np.array([i for i in range(-WINDOW, WINDOW + 1) if i])
-_ROWS = 1 << 14  # rows of a weight table that travel together
+DIGITS, BASE_BITS = 5, 4
+CODE_BITS, BASE = DIGITS * BASE_BITS, 1 << BASE_BITS
+SEEN_BITS = 16  # of a neighbour's code, as many bits choose its embedding
+WINDOW, EMBED, HIDDEN = 2, 12, 32
+NETWORK_WORDS = 1 << 22
+_GAP = 1 << CODE_BITS  # stands between texts
+_AROUND = [i for i in range(-WINDOW, WINDOW + 1) if i]
+_LANES, _RUN, _SCORE_RUN, _RATE = 32, 64, 2048, 0.05
+_BLOCK = 1 << 14  # weights that travel together
 
 
-def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``rows``, and the sum of the values of each."""
-    order = np.argsort(rows)
-    ordered = rows[order]
-    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
-    return ordered[starts], np.add.reduceat(values.take(order, 0), starts, axis=0) if len(rows) else values
+def encoded(docs: DataFrame, text: str, codes: str) -> DataFrame:
+    """``docs`` with the codes of the lower-case words of ``text`` in order; none for null."""
+    return docs.withColumn(codes, F.transform(words(F.lower(text)), lambda w: F.pmod(F.xxhash64(w), F.lit(1 << CODE_BITS)).cast("int")))
+
+
+def code_counts(coded: DataFrame, codes: str) -> np.ndarray:
+    """How often each code occurs in all documents: ``2 ** CODE_BITS`` numbers, whatever the corpus."""
+    found = coded.select(F.explode(codes).alias("code")).groupBy("code").count().toArrow()
+    counts = np.zeros(1 << CODE_BITS)
+    counts[found.column(0).to_numpy()] = found.column(1).to_numpy()
+    return counts
+
+
+def digit_frequencies(counts: np.ndarray) -> np.ndarray:
+    """Log-frequency of each digit after the digits before it: the rows of the first digit, the second, and so on."""
+    levels, below = [], counts + 0.01
+    for _ in range(DIGITS):
+        below = below.reshape(-1, BASE)
+        levels.append(np.log(below / below.sum(1, keepdims=True)))
+        below = below.sum(1)
+    return np.concatenate(levels[::-1]).astype(np.float32)
 
 
 class Network:
-    """Weight tables: embeddings of the context words, a hidden layer, class scores and one row per digit to choose."""
+    """Embeddings of the neighbours, a hidden layer, and the shift that it gives to each value of each digit."""
 
-    def __init__(self, vocabulary: int):
-        self.size = vocabulary
-        classes, side = vocabulary.bit_length() + 1, 2 * WINDOW * EMBED
+    def __init__(self, frequencies: np.ndarray):
         rng = np.random.default_rng(0)
-        drawn = [rng.standard_normal(s, np.float32) * np.float32(0.1) for s in ((vocabulary + 2, EMBED), (side, HIDDEN), (HIDDEN, classes))]
-        digits = (1 << max(classes - 2, 0)) + vocabulary // 2 + 1
-        flat = [np.zeros(s, np.float32) for s in ((1, HIDDEN), (1, classes), (digits, HIDDEN + 1))]
-        self.tables = [drawn[0], drawn[1], flat[0], drawn[2], flat[1], flat[2]]
-
-    def forward(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The context's embeddings, the hidden layer and the log-probability of each class."""
-        embed, w1, b1, w2, b2, _ = self.tables
-        seen = embed.take(context, 0).reshape(len(context), -1)
+        shapes = ((1 << SEEN_BITS) + 1, EMBED), (len(_AROUND) * EMBED, HIDDEN), (1, HIDDEN), (HIDDEN, DIGITS * BASE)
+        self.tables = [rng.standard_normal(s, np.float32) * np.float32(0.1) for s in shapes]
+        self.frequencies = frequencies
+
+    def forward(self, line: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple, np.ndarray]:
+        """For runs of codes with ``WINDOW`` more at both ends: the neighbours' embeddings, the hidden layer,
+        the odds of each digit's values with their sum, and the log-probability of each word."""
+        embed, w1, b1, w2 = self.tables
+        size = line.shape[1] - 2 * WINDOW
+        each = embed.take(line >> CODE_BITS - SEEN_BITS, 0)
+        seen = np.concatenate([each[:, WINDOW + i:WINDOW + i + size] for i in _AROUND], 2).reshape(-1, len(w1))
         hidden = np.tanh(seen @ w1 + b1)
-        logits = hidden @ w2 + b2
-        logits -= logits.max(1, keepdims=True)
-        return seen, hidden, logits - np.log(np.exp(logits).sum(1, keepdims=True))
-
-    def digits(self, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Each target's class; and for every digit after the first: its target's place, its table row, its value.
-
-        A digit that can only be 0, as no word has so high a number, is no choice and is left out.
-        """
-        kind = np.frexp(target.astype(np.float64))[1]
-        depth = np.maximum(kind - 1, 0)
-        owner = np.repeat(np.arange(len(target), dtype=np.int32), depth)
-        left = np.cumsum(depth, dtype=np.int32).take(owner) - np.arange(len(owner), dtype=np.int32)  # digits still to choose
-        number = target.take(owner)
-        before = number >> left
-        free = (2 * before + 1 << left - 1) <= self.size
-        rows = (1 << depth).take(owner) + before
-        return kind, owner[free], rows[free], (number >> left - 1 & 1)[free]
-
-    def log_prob(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Log-probability of each target word; rare words, number 0, have that of all rare words together."""
-        _, hidden, log_p = self.forward(context)
-        kind, owner, rows, digit = self.digits(target)
-        full = np.pad(hidden, ((0, 0), (0, 1)), constant_values=1)
-        logit = np.einsum("ij,ij->i", self.tables[5].take(rows, 0), full.take(owner, 0)) * (2 * digit - 1).astype(hidden.dtype)
-        chosen = np.minimum(logit, 0) - np.log1p(np.exp(-np.abs(logit)))
-        return log_p[np.arange(len(target)), kind] + np.bincount(owner, chosen, len(target))
-
-    def learn(self, context: np.ndarray, target: np.ndarray, squares: list[np.ndarray]) -> None:
+        word = np.minimum(line[:, WINDOW:WINDOW + size].ravel(), _GAP - 1)[:, None]
+        level = np.arange(DIGITS)
+        row = (word >> BASE_BITS * (DIGITS - level)) + ((1 << BASE_BITS * level) - 1) // (BASE - 1)
+        digit = np.arange(len(word) * DIGITS) * BASE + ((word >> BASE_BITS * (DIGITS - 1 - level)) & BASE - 1).ravel()
+        share = (hidden @ w2).reshape(-1, BASE)
+        share += self.frequencies.take(row.ravel(), 0)
+        np.minimum(share, 80, out=share)
+        chosen = share.ravel().take(digit)
+        np.exp(share, out=share)
+        total = share @ np.ones(BASE, share.dtype)
+        return seen, hidden, (share, total, digit), (chosen - np.log(total)).reshape(-1, DIGITS).sum(1)
+
+    def learn(self, line: np.ndarray, squares: list[np.ndarray]) -> None:
         """One step of gradient descent, with step sizes by each table row's past mean squared gradients (``squares``)."""
-        _, w1, _, w2, _, choice = self.tables
-        seen, hidden, log_p = self.forward(context)
-        kind, owner, rows, digit = self.digits(target)
-        error = np.exp(log_p)
-        error[np.arange(len(target)), kind] -= 1
-        error /= len(target)
-        back = error @ w2.T
-        full = np.pad(hidden, ((0, 0), (0, 1)), constant_values=1).take(owner, 0)
-        weights = choice.take(rows, 0)
-        logit = np.einsum("ij,ij->i", weights, full)
-        slope = (((1 + np.tanh(logit / 2)) / 2 - digit) / len(target)).astype(hidden.dtype)[:, None]
-        if len(owner):
-            starts = np.flatnonzero(np.diff(owner, prepend=-1))
-            back[owner[starts]] += np.add.reduceat(slope * weights, starts, axis=0)[:, :-1]
-        back *= 1 - hidden ** 2
+        embed, w1, _, w2 = self.tables
+        size = line.shape[1] - 2 * WINDOW
+        seen, hidden, (error, total, digit), _ = self.forward(line)
+        error /= total[:, None]
+        is_word = line[:, WINDOW:WINDOW + size].ravel() != _GAP
+        error.ravel()[digit] -= 1
+        error = error.reshape(len(hidden), -1)
+        error *= (is_word / max(is_word.sum(), 1)).astype(error.dtype)[:, None]
+        back = (error @ w2.T) * (1 - hidden * hidden)
+        to_seen = (back @ w1.T).reshape(len(line), size, len(_AROUND), EMBED)
+        each = np.zeros((*line.shape, EMBED), back.dtype)
+        for k, i in enumerate(_AROUND):
+            each[:, WINDOW + i:WINDOW + i + size] += to_seen[:, :, k]
+        rows = (line >> CODE_BITS - SEEN_BITS).ravel()
+        order = np.argsort(rows)
+        rows = rows[order]
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
         every = slice(None)
-        steps = [_summed(context.ravel(), (back @ w1.T).reshape(-1, EMBED)), (every, seen.T @ back), (every, back.sum(0, keepdims=True)),
-                 (every, hidden.T @ error), (every, error.sum(0, keepdims=True)), _summed(rows, slope * full)]
+        steps = [(rows[starts], np.add.reduceat(each.reshape(-1, EMBED).take(order, 0), starts, axis=0)),
+                 (every, seen.T @ back), (every, back.sum(0, keepdims=True)), (every, hidden.T @ error)]
         for table, past, (at, step) in zip(self.tables, squares, steps):
             past[at] += np.einsum("ij,ij->i", step, step) / step.shape[1]
             table[at] -= step * (_RATE / (np.sqrt(past[at]) + 1e-6))[:, None]
 
 
-class Vocabulary:
-    """Word numbers by falling frequency from 1, 0 for all rarer words; and the log-share of each of those."""
-
-    def __init__(self, listed: list[str], distinct: int):
-        self.number = {w: i for i, w in enumerate(listed, 1)}
-        self.rare = -float(np.log(max(distinct - len(listed), 1)))
-
-    def numbers(self, text: str | None) -> np.ndarray:
-        found = (text or "").lower().split()
-        return np.fromiter(map(self.number.get, found, [0] * len(found)), np.int32, len(found))
+def _joined(codes: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' codes in one line with gaps around each text, and each text's number of words."""
+    counts = codes.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    flat = codes.flatten().to_numpy(zero_copy_only=False)
+    line = np.full(len(flat) + WINDOW * (len(counts) + 1), _GAP, np.int32)
+    line[np.arange(len(flat)) + WINDOW * (1 + np.repeat(np.arange(len(counts)), counts))] = flat
+    return line, counts
 
-    def joined(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' numbers in one line, with a number of no word between them; and each text's number of words."""
-        gap = np.full(WINDOW, len(self.number) + 1, np.int32)
-        parts, counts = [gap], []
-        for text in texts:
-            parts += [self.numbers(text.as_py()), gap]
-            counts.append(len(parts[-2]))
-        return np.concatenate(parts), np.array(counts, np.int64)
 
-
-def learn_vocabulary(docs: DataFrame, text: str = "text", min_count: int = 5) -> Vocabulary:
-    """The lower-case words that occur at least ``min_count`` times in all documents; ties go by the word."""
-    counts = checkpointed(docs.select(F.explode(words(F.lower(text))).alias("word")).groupBy("word").count())
-    listed = counts.where(F.col("count") >= min_count).orderBy(F.desc("count"), "word").select("word").toArrow()
-    return Vocabulary(listed.column(0).to_pylist(), counts.count())
-
-
-def _packed(network: Network, squares: list[np.ndarray], seen: int) -> Iterator[pa.RecordBatch]:
-    """The rows of each weight table that have learnt, in blocks of ``_ROWS``."""
-    for k, (table, past) in enumerate(zip(network.tables, squares)):
-        for at in range(0, len(table), _ROWS):
-            rows = np.flatnonzero(past[at:at + _ROWS]).astype(np.int32)
-            if len(rows):
-                yield pa.record_batch([pa.array([k], pa.int32()), pa.array([at], pa.int32()), pa.array([seen], pa.int64()),
-                                       pa.array([rows.tobytes()]), pa.array([table[at + rows].tobytes()])],
-                                      names=["part", "first", "seen", "rows", "weights"])
+def _runs(line: np.ndarray, lanes: int, run: int) -> Iterator[np.ndarray]:
+    """``line`` cut into ``lanes`` parts that are read side by side, ``run`` words of each at a time with their neighbours."""
+    steps = max(-(-(len(line) - 2 * WINDOW) // (lanes * run)), 0)
+    line = np.pad(line, (0, max(lanes * run * steps + 2 * WINDOW - len(line), 0)), constant_values=_GAP)
+    at = np.arange(lanes)[:, None] * (run * steps) + np.arange(run + 2 * WINDOW)
+    for k in range(steps):
+        yield line[at + k * run]
 
 
 def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks from ``_packed``, those of the same rows averaged by ``seen``."""
-    sums: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+    """One row for each block of weights: its mean over the networks by the words they learnt."""
+    sums: dict[int, list] = {}
     for batch in batches:
-        for part, first, seen, rows, weights in zip(*(c.to_pylist() for c in batch.columns)):
-            rows = np.frombuffer(rows, np.int32)
-            weights = np.frombuffer(weights, np.float32).reshape(len(rows), -1)
-            if (part, first) not in sums:
-                sums[part, first] = np.zeros((_ROWS, weights.shape[1])), np.zeros(_ROWS)
-            total, count = sums[part, first]
-            total[rows] += weights * np.float64(seen)
-            count[rows] += seen
-    for (part, first), (total, count) in sums.items():
-        rows = np.flatnonzero(count).astype(np.int32)
-        mean = (total[rows] / count[rows, None]).astype(np.float32)
-        yield pa.record_batch([pa.array([part], pa.int32()), pa.array([first], pa.int32()), pa.array([0], pa.int64()),
-                               pa.array([rows.tobytes()]), pa.array([mean.tobytes()])], names=batch.schema.names)
-
-
-def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> Network:
-    """The average of the networks that the tasks train, one task per core, weighted by the words they masked."""
-    cluster = docs.sparkSession.sparkContext
-    shared = cluster.broadcast(vocabulary)
+        for block, seen, weights in zip(*(c.to_pylist() for c in batch.columns)):
+            total = sums.setdefault(block, [0, 0.0])
+            total[0] += seen
+            total[1] = total[1] + np.frombuffer(weights, np.float32) * np.float64(seen)
+    for block, (seen, total) in sums.items():
+        yield pa.record_batch([pa.array([block], pa.int32()), pa.array([seen], pa.int64()),
+                               pa.array([(total / seen).astype(np.float32).tobytes()])], names=["block", "seen", "weights"])
+
+
+def train(coded: DataFrame, codes: str) -> Network:
+    """The average of the networks that the shares of the documents train."""
+    counts = code_counts(coded, codes)
+    network = Network(digit_frequencies(counts))
+    shared = coded.sparkSession.sparkContext.broadcast(network.frequencies)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        network, seen = Network(len(known.number)), 0
-        squares = [np.zeros(len(t), np.float32) for t in network.tables]
+        own, seen = Network(shared.value), 0
+        squares = [np.zeros(len(t), np.float32) for t in own.tables]
         for batch in batches:
-            line, _ = known.joined(batch.column(0))
-            places = np.flatnonzero(line <= network.size)
-            order = np.random.default_rng(len(places)).permutation(places)
-            for at in range(0, len(order), _BATCH):
-                now = order[at:at + _BATCH]
-                network.learn(line[now[:, None] + _AROUND], line[now], squares)
-            seen += len(order)
-        yield from _packed(network, squares, seen)
-
-    kind = "part int, first int, seen long, rows binary, weights binary"
-    parts = docs.select(text).coalesce(cluster.defaultParallelism).mapInArrow(run, kind)
-    network = Network(len(vocabulary.number))
-    for part, first, _, rows, weights in parts.repartition("part", "first").mapInArrow(_averaged, kind).toLocalIterator():
-        rows = np.frombuffer(rows, np.int32)
-        network.tables[part][first + rows] = np.frombuffer(weights, np.float32).reshape(len(rows), -1)
+            line, lengths = _joined(batch.column(0))
+            seen += int(lengths.sum())
+            for part in _runs(line, _LANES, _RUN):
+                own.learn(part, squares)
+        flat = np.concatenate([t.ravel() for t in own.tables])
+        for at in range(0, len(flat) if seen else 0, _BLOCK):
+            yield pa.record_batch([pa.array([at // _BLOCK], pa.int32()), pa.array([seen], pa.int64()),
+                                   pa.array([flat[at:at + _BLOCK].tobytes()])], names=["block", "seen", "weights"])
+
+    kind = "block int, seen long, weights binary"
+    shares = int(counts.sum()) // NETWORK_WORDS + 1
+    # Sorted, so that every run learns from the texts in the same order.
+    dealt = (coded.select(codes, F.xxhash64(codes).alias("share")).where(F.size(codes) > 0)
+             .repartition(shares, "share").sortWithinPartitions("share").select(codes))
+    means = dealt.mapInArrow(run, kind).repartition("block").mapInArrow(_averaged, kind).toArrow().sort_by("block")
     shared.unpersist()
+    if means.num_rows:
+        flat = np.frombuffer(b"".join(means.column("weights").to_pylist()), np.float32)
+        ends = np.cumsum([t.size for t in network.tables])
+        network.tables = [part.reshape(t.shape) for part, t in zip(np.split(flat, ends[:-1]), network.tables)]
     return network
 
 
-def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: Network, text: str = "text", n_words: str = "lm_words",
+def score_documents(coded: DataFrame, network: Network, codes: str, n_words: str = "lm_words",
                     log_prob: str = "lm_log_prob", score: str = "lm_score") -> DataFrame:
-    """``docs`` with the number of words, their summed log-probability and its mean per word.
+    """``coded`` with the number of words, their summed log-probability and its mean per word, without ``codes``.
 
-    Texts that are null or have no words have 0 words, a sum of 0 and a null mean.
+    Texts that are null or have no words have 0 words, a sum of 0 and a null mean.  Columns of the new names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, network))
-    place = docs.columns.index(text)
+    shared = coded.sparkSession.sparkContext.broadcast(network)
+    result = free_name(coded, "result")
+    kept = [f for f in coded.schema.fields if f.name not in (codes, n_words, log_prob, score)]
+    names = [f.name for f in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, net = shared.value
+        net = shared.value
         for batch in batches:
-            line, counts = known.joined(batch.column(place))
-            places = np.flatnonzero(line <= net.size)
-            owner = np.repeat(np.arange(len(counts)), counts)
+            line, counts = _joined(batch.column(len(names)))
+            found = [net.forward(part)[3] for part in _runs(line, 1, _SCORE_RUN)]
             sums = np.zeros(len(counts))
-            for at in range(0, len(places), _SCORE_BATCH):
-                now = places[at:at + _SCORE_BATCH]
-                target = line[now]
-                log_p = net.log_prob(line[now[:, None] + _AROUND], target) + np.where(target > 0, 0, known.rare)
-                np.add.at(sums, owner[at:at + _SCORE_BATCH], log_p)
-            mean = [s / n if n else None for s, n in zip(sums, counts)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(counts, pa.int64()), pa.array(sums, pa.float64()),
-                                              pa.array(mean, pa.float64())], names=[*batch.schema.names, n_words, log_prob, score])
-
-    from pyspark.sql.types import DoubleType, LongType, StructField, StructType
-
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(n_words, LongType()),
-                                            StructField(log_prob, DoubleType()), StructField(score, DoubleType())]))
+            if found:
+                log_p = np.concatenate(found)[:len(line) - 2 * WINDOW][line[WINDOW:-WINDOW] != _GAP]
+                sums = np.bincount(np.repeat(np.arange(len(counts)), counts), log_p, len(counts))
+            mean = [s / n if n else None for s, n in zip(sums.tolist(), counts.tolist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(counts), pa.array(sums), pa.array(mean, pa.float64())],
+                                             names=[*names, n_words, log_prob, score])
+
+    return coded.select(*names, F.col(codes).alias(result)).mapInArrow(run, StructType(
+        [*kept, StructField(n_words, LongType()), StructField(log_prob, DoubleType()), StructField(score, DoubleType())]))

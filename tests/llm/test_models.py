@@ -38,33 +38,55 @@ def test_grades_of_odd_rows(spark):
         assert len(got) == len(ODD) and all(0 <= r.top_probability <= 1 for r in got)
 
 
-def test_gradient_matches_differences():
+def scores(spark, learnt, rows):
+    """The scores of ``rows`` under a network that learnt from the texts ``learnt``."""
+    coded = [lm_score.encoded(spark.createDataFrame(r, "doc_id long, text string"), "text", "codes").drop("text") for r in (learnt, rows)]
+    return {r.doc_id: r for r in lm_score.score_documents(coded[1], lm_score.train(coded[0], "codes"), "codes").collect()}
+
+
+def small_network():
+    """Random weights in double precision, and codes of two runs with a gap in one."""
     rng = np.random.default_rng(1)
-    context, target = rng.integers(0, 12, (6, 4)), np.array([0, 1, 5, 8, 9, 10])
-    loss = lambda net: -net.log_prob(context, target).mean()
-    net = lm_score.Network(10)
-    net.tables = [t + rng.standard_normal(t.shape) * 0.1 for t in net.tables]  # in double precision
+    net = lm_score.Network(lm_score.digit_frequencies(rng.integers(0, 9, 1 << lm_score.CODE_BITS)).astype(float))
+    net.tables = [t + rng.standard_normal(t.shape) * 0.1 for t in net.tables]
+    line = rng.integers(0, 1 << lm_score.CODE_BITS, (2, 7))
+    line[1, 3] = lm_score._GAP
+    return net, line
+
+
+def test_gradient_matches_differences():
+    net, line = small_network()
+    words = line[:, 2:-2].ravel() != lm_score._GAP
+    loss = lambda: -net.forward(line)[3][words].mean()
     start, squares = [t.copy() for t in net.tables], [np.zeros(len(t)) for t in net.tables]
-    net.learn(context, target, squares)
+    net.learn(line, squares)
     moved = [(k, i) for k, past in enumerate(squares) for i in np.flatnonzero(past > 1e-8)]
-    assert {k for k, _ in moved} == set(range(6))
-    for k, i in moved:
+    assert {k for k, _ in moved} == set(range(4))
+    net.tables = start
+    for k, i in moved[::3]:
         slopes = []
         for j in range(start[k].shape[1]):
-            net.tables = [t.copy() for t in start]
             net.tables[k][i, j] += 1e-5
-            up = loss(net)
+            up = loss()
             net.tables[k][i, j] -= 2e-5
-            slopes.append((up - loss(net)) / 2e-5)
+            slopes.append((up - loss()) / 2e-5)
+            net.tables[k][i, j] += 1e-5
         assert np.isclose(np.square(slopes).mean(), squares[k][i], rtol=1e-2, atol=1e-9)
 
 
-def test_probabilities_of_all_words_sum_to_one():
-    for size in (0, 1, 2, 7, 8, 100):
-        net = lm_score.Network(size)
-        net.tables = [t + np.random.default_rng(k).standard_normal(t.shape) for k, t in enumerate(net.tables)]
-        every = np.arange(size + 1, dtype=np.int32)
-        assert np.isclose(np.exp(net.log_prob(np.zeros((size + 1, 4), np.int32), every)).sum(), 1)
+def test_log_probability_digit_by_digit():
+    """Against a plain calculation for one word, whose digits' shares each sum to one."""
+    net, line = small_network()
+    embed, w1, b1, w2 = net.tables
+    around = np.concatenate([embed[line[0, i] >> lm_score.CODE_BITS - lm_score.SEEN_BITS] for i in (1, 2, 4, 5)])
+    shift = (np.tanh(around @ w1 + b1[0]) @ w2).reshape(lm_score.DIGITS, lm_score.BASE)
+    expected, first, before = 0.0, 0, 0
+    for k in range(lm_score.DIGITS):
+        digit = int(line[0, 3]) // lm_score.BASE ** (lm_score.DIGITS - 1 - k) % lm_score.BASE
+        odds = np.exp(net.frequencies[first + before] + shift[k])
+        expected += np.log(odds[digit] / odds.sum())
+        first, before = first + lm_score.BASE ** k, before * lm_score.BASE + digit
+    assert np.isclose(net.forward(line)[3][1], expected)
 
 
 def test_infrequent_words_depend_on_their_neighbours(spark):
@@ -72,15 +94,11 @@ def test_infrequent_words_depend_on_their_neighbours(spark):
     rng = random.Random(29)
     pairs = [(f"l{i}", f"r{i}") for i in range(300)]
     line = lambda chosen: " ".join(w for pair in chosen for w in pair)
-    docs = spark.createDataFrame([(i, line(rng.choices(pairs, k=100))) for i in range(3000)], "doc_id long, text string").coalesce(2)
-    vocabulary = lm_score.learn_vocabulary(docs)
-    assert len(vocabulary.number) == 600
-    network = lm_score.train(docs, vocabulary)
+    learnt = [(i, line(rng.choices(pairs, k=100))) for i in range(3000)]
     right = [rng.choices(pairs, k=100) for _ in range(20)]
     wrong = [[(a, b) for (a, _), (_, b) in zip(chosen, chosen[1:] + chosen[:1])] for chosen in right]
-    rows = [(i, line(chosen)) for i, chosen in enumerate(right + wrong)]
-    got = {r.doc_id: r.lm_score for r in lm_score.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary, network).collect()}
-    assert all(got[i] > got[20 + i] + 1.5 for i in range(20))
+    got = scores(spark, learnt, [(i, line(chosen)) for i, chosen in enumerate(right + wrong)])
+    assert all(got[i].lm_score > got[20 + i].lm_score + 1.5 for i in range(20))
 
 
 def test_scores_prefer_words_in_order(spark):
@@ -88,26 +106,29 @@ def test_scores_prefer_words_in_order(spark):
     rng = random.Random(23)
     pattern = lambda: " ".join(f"{rng.choice(['the', 'a'])} {rng.choice(['dog', 'cat'])} {rng.choice(['sees', 'hears'])} it ." for _ in range(12))
     texts = [pattern() for _ in range(1200)]
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(2)
-    vocabulary = lm_score.learn_vocabulary(docs)
-    network = lm_score.train(docs, vocabulary)
     fresh = [pattern() for _ in range(40)]
     shuffled = [" ".join(rng.sample(t.split(), len(t.split()))) for t in fresh]
-    rows = [(i, t) for i, t in enumerate([*fresh, *shuffled, *ODD])]
-    got = {r.doc_id: r for r in lm_score.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary, network).collect()}
+    got = scores(spark, list(enumerate(texts)), list(enumerate([*fresh, *shuffled, *ODD])))
     assert all(got[i].lm_score > got[40 + i].lm_score for i in range(40))
     assert (got[80].lm_words, got[80].lm_log_prob, got[80].lm_score) == (0, 0.0, None)
     assert got[84].lm_words == 3 and got[84].lm_score < 0
 
 
 def test_every_word_of_a_short_text_trains(spark):
-    docs = spark.range(0, 20000, 1, 2).selectExpr("id doc_id", "'ka to' text")
-    vocabulary = lm_score.learn_vocabulary(docs)
-    scored = lm_score.score_documents(docs.limit(1), vocabulary, lm_score.train(docs, vocabulary))
-    assert scored.first().lm_score > -0.3
+    assert scores(spark, [(i, "ka to") for i in range(20000)], [(0, "ka to")])[0].lm_score > -0.3
+
+
+def test_scores_do_not_depend_on_the_partitions(spark, monkeypatch):
+    monkeypatch.setattr(lm_score, "NETWORK_WORDS", 4000)
+    rng = random.Random(31)
+    docs = spark.createDataFrame([(i, sentence(rng, rng.randint(1, 90))) for i in range(400)], "doc_id long, text string")
+    got = []
+    for parts in (1, 7):
+        coded = lm_score.encoded(docs.repartition(parts), "text", "codes")
+        got.append({r.doc_id: r.lm_score for r in lm_score.score_documents(coded, lm_score.train(coded, "codes"), "codes").collect()})
+    assert all(abs(got[0][i] - got[1][i]) < 1e-4 for i in got[0])
 
 
 def test_no_documents(spark):
-    docs = spark.createDataFrame([], "doc_id long, text string")
-    vocabulary = lm_score.learn_vocabulary(docs)
-    assert lm_score.score_documents(docs, vocabulary, lm_score.train(docs, vocabulary)).count() == 0
+    assert scores(spark, [], []) == {}
+    assert scores(spark, [], [(1, "ka to")])[1].lm_words == 2
