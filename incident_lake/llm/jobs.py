@@ -104,7 +104,7 @@ def lm_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = new_run_dir(spark, "word_codes")
     coded.select("doc_id", "codes").write.parquet(stored)  # read three times: for counts, training and scores
     coded = spark.read.parquet(stored)
-    return lm_score.score_documents(coded, lm_score.train(coded, "codes"), "codes")
+    return lm_score.score_documents(coded, lm_score.train(coded, "codes", "doc_id"), "codes")
 
 
 def quality_grade_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ sees two words before and two after a masked word, and predicts its code in ``DI
 starts from its frequency after the digits before it, counted in all documents, and the context shifts it.
 A document's score is the mean log-probability of its words (a pseudo-likelihood).
 
-Every word of every document trains.  Documents are dealt by the hash of their words to shares of about
+Every word of every document trains.  Documents are dealt by hash to shares of about
 ``NETWORK_WORDS`` words.  Each share trains a network from the same start, and the weights are averaged by the
 number of words learnt.  The number of shares follows from the corpus, not from the machines.
 """
@@ -31,7 +31,7 @@ NETWORK_WORDS = 1 << 22
 _GAP = 1 << CODE_BITS  # stands between texts
 _AROUND = [i for i in range(-WINDOW, WINDOW + 1) if i]
 _LANES, _RUN, _SCORE_RUN, _RATE = 32, 64, 2048, 0.05
-_BLOCK = 1 << 14  # weights that travel together
+_ROWS = 1 << 12  # rows of a weight table that travel together
 
 
 def encoded(docs: DataFrame, text: str, codes: str) -> DataFrame:
@@ -131,21 +131,43 @@ def _runs(line: np.ndarray, lanes: int, run: int) -> Iterator[np.ndarray]:
         yield line[at + k * run]
 
 
-def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each block of weights: its mean over the networks by the words they learnt."""
-    sums: dict[int, list] = {}
-    for batch in batches:
-        for block, seen, weights in zip(*(c.to_pylist() for c in batch.columns)):
-            total = sums.setdefault(block, [0, 0.0])
-            total[0] += seen
-            total[1] = total[1] + np.frombuffer(weights, np.float32) * np.float64(seen)
-    for block, (seen, total) in sums.items():
-        yield pa.record_batch([pa.array([block], pa.int32()), pa.array([seen], pa.int64()),
-                               pa.array([(total / seen).astype(np.float32).tobytes()])], names=["block", "seen", "weights"])
+def _packed(network: Network, squares: list[np.ndarray], seen: int) -> Iterator[pa.RecordBatch]:
+    """The rows of each weight table that have learnt, in blocks of ``_ROWS``."""
+    for k, (table, past) in enumerate(zip(network.tables, squares)):
+        for at in range(0, len(table), _ROWS):
+            rows = np.flatnonzero(past[at:at + _ROWS]).astype(np.int32)
+            if len(rows):
+                yield _block(k, at, seen, rows, table[at + rows])
+
+
+def _block(part: int, first: int, seen: int, rows: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([part], pa.int32()), pa.array([first], pa.int32()), pa.array([seen], pa.int64()),
+                            pa.array([rows.tobytes()]), pa.array([weights.astype(np.float32).tobytes()])],
+                           names=["part", "first", "seen", "rows", "weights"])
 
 
-def train(coded: DataFrame, codes: str) -> Network:
-    """The average of the networks that the shares of the documents train."""
+def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each block: the mean of each row over the networks that met it, by the words they learnt."""
+    sums: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+    for batch in batches:
+        for part, first, seen, rows, weights in zip(*(c.to_pylist() for c in batch.columns)):
+            rows = np.frombuffer(rows, np.int32)
+            weights = np.frombuffer(weights, np.float32).reshape(len(rows), -1)
+            if (part, first) not in sums:
+                sums[part, first] = np.zeros((_ROWS, weights.shape[1])), np.zeros(_ROWS)
+            total, count = sums[part, first]
+            total[rows] += weights * np.float64(seen)
+            count[rows] += seen
+    for (part, first), (total, count) in sums.items():
+        rows = np.flatnonzero(count).astype(np.int32)
+        yield _block(part, first, 0, rows, total[rows] / count[rows, None])
+
+
+def train(coded: DataFrame, codes: str, *keys: str) -> Network:
+    """The average of the networks that the shares of the documents train.
+
+    ``keys`` are columns that tell copies of a text apart, so that many copies spread over the shares.
+    """
     counts = code_counts(coded, codes)
     network = Network(digit_frequencies(counts))
     shared = coded.sparkSession.sparkContext.broadcast(network.frequencies)
@@ -158,22 +180,18 @@ def train(coded: DataFrame, codes: str) -> Network:
             seen += int(lengths.sum())
             for part in _runs(line, _LANES, _RUN):
                 own.learn(part, squares)
-        flat = np.concatenate([t.ravel() for t in own.tables])
-        for at in range(0, len(flat) if seen else 0, _BLOCK):
-            yield pa.record_batch([pa.array([at // _BLOCK], pa.int32()), pa.array([seen], pa.int64()),
-                                   pa.array([flat[at:at + _BLOCK].tobytes()])], names=["block", "seen", "weights"])
+        yield from _packed(own, squares, seen)
 
-    kind = "block int, seen long, weights binary"
+    kind = "part int, first int, seen long, rows binary, weights binary"
     shares = int(counts.sum()) // NETWORK_WORDS + 1
     # Sorted, so that every run learns from the texts in the same order.
-    dealt = (coded.select(codes, F.xxhash64(codes).alias("share")).where(F.size(codes) > 0)
+    dealt = (coded.select(codes, F.xxhash64(codes, *keys).alias("share")).where(F.size(codes) > 0)
              .repartition(shares, "share").sortWithinPartitions("share").select(codes))
-    means = dealt.mapInArrow(run, kind).repartition("block").mapInArrow(_averaged, kind).toArrow().sort_by("block")
+    means = dealt.mapInArrow(run, kind).repartition("part", "first").mapInArrow(_averaged, kind).toArrow()
     shared.unpersist()
-    if means.num_rows:
-        flat = np.frombuffer(b"".join(means.column("weights").to_pylist()), np.float32)
-        ends = np.cumsum([t.size for t in network.tables])
-        network.tables = [part.reshape(t.shape) for part, t in zip(np.split(flat, ends[:-1]), network.tables)]
+    for part, first, _, rows, weights in zip(*(c.to_pylist() for c in means.columns)):
+        rows = np.frombuffer(rows, np.int32)
+        network.tables[part][first + rows] = np.frombuffer(weights, np.float32).reshape(len(rows), -1)
     return network
 
 

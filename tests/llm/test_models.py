@@ -125,7 +125,7 @@ def test_scores_do_not_depend_on_the_partitions(spark, monkeypatch):
     got = []
     for parts in (1, 7):
         coded = lm_score.encoded(docs.repartition(parts), "text", "codes")
-        got.append({r.doc_id: r.lm_score for r in lm_score.score_documents(coded, lm_score.train(coded, "codes"), "codes").collect()})
+        got.append({r.doc_id: r.lm_score for r in lm_score.score_documents(coded, lm_score.train(coded, "codes", "doc_id"), "codes").collect()})
     assert all(abs(got[0][i] - got[1][i]) < 1e-4 for i in got[0])
 
 
