@@ -1,16 +1,18 @@
-"""Enrichment joins: offense attributes and code labels.
+"""Enrichment: offense attributes by a join, code labels by a lookup.
 
-Dimensions are code lists (bounded by the record format, a few hundred rows),
-so they are broadcast and the fact side is never shuffled.  All joins are left
-joins: a code missing from a list keeps its row with NULL attributes.
+Dimensions are code lists (bounded by the record format, a few hundred rows).
+Offense attributes come from a broadcast left join; labels are looked up in maps
+that are part of the plan, so any number of coded columns takes one projection.
+The fact side is never shuffled, and a code missing from a list keeps its row with
+NULL attributes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections import defaultdict
 
-from ..sources.dimensions import domain_labels
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def with_offense_attributes(facts: DataFrame, offenses: DataFrame, code_col: str,
@@ -43,14 +45,8 @@ VICTIM_LABEL_DOMAINS = [
 
 def decode_labels(std_victim: DataFrame, codes: DataFrame, columns=VICTIM_LABEL_DOMAINS) -> DataFrame:
     """Victim rows with a ``<column>_label`` for each coded demographic field."""
-    out = std_victim.select("nibrs_year", "ori", "incident_no", "victim_seq_no", *[c for c, _ in columns])
-    for column, domain in columns:
-        dim = domain_labels(codes, domain, f"_code_{column}", f"{column}_label")
-        out = out.join(F.broadcast(dim), out[column] == dim[f"_code_{column}"], "left").drop(f"_code_{column}")
-    ordered = ["nibrs_year", "ori", "incident_no", "victim_seq_no"]
-    for column, _ in columns:
-        ordered += [column, f"{column}_label"]
-    return out.select(*ordered)
+    rows = std_victim.select("nibrs_year", "ori", "incident_no", "victim_seq_no", *[c for c, _ in columns])
+    return label_codes(rows, codes, columns)
 
 
 # Coded columns of offense, property and arrestee rows, and the code-list domain that labels each.
@@ -76,11 +72,23 @@ ARRESTEE_LABEL_DOMAINS = [
 ]
 
 
+def label_maps(codes: DataFrame, domains: set[str]) -> dict[str, Column]:
+    """A map from code to label for each domain that has codes; of a repeated code, the first label in order counts."""
+    listed = codes.where(F.col("domain").isin(*domains) & F.col("code").isNotNull()).groupBy("domain", "code").agg(F.min("label").alias("label"))
+    entries = defaultdict(list)
+    for row in listed.collect():
+        entries[row.domain] += [F.lit(row.code), F.lit(row.label)]
+    return {domain: F.create_map(*pairs) for domain, pairs in entries.items()}
+
+
 def label_codes(rows: DataFrame, codes: DataFrame, domains: list[tuple[str, str]]) -> DataFrame:
     """``rows`` with a ``<column>_label`` right after each coded column; NULL where the list lacks the code."""
-    out = rows
-    for column, domain in domains:
-        out = out.join(domain_labels(codes, domain, f"_code_{column}", f"{column}_label"),
-                       F.col(column) == F.col(f"_code_{column}"), "left")
-    labelled = {column for column, _ in domains}
-    return out.select(*[name for c in rows.columns for name in ([c, f"{c}_label"] if c in labelled else [c])])
+    domain_of = dict(domains)
+    maps = label_maps(codes, set(domain_of.values()))
+
+    def label(column: str) -> Column:
+        known = maps.get(domain_of[column])
+        found = F.lit(None) if known is None else F.element_at(known, F.col(column))
+        return found.cast("string").alias(f"{column}_label")
+
+    return rows.select(*[out for c in rows.columns for out in ([F.col(c), label(c)] if c in domain_of else [F.col(c)])])

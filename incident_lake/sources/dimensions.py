@@ -30,9 +30,3 @@ def code_dimension(code_labels: DataFrame) -> DataFrame:
                 .select("domain", F.explode(F.sequence(lo, hi)).alias("n"), "label")
                 .select("domain", F.lpad(F.col("n").cast("string"), 2, "0").alias("code"), "label"))
     return code_labels.where(~ranged).select("domain", "code", "label").unionByName(expanded)
-
-
-def domain_labels(codes: DataFrame, domain: str, code_col: str, label_col: str) -> DataFrame:
-    """One domain of the code dimension as ``(code_col, label_col)`` for a join."""
-    return codes.where(F.col("domain") == F.lit(domain)).select(
-        F.col("code").alias(code_col), F.col("label").alias(label_col))
