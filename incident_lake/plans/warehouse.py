@@ -327,7 +327,8 @@ def _load_stage(spark: SparkSession, warehouse: Warehouse, stage: DataFrame, to_
 
     writes = []
     for seg in SEGMENTS:
-        raw = decode_segment(stage.where(F.col("segment") == F.lit(seg.code)), seg)
+        # Sorted for the folders while they are still lines, which take far less memory than their fields.
+        raw = decode_segment(stage.where(F.col("segment") == F.lit(seg.code)).sortWithinPartitions("nibrs_year"), seg)
         with_rows = [y for y in to_load if (y, seg.code) in present]
         writes.append((raw, warehouse.raw_path(seg.table), with_rows))
     rejects = (stage.where(F.col("segment") == F.lit(REJECTED_PARTITION))
