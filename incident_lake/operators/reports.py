@@ -284,12 +284,12 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Decoded lines occurring two or more times in one archive's data member.
 
     Lines are told apart by the SHA-256 of their text, so the shuffle carries a digest for
-    each line and not the line itself.
+    each line and not the line itself.  Equal lines have the same segment; as a key it needs
+    no text in the running aggregates, so these need no sort.
     """
-    text = F.sha2(F.encode("line", "UTF-8"), 256)
-    return (lines.groupBy("nibrs_year", "source_file", text.alias("_text"))
-            .agg(F.min("line_no").alias("first_line_no"), F.min(F.substring("line", 1, 2)).alias("segment"),
-                 F.count(F.lit(1)).alias("copies"))
+    text = F.unhex(F.sha2(F.encode("line", "UTF-8"), 256))
+    return (lines.groupBy("nibrs_year", "source_file", F.substring("line", 1, 2).alias("segment"), text.alias("_text"))
+            .agg(F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2)
             .select(F.col("nibrs_year").cast("int").alias("nibrs_year"), "source_file", "first_line_no", "segment",
                     "copies"))
