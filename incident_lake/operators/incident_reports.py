@@ -31,11 +31,14 @@ EXTRACT_COLUMNS = {
     "std_administrative": ["state_code", "incident_date", "incident_hour", "ex_cleared"], "std_offense": ["ucr_offense_code"],
     "std_victim": [], "std_offender": ["offender_seq_no"], "std_arrestee": [], "std_property": ["property_loss_type", "property_value"]}
 
+#: The views of which it counts or sums rows.  Equal rows of the others change nothing, so they need no digest.
+EXTRACT_COUNTED = ("std_victim", "std_offender", "std_arrestee", "std_property")
+
 
 def incident_extract(rows: DataFrame) -> DataFrame:
     """One row per incident with its offense codes, the numbers of people in it and the stolen value.
 
-    ``rows`` are those of ``rows_of_views`` for ``EXTRACT_COLUMNS``, with a digest.  Identical rows are dropped,
+    ``rows`` are those of ``rows_of_views`` for ``EXTRACT_COLUMNS``, with a digest for ``EXTRACT_COUNTED``.  Identical rows are dropped,
     and one grouping by incident builds the row: no join.  Incidents without an administrative row are left out.
     """
     seg = F.col("segment")
