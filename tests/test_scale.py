@@ -8,7 +8,8 @@ from incident_lake.operators.decode import cut_fields, decode_segment
 from incident_lake.operators.layouts import BY_CODE
 from incident_lake.operators.standard import standardize_raw
 from incident_lake.plans import jobs
-from incident_lake.sources.archives import line_blocks
+from incident_lake.sources import archives
+from incident_lake.sources.archives import ARCHIVE_NAMES, by_archive, line_blocks
 
 
 def plan(df):
@@ -29,6 +30,18 @@ def test_sections_cut_the_same_fields(spark):
     assert decode_segment(lines, "04").collect() == expected.collect()
 
 
+def test_more_lines_mean_more_sorting_tasks(spark, monkeypatch):
+    monkeypatch.setattr(archives, "SORTED_LINES", 10)
+    lines = spark.createDataFrame([("a", n, b"x") for n in range(300)], "source_file string, line_no bigint, line binary")
+    assert line_blocks(lines).rdd.getNumPartitions() == 31
+
+
+def test_no_task_holds_two_archives(spark):
+    names = spark.createDataFrame([(name,) for name in [*ARCHIVE_NAMES, "other.zip"]], "name string")
+    parts = by_archive(names, F.col("name")).where(F.col("name") != "other.zip").select(F.spark_partition_id()).distinct()
+    assert parts.count() == len(ARCHIVE_NAMES)
+
+
 def test_blocks_hold_the_lines_in_order_and_compressed(spark):
     rows = [("a", n, b"line %06d\n" % n) for n in range(25_000)]
     blocks = line_blocks(spark.createDataFrame(rows[::-1], "source_file string, line_no bigint, line binary")).orderBy("line_no").collect()
