@@ -293,29 +293,33 @@ def _load_years(spark: SparkSession, warehouse: Warehouse, archive_lines: DataFr
     if not to_load:
         return spark.createDataFrame([], ledger_schema())
     load_keys = [k for k in keys if member_year(k) in to_load]
-    if record_ledger:
-        hashed = {r.nibrs_year for r in prints.collect()}
-        prints = prints.unionByName(
-            fingerprints_of(spark, archive_lines, [k for k in load_keys if member_year(k) not in hashed], fingerprint))
+    hashed = {r.nibrs_year for r in prints.collect()}
+    to_hash = [k for k in load_keys if member_year(k) not in hashed] if record_ledger else []
     lines = read_archive_lines(archive_lines, load_keys)
     line = F.col("line")
     staged = lines.select("source_file", "line_no", "line", F.col("nibrs_year").cast("int").alias("nibrs_year"),
                           F.when(is_known_segment(line), segment_code(line))
                           .otherwise(F.lit(REJECTED_PARTITION)).alias("segment"))
     stage_path = warehouse.new_stage()
-    try:
-        # One file or few per year and segment, however many tasks read the archives.
-        staged.hint("rebalance", "nibrs_year", "segment").write.partitionBy("nibrs_year", "segment").parquet(stage_path)
-        stage = spark.read.schema(STAGED_SCHEMA).parquet(stage_path)
-        return _load_stage(spark, warehouse, stage, to_load, years_prints=prints, run_time=run_time,
-                           record_ledger=record_ledger)
-    finally:
-        remove_folder(spark, stage_path)
+    # Only the ledger rows need the hashes, so archives are hashed while their lines are written.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        new_prints = pool.submit(fingerprints_of, spark, archive_lines, to_hash, fingerprint)
+        try:
+            # One file or few per year and segment, however many tasks read the archives.
+            staged.hint("rebalance", "nibrs_year", "segment").write.partitionBy("nibrs_year", "segment").parquet(stage_path)
+            stage = spark.read.schema(STAGED_SCHEMA).parquet(stage_path)
+            return _load_stage(spark, warehouse, stage, to_load, lambda: prints.unionByName(new_prints.result()),
+                               run_time, record_ledger)
+        finally:
+            remove_folder(spark, stage_path)
 
 
 def _load_stage(spark: SparkSession, warehouse: Warehouse, stage: DataFrame, to_load: list[int],
-                years_prints: DataFrame, run_time, record_ledger: bool) -> DataFrame:
-    """Write the raw tables, the rejects and then the ledger rows of one load from its staged lines."""
+                years_prints: Callable[[], DataFrame], run_time, record_ledger: bool) -> DataFrame:
+    """Write the raw tables, the rejects and then the ledger rows of one load from its staged lines.
+
+    ``years_prints`` waits for the fingerprints of the years.
+    """
     counts_rows = stage.groupBy("nibrs_year").agg(
         F.count(F.lit(1)).alias(audit.ALL_SEGMENTS),
         *[F.count_if(F.col("segment") == F.lit(s.code)).alias(s.code) for s in SEGMENTS]).collect()
@@ -348,7 +352,7 @@ def _load_stage(spark: SparkSession, warehouse: Warehouse, stage: DataFrame, to_
         return spark.createDataFrame([], ledger_schema())
     ledger = read_table(spark, warehouse.ledger)
     base_id = audit.next_ledger_id(ledger) if ledger is not None else 0
-    new_rows = audit.ledger_rows(counts_wide, years_prints, base_id, to_load, load_timestamp(run_time))
+    new_rows = audit.ledger_rows(counts_wide, years_prints(), base_id, to_load, load_timestamp(run_time))
     write_table(new_rows.select(*audit.LEDGER_COLUMNS), warehouse.ledger, "append")
     return spark.read.parquet(warehouse.ledger).where(F.col("id") > F.lit(base_id)).select(*audit.LEDGER_COLUMNS)
 

@@ -1,5 +1,8 @@
 """What keeps loads and reports on large archives cheap: fewer columns read, smaller rows sorted, compressed blocks."""
 
+import glob
+import time
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -8,8 +11,10 @@ from incident_lake.operators.decode import cut_fields, decode_segment
 from incident_lake.operators.layouts import BY_CODE
 from incident_lake.operators.standard import standardize_raw
 from incident_lake.plans import jobs
+from incident_lake.plans.warehouse import Warehouse, ingest_archives
 from incident_lake.sources import archives
-from incident_lake.sources.archives import ARCHIVE_NAMES, by_archive, line_blocks
+from incident_lake.sources.archives import ARCHIVE_NAMES, by_archive, file_fingerprint, line_blocks
+from lines import line_store, render, stored_rows
 
 
 def plan(df):
@@ -30,6 +35,27 @@ def test_sections_cut_the_same_fields(spark):
     assert decode_segment(lines, "04").collect() == expected.collect()
 
 
+def test_fields_of_ascii_lines_are_cut_by_bytes(spark):
+    lines = spark.createDataFrame([(2020, "02x")], "nibrs_year int, line string")
+    assert "as binary" in plan(decode_segment(lines, "02"))
+
+
+def test_archives_are_hashed_while_their_lines_are_written(spark, scratch):
+    house, staged = Warehouse(scratch), []
+
+    def fingerprint(lines, keys):
+        until = time.time() + 30
+        while not staged and time.time() < until:
+            staged.extend(glob.glob(f"{scratch.removeprefix('file://')}/staged_lines-*"))
+            time.sleep(0.01)
+        return file_fingerprint(lines, keys)
+
+    store = line_store(spark, stored_rows([render("01", incident_no="I1")]))
+    listing = spark.createDataFrame([("nibrs-2021.zip",)], "path string")
+    assert ingest_archives(spark, house, listing, store, fingerprint=fingerprint).count() == 1
+    assert staged
+
+
 def test_more_lines_mean_more_sorting_tasks(spark, monkeypatch):
     monkeypatch.setattr(archives, "SORTED_LINES", 10)
     lines = spark.createDataFrame([("a", n, b"x") for n in range(300)], "source_file string, line_no bigint, line binary")
