@@ -35,13 +35,14 @@ from ..operators.layouts import BY_CODE, SEGMENTS
 from ..operators.reports import INCIDENT_KEY
 from ..operators.standard import STANDARD_VIEWS, standardize_raw
 from ..operators.tables import read_table, remove_folder, write_table, write_year_partitions
-from ..sources.archives import archive_manifest, archive_names, data_member_keys, file_fingerprint, read_archive_lines
+from ..sources.archives import (SORTED_LINES, archive_manifest, archive_names, data_member_keys, file_fingerprint,
+                                read_archive_lines)
 from ..sources.zips import archives_in, zip_fingerprints, zip_lines
 
 REJECTED_PARTITION = "rejected"
 
-# How many table writes of one load run as concurrent Spark jobs.
-PARALLEL_WRITES = 4
+# How many table writes of one load run as concurrent Spark jobs; that of a single year may have few tasks.
+PARALLEL_WRITES = 12
 
 STAGED_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
@@ -314,6 +315,13 @@ def _load_years(spark: SparkSession, warehouse: Warehouse, archive_lines: DataFr
             remove_folder(spark, stage_path)
 
 
+def _stored_form(lines: DataFrame, code: str) -> DataFrame:
+    """Staged lines of one segment as rows of its raw table, or rejected ones as rows of the reject table."""
+    if code != REJECTED_PARTITION:
+        return decode_segment(lines, code)
+    return lines.select("nibrs_year", "source_file", "line_no", "line", F.lit(REJECT_UNKNOWN_SEGMENT).alias("reason"))
+
+
 def _load_stage(spark: SparkSession, warehouse: Warehouse, stage: DataFrame, to_load: list[int],
                 years_prints: Callable[[], DataFrame], run_time, record_ledger: bool) -> DataFrame:
     """Write the raw tables, the rejects and then the ledger rows of one load from its staged lines.
@@ -327,26 +335,31 @@ def _load_stage(spark: SparkSession, warehouse: Warehouse, stage: DataFrame, to_
     counts_wide = spark.createDataFrame(
         [*counts_rows, *((year, *[0] * (len(SEGMENTS) + 1)) for year in without_lines)], "nibrs_year int, " + ", ".join(f"`{c}` bigint" for c in [audit.ALL_SEGMENTS]
                                                      + [s.code for s in SEGMENTS]))
-    present = {(r.nibrs_year, s.code) for r in counts_rows for s in SEGMENTS if r[s.code] > 0}
-
-    writes = []
-    for seg in SEGMENTS:
-        # Sorted for the folders while they are still lines, which take far less memory than their fields.
-        raw = decode_segment(stage.where(F.col("segment") == F.lit(seg.code)).sortWithinPartitions("nibrs_year"), seg)
-        with_rows = [y for y in to_load if (y, seg.code) in present]
-        writes.append((raw, warehouse.raw_path(seg.table), with_rows))
-    rejects = (stage.where(F.col("segment") == F.lit(REJECTED_PARTITION))
-               .select("nibrs_year", "source_file", "line_no", "line", F.lit(REJECT_UNKNOWN_SEGMENT).alias("reason")))
-    reject_years = [r.nibrs_year for r in counts_rows
-                    if r[audit.ALL_SEGMENTS] > sum(r[s.code] for s in SEGMENTS)]
-    writes.append((rejects, warehouse.rejected_lines, reject_years))
-    # The fifteen table writes read disjoint partitions of the staged lines and write to
-    # separate folders, so they run as concurrent Spark jobs; small tables then do not
+    rows = {(r.nibrs_year, s.code): r[s.code] for r in counts_rows for s in SEGMENTS}
+    rows |= {(r.nibrs_year, REJECTED_PARTITION): r[audit.ALL_SEGMENTS] - sum(r[s.code] for s in SEGMENTS) for r in counts_rows}
+
+    writes, clearings = [], []
+    for code in (*BY_CODE, REJECTED_PARTITION):
+        path = warehouse.rejected_lines if code == REJECTED_PARTITION else warehouse.raw_path(BY_CODE[code].table)
+        lines = stage.where(F.col("segment") == F.lit(code))
+        with_rows = [y for y in to_load if rows.get((y, code))]
+        if sum(rows[y, code] for y in with_rows) <= SORTED_LINES:
+            # Sorted for the folders while they are still lines, which take far less memory than their fields.
+            writes.append((_stored_form(lines.sortWithinPartitions("nibrs_year"), code), path, to_load, with_rows))
+            continue
+        # A year by itself needs no sort, so a task's memory does not grow with the archives.
+        stored = _stored_form(lines, code)
+        writes += [(stored, path, [y], [y]) for y in with_rows]
+        if len(with_rows) < len(to_load):
+            clearings.append((stored, path, set(to_load) - set(with_rows), []))
+    # The writes read disjoint partitions of the staged lines and write to separate
+    # folders, so they run as concurrent Spark jobs; small tables then do not
     # leave the cluster idle between jobs.  Any failed write fails the load before the
     # ledger rows are recorded.
     with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
-        for done in [pool.submit(write_year_partitions, df, path, to_load, years) for df, path, years in writes]:
-            done.result()
+        for batch in (writes, clearings):
+            for done in [pool.submit(write_year_partitions, *write) for write in batch]:
+                done.result()
 
     if not record_ledger:
         return spark.createDataFrame([], ledger_schema())

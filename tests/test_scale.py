@@ -10,7 +10,8 @@ from incident_lake.operators import incident_reports, reports
 from incident_lake.operators.decode import cut_fields, decode_segment
 from incident_lake.operators.layouts import BY_CODE
 from incident_lake.operators.standard import standardize_raw
-from incident_lake.plans import jobs
+from incident_lake.operators.tables import write_year_partitions
+from incident_lake.plans import jobs, warehouse
 from incident_lake.plans.warehouse import Warehouse, ingest_archives
 from incident_lake.sources import archives
 from incident_lake.sources.archives import ARCHIVE_NAMES, by_archive, file_fingerprint, line_blocks
@@ -87,3 +88,21 @@ def test_the_extract_takes_digests_only_of_rows_that_it_counts(spark, small_tabl
     rows = inputs.rows_of(incident_reports.EXTRACT_COLUMNS, digest=incident_reports.EXTRACT_COUNTED)
     with_digest = {r.segment for r in rows.where(F.col("digest").isNotNull()).select("segment").distinct().collect()}
     assert with_digest == {"03", "04", "05", "06"}
+
+
+def test_a_large_table_is_written_year_by_year_without_a_sort(spark, scratch, monkeypatch):
+    writes = []
+
+    def write(df, path, years, with_rows):
+        writes.append((path.rsplit("/", 1)[1], list(with_rows), "Sort" in plan(df)))
+        write_year_partitions(df, path, years, with_rows)
+
+    monkeypatch.setattr(warehouse, "SORTED_LINES", 2)
+    monkeypatch.setattr(warehouse, "write_year_partitions", write)
+    lines = [render("01", incident_no="I1"), render("01", incident_no="I2"), render("02", incident_no="I1")]
+    store = line_store(spark, stored_rows(lines, "nibrs-2020.zip") + stored_rows(lines) + stored_rows(lines[2:], "nibrs-2022.zip"))
+    house = Warehouse(scratch)
+    ingest_archives(spark, house, spark.createDataFrame([(f"nibrs-{y}.zip",) for y in (2020, 2021, 2022)], "path string"), store)
+    assert sorted(w for w in writes if w[0] == "administrative") == [("administrative", years, False) for years in ([], [2020], [2021])]
+    stored = house.raw_table(spark, "administrative").groupBy("nibrs_year").count().collect()
+    assert sorted(map(tuple, stored)) == [(2020, 2), (2021, 2)]
