stream_ingest_lines: sort lines by year before they are cut into fields

Symptom: Writing a large micro-batch into tables partitioned by year spills to disk.
Evidence: Every table write sorted its decoded rows by year, about 1 KB a victim row; over 3.8 million lines the largest task of that table held 105 MB.
Fix: Sort the lines by year first and cut them into fields afterwards, so the write needs no sort of its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1639 -> 1215 s, shuffle 0.00 -> 0.00 GB, spill 0.58 -> 0.00 GB, read 41.89 -> 41.63 GB, longest task 51 -> 28 s, peak JVM execution memory of a task 671 -> 168 MB; at 6 GB of input CPU 6511 -> 5116 s, shuffle 0.00 -> 0.00 GB, spill 2.76 -> 0.00 GB, read 163.53 -> 170.63 GB, longest task 40 -> 35 s, peak JVM execution memory of a task 604 -> 201 MB; with hot keys, at 1 GB of input CPU 1184 -> 1160 s, shuffle 0.00 -> 0.00 GB, spill 0.62 -> 0.00 GB, read 41.54 -> 42.05 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 638 -> 168 MB.

@@ -51,9 +51,11 @@ def ingest_line_stream(lines: DataFrame, out_root: str, checkpoint: str, availab
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            tables = {f"{out_root}/raw/{seg.table}": decode_segment(batch, seg) for seg in SEGMENTS}
+            # Sorted for the folders while they are still lines, which take far less memory than their fields.
+            by_year = batch.sortWithinPartitions("nibrs_year")
+            tables = {f"{out_root}/raw/{seg.table}": decode_segment(by_year, seg) for seg in SEGMENTS}
             tables[f"{out_root}/rejected_lines"] = (
-                batch.where(~is_known_segment(F.col("line")))
+                by_year.where(~is_known_segment(F.col("line")))
                 .select("nibrs_year", "source_file", "line_no", "line", F.lit(REJECT_UNKNOWN_SEGMENT).alias("reason")))
             # Separate folders, so the writes run as concurrent jobs; any that fails makes the batch run again.
             with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:

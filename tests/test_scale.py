@@ -15,7 +15,8 @@ from incident_lake.plans import jobs, warehouse
 from incident_lake.plans.warehouse import Warehouse, ingest_archives
 from incident_lake.sources import archives
 from incident_lake.sources.archives import ARCHIVE_NAMES, by_archive, file_fingerprint, line_blocks
-from lines import line_store, render, stored_rows
+from incident_lake.streaming import lines as streams
+from lines import LINE_STORE_SCHEMA, line_store, render, stored_rows
 
 
 def plan(df):
@@ -106,3 +107,22 @@ def test_a_large_table_is_written_year_by_year_without_a_sort(spark, scratch, mo
     assert sorted(w for w in writes if w[0] == "administrative") == [("administrative", years, False) for years in ([], [2020], [2021])]
     stored = house.raw_table(spark, "administrative").groupBy("nibrs_year").count().collect()
     assert sorted(map(tuple, stored)) == [(2020, 2), (2021, 2)]
+
+
+def test_a_stream_sorts_lines_and_not_their_fields(spark, scratch, monkeypatch):
+    """Made-up lines of two years in turns, one of them repeated, one without text, one blank."""
+    plans, write = {}, streams._write_batch
+
+    def noted(df, path, batch_id):
+        plans[path] = plan(df)
+        write(df, path, batch_id)
+
+    monkeypatch.setattr(streams, "_write_batch", noted)
+    offense = render("02", incident_no="I1")
+    rows = [*stored_rows([offense, offense, ""], "nibrs-2022.zip"), *stored_rows([offense, "é"]), ("nibrs-2022.zip", "a", 1, None)]
+    line_store(spark, [*rows, rows[0]]).coalesce(1).write.parquet(f"{scratch}/in")
+    lines = streams.stream_lines(spark, f"{scratch}/in", LINE_STORE_SCHEMA)
+    streams.ingest_line_stream(lines, f"{scratch}/out", f"{scratch}/progress").awaitTermination()
+    assert len(plans) == 15 and all("Sort [nibrs_year" in p.split("InMemoryTableScan")[0] for p in plans.values())
+    stored = {(r.nibrs_year, r.segment): r.row_count for r in streams.ingested_counts(spark, f"{scratch}/out").collect()}
+    assert stored == {(2021, "02"): 1, (2021, "rejected"): 1, (2022, "02"): 3, (2022, "rejected"): 1}
