@@ -21,9 +21,9 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,8 +35,8 @@ from ..operators.layouts import BY_CODE, SEGMENTS
 from ..operators.reports import INCIDENT_KEY
 from ..operators.standard import STANDARD_VIEWS, standardize_raw
 from ..operators.tables import read_table, remove_folder, write_table, write_year_partitions
-from ..sources.archives import (SORTED_LINES, archive_manifest, archive_names, data_member_keys, file_fingerprint,
-                                read_archive_lines)
+from ..sources.archives import (SORTED_LINES, archive_manifest, archive_names, data_member_keys, data_members,
+                                file_fingerprint, has_code, read_archive_lines)
 from ..sources.zips import archives_in, zip_fingerprints, zip_lines
 
 REJECTED_PARTITION = "rejected"
@@ -168,17 +168,32 @@ def stored_counts_of(spark: SparkSession, warehouse: Warehouse) -> DataFrame | N
     return audit.stored_counts(tables) if tables else None
 
 
-def listed_members(listing: DataFrame, archive_lines: DataFrame, years=None) -> tuple[DataFrame, list]:
-    """The archive manifest and the data-member keys of the listed archives.
+#: By file year, the lines in all and per record type: what a load records, and by what it plans its writes.
+LineCounts = dict[int, Row]
 
-    Both are small: one row or key per archive year (at most 50), so the keys are
-    collected and later scans filter on them instead of joining.
+
+def listed_members(listing: DataFrame, archive_lines: DataFrame, years=None,
+                   counted: bool = True) -> tuple[DataFrame, list, LineCounts]:
+    """The archive manifest, the data-member keys of the listed archives and the line counts of these members.
+
+    All are small: one row or key per archive year (at most 50), so the keys are
+    collected and later scans filter on them instead of joining.  If ``counted``, the lines are counted in
+    the scan that chooses the members, so a load need not read them again for that.
     """
     manifest = archive_manifest(listing, years).withColumn(
         "source_file", F.regexp_extract(F.col("path"), r"([^/]*)\z", 1))
     names = [r.source_file for r in manifest.select("source_file").collect()]
-    keys = data_member_keys(archive_lines.where(F.col("source_file").isin(names))) if names else []
-    return manifest, keys
+    if not names:
+        return manifest, [], {}
+    listed = archive_lines.where(F.col("source_file").isin(names))
+    if not counted:
+        return manifest, data_member_keys(listed), {}
+    found = data_members(listed, F.count(F.lit(1)).alias(audit.ALL_SEGMENTS),
+                         *[F.count_if(has_code(F.col("line"), [code])).alias(code) for code in BY_CODE])
+    rows = found.collect()
+    # The key of a member without a name stands for its whole archive, which is not what was counted here.
+    counts = {r.nibrs_year: r for r in rows if r.member is not None}
+    return manifest, data_member_keys(listed, archive_lines.sparkSession.createDataFrame(rows, found.schema)), counts
 
 
 def member_year(key: tuple[str, str]) -> int:
@@ -187,27 +202,31 @@ def member_year(key: tuple[str, str]) -> int:
 
 
 def fingerprints_of(spark: SparkSession, archive_lines: DataFrame, keys: list[tuple[str, str]],
-                    fingerprint: Fingerprint = file_fingerprint) -> DataFrame:
+                    counts: LineCounts, fingerprint: Fingerprint | None = None) -> DataFrame:
     """The fingerprints of the given data members as a small local table, one row per archive year."""
+    if fingerprint is None:
+        years = {member_year(k) for k in keys}
+        known = sum(counts[y][audit.ALL_SEGMENTS] for y in years) if years <= counts.keys() else None
+        fingerprint = partial(file_fingerprint, line_count=known)
     rows = fingerprint(archive_lines, keys).collect() if keys else []
     return spark.createDataFrame(rows, "source_file string, nibrs_year int, byte_count bigint, file_hash string")
 
 
 def audit_years(spark: SparkSession, warehouse: Warehouse, listing: DataFrame, archive_lines: DataFrame,
-                years=None, members: tuple[DataFrame, list] | None = None,
-                fingerprint: Fingerprint = file_fingerprint) -> tuple[DataFrame, DataFrame, DataFrame]:
+                years=None, members: tuple[DataFrame, list, LineCounts] | None = None,
+                fingerprint: Fingerprint | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Manifest, fingerprints and per-year statuses of the archives against the warehouse.
 
     Fingerprints and statuses have at most one row per archive year; they are materialised
     as small local tables so later steps do not hash the archives again.  A year without a
     ledger row is new whatever its bytes, so its archive is not hashed.
     """
-    manifest, keys = members if members is not None else listed_members(listing, archive_lines, years)
+    manifest, keys, counts = members if members is not None else listed_members(listing, archive_lines, years, counted=False)
     ledger = read_table(spark, warehouse.ledger)
     if ledger is None:
         ledger = spark.createDataFrame([], ledger_schema())
     recorded = {r.year for r in ledger.select("year").distinct().collect()}
-    prints = fingerprints_of(spark, archive_lines, [k for k in keys if member_year(k) in recorded], fingerprint)
+    prints = fingerprints_of(spark, archive_lines, [k for k in keys if member_year(k) in recorded], counts, fingerprint)
     status_rows = audit.load_audit(manifest, prints, ledger, stored_counts_of(spark, warehouse)).collect()
     statuses = spark.createDataFrame(status_rows, "year int, status string, ledger_id bigint")
     return manifest, prints, statuses
@@ -215,14 +234,15 @@ def audit_years(spark: SparkSession, warehouse: Warehouse, listing: DataFrame, a
 
 def ingest_archives(spark: SparkSession, warehouse: Warehouse, listing: DataFrame, archive_lines: DataFrame,
                     run_time=None, years=None, record_ledger: bool = True,
-                    members: tuple[DataFrame, list] | None = None, fingerprint: Fingerprint = file_fingerprint) -> DataFrame:
+                    members: tuple[DataFrame, list, LineCounts] | None = None,
+                    fingerprint: Fingerprint | None = None) -> DataFrame:
     """Load every archive year that is new or empty; return the ledger rows appended.
 
     ``run_time`` fixes ``ingested_at`` (UTC, floored to the second); by default the
     run's start.  ``years`` restricts the run to requested years (a missing archive is
     an error).  With ``record_ledger=False`` the raw tables are written but no ledger
     row is, as when a run stops after its writes.  ``members`` and ``fingerprint`` replace the choice of data
-    members and the hash where the source knows better ways.
+    members and the hash where the source knows better ways; lines that ``members`` does not count are counted later.
     """
     members = listed_members(listing, archive_lines, years) if members is None else members
     manifest, prints, statuses = audit_years(spark, warehouse, listing, archive_lines, years, members, fingerprint)
@@ -231,8 +251,7 @@ def ingest_archives(spark: SparkSession, warehouse: Warehouse, listing: DataFram
     if refused:
         raise LoadRefusedError(f"refusing to load; years with a changed source or wrong counts: {refused}")
     to_load = sorted(y for y, s in by_status.items() if s in (audit.STATUS_NEW, audit.STATUS_EMPTY))
-    return _load_years(spark, warehouse, archive_lines, members[1], prints, to_load, run_time, record_ledger,
-                       fingerprint)
+    return _load_years(spark, warehouse, archive_lines, members, prints, to_load, run_time, record_ledger, fingerprint)
 
 
 def ingest_zip_archives(spark: SparkSession, warehouse: Warehouse, folder: str, run_time=None, years=None) -> DataFrame:
@@ -250,7 +269,7 @@ def ingest_zip_archives(spark: SparkSession, warehouse: Warehouse, folder: str,
         return spark.createDataFrame([prints[name] for name, _ in keys],
                                      "source_file string, nibrs_year int, byte_count bigint, file_hash string")
 
-    members = manifest.withColumn("source_file", F.element_at(F.split("path", "/"), -1)), [(name, None) for name in names]
+    members = manifest.withColumn("source_file", F.element_at(F.split("path", "/"), -1)), [(name, None) for name in names], {}
     return ingest_archives(spark, warehouse, listing, zip_lines(spark, folder, names), run_time, years, members=members,
                            fingerprint=fingerprint)
 
@@ -270,7 +289,7 @@ def reload_archives(spark: SparkSession, warehouse: Warehouse, archive_lines: Da
     status = {r.year: r.status if r.status in to_take else audit.STATUS_LOADED for r in statuses.collect()}
     before = stored_rows_by_year(spark, warehouse)
     to_load = sorted(y for y, s in status.items() if s in to_take)
-    _load_years(spark, warehouse, archive_lines, members[1], prints, to_load, run_time)
+    _load_years(spark, warehouse, archive_lines, members, prints, to_load, run_time)
     after = stored_rows_by_year(spark, warehouse)
     rejects = spark.read.schema("nibrs_year int").parquet(warehouse.rejected_lines).groupBy("nibrs_year").count()
     rejected = {r.nibrs_year: r["count"] for r in rejects.collect()}
@@ -287,12 +306,13 @@ def stored_rows_by_year(spark: SparkSession, warehouse: Warehouse) -> dict[int,
     return {r.nibrs_year: r.n for r in counts.groupBy("nibrs_year").agg(F.sum("row_count").alias("n")).collect()}
 
 
-def _load_years(spark: SparkSession, warehouse: Warehouse, archive_lines: DataFrame, keys: list[tuple[str, str]],
-                prints: DataFrame, to_load: list[int], run_time=None, record_ledger: bool = True,
-                fingerprint: Fingerprint = file_fingerprint) -> DataFrame:
-    """Replace the years ``to_load`` by the data members ``keys``; return the ledger rows appended."""
+def _load_years(spark: SparkSession, warehouse: Warehouse, archive_lines: DataFrame,
+                members: tuple[DataFrame, list, LineCounts], prints: DataFrame, to_load: list[int], run_time=None,
+                record_ledger: bool = True, fingerprint: Fingerprint | None = None) -> DataFrame:
+    """Replace the years ``to_load`` by their data members; return the ledger rows appended."""
     if not to_load:
         return spark.createDataFrame([], ledger_schema())
+    _, keys, counts = members
     load_keys = [k for k in keys if member_year(k) in to_load]
     hashed = {r.nibrs_year for r in prints.collect()}
     to_hash = [k for k in load_keys if member_year(k) not in hashed] if record_ledger else []
@@ -304,17 +324,27 @@ def _load_years(spark: SparkSession, warehouse: Warehouse, archive_lines: DataFr
     stage_path = warehouse.new_stage()
     # Only the ledger rows need the hashes, so archives are hashed while their lines are written.
     with ThreadPoolExecutor(max_workers=1) as pool:
-        new_prints = pool.submit(fingerprints_of, spark, archive_lines, to_hash, fingerprint)
+        new_prints = pool.submit(fingerprints_of, spark, archive_lines, to_hash, counts, fingerprint)
         try:
             # One file or few per year and segment, however many tasks read the archives.
             staged.hint("rebalance", "nibrs_year", "segment").write.partitionBy("nibrs_year", "segment").parquet(stage_path)
             stage = spark.read.schema(STAGED_SCHEMA).parquet(stage_path)
-            return _load_stage(spark, warehouse, stage, to_load, lambda: prints.unionByName(new_prints.result()),
+            if not {member_year(k) for k in load_keys} <= counts.keys():
+                counts = staged_counts(stage)
+            return _load_stage(spark, warehouse, stage, counts, to_load, lambda: prints.unionByName(new_prints.result()),
                                run_time, record_ledger)
         finally:
             remove_folder(spark, stage_path)
 
 
+def staged_counts(stage: DataFrame) -> LineCounts:
+    """The line counts of a load's staged lines."""
+    counts = stage.groupBy("nibrs_year").agg(
+        F.count(F.lit(1)).alias(audit.ALL_SEGMENTS),
+        *[F.count_if(F.col("segment") == F.lit(code)).alias(code) for code in BY_CODE])
+    return {r.nibrs_year: r for r in counts.collect()}
+
+
 def _stored_form(lines: DataFrame, code: str) -> DataFrame:
     """Staged lines of one segment as rows of its raw table, or rejected ones as rows of the reject table."""
     if code != REJECTED_PARTITION:
@@ -322,21 +352,18 @@ def _stored_form(lines: DataFrame, code: str) -> DataFrame:
     return lines.select("nibrs_year", "source_file", "line_no", "line", F.lit(REJECT_UNKNOWN_SEGMENT).alias("reason"))
 
 
-def _load_stage(spark: SparkSession, warehouse: Warehouse, stage: DataFrame, to_load: list[int],
+def _load_stage(spark: SparkSession, warehouse: Warehouse, stage: DataFrame, counts: LineCounts, to_load: list[int],
                 years_prints: Callable[[], DataFrame], run_time, record_ledger: bool) -> DataFrame:
     """Write the raw tables, the rejects and then the ledger rows of one load from its staged lines.
 
     ``years_prints`` waits for the fingerprints of the years.
     """
-    counts_rows = stage.groupBy("nibrs_year").agg(
-        F.count(F.lit(1)).alias(audit.ALL_SEGMENTS),
-        *[F.count_if(F.col("segment") == F.lit(s.code)).alias(s.code) for s in SEGMENTS]).collect()
-    without_lines = sorted(set(to_load) - {r.nibrs_year for r in counts_rows})
-    counts_wide = spark.createDataFrame(
-        [*counts_rows, *((year, *[0] * (len(SEGMENTS) + 1)) for year in without_lines)], "nibrs_year int, " + ", ".join(f"`{c}` bigint" for c in [audit.ALL_SEGMENTS]
-                                                     + [s.code for s in SEGMENTS]))
-    rows = {(r.nibrs_year, s.code): r[s.code] for r in counts_rows for s in SEGMENTS}
-    rows |= {(r.nibrs_year, REJECTED_PARTITION): r[audit.ALL_SEGMENTS] - sum(r[s.code] for s in SEGMENTS) for r in counts_rows}
+    columns = [audit.ALL_SEGMENTS, *BY_CODE]
+    wide = {y: [counts[y][c] if y in counts else 0 for c in columns] for y in to_load}
+    counts_wide = spark.createDataFrame([(y, *n) for y, n in wide.items()],
+                                        "nibrs_year int, " + ", ".join(f"`{c}` bigint" for c in columns))
+    rows = {(y, code): n for y, (_, *known) in wide.items() for code, n in zip(BY_CODE, known)}
+    rows |= {(y, REJECTED_PARTITION): total - sum(known) for y, (total, *known) in wide.items()}
 
     writes, clearings = [], []
     for code in (*BY_CODE, REJECTED_PARTITION):

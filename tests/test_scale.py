@@ -126,3 +126,25 @@ def test_a_stream_sorts_lines_and_not_their_fields(spark, scratch, monkeypatch):
     assert len(plans) == 15 and all("Sort [nibrs_year" in p.split("InMemoryTableScan")[0] for p in plans.values())
     stored = {(r.nibrs_year, r.segment): r.row_count for r in streams.ingested_counts(spark, f"{scratch}/out").collect()}
     assert stored == {(2021, "02"): 1, (2021, "rejected"): 1, (2022, "02"): 3, (2022, "rejected"): 1}
+
+
+def test_a_load_counts_lines_in_the_scan_that_chooses_the_data_members(spark, scratch, monkeypatch):
+    """Made-up archives: one has a blank and an unknown line, one a line without text, one a data member without a name."""
+    counted, blocks, staged = [], archives.line_blocks, warehouse.staged_counts
+    monkeypatch.setattr(archives, "line_blocks", lambda lines, n=None: counted.append(n) or blocks(lines, n))
+    monkeypatch.setattr(warehouse, "staged_counts", lambda stage: counted.append("staged") or staged(stage))
+
+    def load(name, rows, **options):
+        house = Warehouse(f"{scratch}/{name}")
+        store = line_store(spark, rows + stored_rows(["02"], rows[0][0], "readme.txt"))
+        loaded = ingest_archives(spark, house, spark.createDataFrame([(rows[0][0],)], "path string"), store, **options)
+        offenses = house.raw_table(spark, "offense").count()
+        return offenses, spark.read.schema("line string").parquet(house.rejected_lines).count(), [r.segment_02_count for r in loaded.collect()]
+
+    offense = render("02", incident_no="I1")
+    named = stored_rows([offense, offense, "", "zz"])
+    assert load("named", named) == (2, 2, [2]) and counted == [4]
+    assert load("no-text", [*named, ("nibrs-2021.zip", named[0][1], 99, None)], record_ledger=False) == (2, 3, [])
+    assert counted == [4]
+    assert load("no-name", stored_rows([offense, offense], member=None)) == (3, 0, [3])
+    assert set(counted[1:]) == {None, "staged"}
