@@ -18,7 +18,7 @@ years that the next run sees as new and rewrites whole.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -163,8 +163,11 @@ def ledger_schema() -> T.StructType:
                            T.StructField("ingested_at", T.TimestampType())])
 
 
-def stored_counts_of(spark: SparkSession, warehouse: Warehouse) -> DataFrame | None:
-    tables = warehouse.raw_tables(spark)
+def stored_counts_of(spark: SparkSession, warehouse: Warehouse, years: Collection[int] | None = None) -> DataFrame | None:
+    """The stored rows per raw table and file year, if given only of some ``years``; None if nothing is stored."""
+    tables = warehouse.raw_tables(spark) if years is None or years else {}
+    if years is not None:
+        tables = {name: df.where(F.col("nibrs_year").isin(list(years))) for name, df in tables.items()}
     return audit.stored_counts(tables) if tables else None
 
 
@@ -219,15 +222,16 @@ def audit_years(spark: SparkSession, warehouse: Warehouse, listing: DataFrame, a
 
     Fingerprints and statuses have at most one row per archive year; they are materialised
     as small local tables so later steps do not hash the archives again.  A year without a
-    ledger row is new whatever its bytes, so its archive is not hashed.
+    ledger row is new whatever its bytes and stored rows, so its archive is not hashed and its rows are not counted.
     """
     manifest, keys, counts = members if members is not None else listed_members(listing, archive_lines, years, counted=False)
     ledger = read_table(spark, warehouse.ledger)
     if ledger is None:
         ledger = spark.createDataFrame([], ledger_schema())
-    recorded = {r.year for r in ledger.select("year").distinct().collect()}
+    listed = manifest.select(F.col("nibrs_year").alias("year"))
+    recorded = {r.year for r in ledger.select("year").join(listed, "year", "left_semi").distinct().collect()}
     prints = fingerprints_of(spark, archive_lines, [k for k in keys if member_year(k) in recorded], counts, fingerprint)
-    status_rows = audit.load_audit(manifest, prints, ledger, stored_counts_of(spark, warehouse)).collect()
+    status_rows = audit.load_audit(manifest, prints, ledger, stored_counts_of(spark, warehouse, recorded)).collect()
     statuses = spark.createDataFrame(status_rows, "year int, status string, ledger_id bigint")
     return manifest, prints, statuses
 

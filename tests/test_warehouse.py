@@ -71,6 +71,18 @@ def test_rerun_after_a_stop_has_no_duplicates(spark):
     assert sorted(r.year for r in spark.read.parquet(stopped.ledger).collect()) == [2019, 2020]
 
 
+def test_stored_rows_are_counted_only_of_years_in_the_ledger(spark, monkeypatch):
+    listing, lines, _ = inputs(spark)
+    wh, opened, raw_tables = Warehouse(new_run_dir(spark, "stopped")), [], Warehouse.raw_tables
+    ingest_archives(spark, wh, listing, lines, years=[2019, 2020], record_ledger=False)
+    monkeypatch.setattr(Warehouse, "raw_tables", lambda *args: opened.append(1) or raw_tables(*args))
+    assert {r.status for r in audit_years(spark, wh, listing, lines)[2].collect()} == {"new"} and not opened
+    ingest_archives(spark, wh, listing, lines, years=[2020], run_time=RUN)
+    assert not opened
+    statuses = {r.year: r.status for r in audit_years(spark, wh, listing, lines)[2].collect()}
+    assert statuses == {2019: "new", 2020: "loaded"} and opened
+
+
 def test_changed_source_is_refused_before_writing(spark):
     listing, lines, _ = inputs(spark)
     wh = Warehouse(new_run_dir(spark, "changed"))
